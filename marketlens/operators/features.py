@@ -8,6 +8,7 @@ the (one row per customer) result joined to the customer master.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -132,17 +133,23 @@ def cohort_columns(cohort: DataFrame) -> DataFrame:
 
 
 def customer_feature_frame(shoppers: DataFrame, valid_lines: DataFrame, cohort: DataFrame,
-                           products: DataFrame, as_of: date | None = None) -> DataFrame:
+                           products: DataFrame, as_of: date | None = None,
+                           materialise: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every feature for every shopper, plus the internal columns later rules use.
 
     ``valid_lines`` are distinct, parseable lines of any customer; lines of
     customers missing from the master drop out in the join and do not move
-    the reference date.
+    the reference date.  ``materialise`` (for example a write to the shared
+    folder and a read back) is applied to the one-row-per-customer aggregate
+    before the reference date is taken from it, so the order lines are
+    aggregated once rather than again for the date.
     """
     shop = distinct_shoppers(
         shoppers, ["persona", "join_date", "is_story_customer", "story_customer_id", "preferred_channel"])
     stats = order_measures(customer_order_stats(valid_lines, products))
     joined = shop.join(stats, "customer_id", "left")
+    if materialise is not None:
+        joined = materialise(joined)
     buyers = joined.where(F.col("last_order").isNotNull())
     ref = reference_date(buyers, as_of=as_of)
     is_buyer = F.col("last_order").isNotNull()
@@ -178,8 +185,11 @@ def customer_features(shoppers: DataFrame, valid_lines: DataFrame, cohort: DataF
 
 
 def buyer_stats_with_recency(valid_lines: DataFrame, products: DataFrame | None = None,
-                             as_of: date | None = None) -> DataFrame:
+                             as_of: date | None = None,
+                             materialise: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per-buyer aggregates for any customer id, with recency from the latest line plus a day."""
     stats = order_measures(customer_order_stats(valid_lines, products))
+    if materialise is not None:
+        stats = materialise(stats)
     ref = reference_date(stats, as_of=as_of)
     return stats.withColumn("recency_days", F.datediff(ref, F.col("last_order")))

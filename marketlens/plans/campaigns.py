@@ -12,7 +12,7 @@ from marketlens.operators import goals as gl
 from marketlens.operators import quality
 from marketlens.operators.orders import valid_order_lines
 from marketlens.plans.customers import CustomerModel
-from marketlens.session import checkpoint_root, work_path
+from marketlens.session import materialiser, work_path
 from marketlens.sources.tables import Tables
 
 INTELLIGENCE_FIELDS = ("customer_id", "segment", "churn_risk", "clv_tier", "campaign_priority", "recommended_channel",
@@ -23,8 +23,8 @@ class CampaignModel:
     """Goal resolution and the customer intelligence it targets, built once per job.
 
     The intelligence is read several times (segment sizes, pools, caps,
-    members), so it is checkpointed to the shared folder once: every later
-    use reads the stored rows instead of recomputing the features.
+    members), so it is written to the shared folder once: every later use
+    reads the stored columns instead of recomputing the features.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, ns: Namespaces = Namespaces(),
@@ -35,12 +35,13 @@ class CampaignModel:
         self.created_at = created_at
         self._intel = None
         self._caps = None
+        self._selection = None
+        self._plans = None
 
     def intelligence(self) -> DataFrame:
         if self._intel is None:
-            checkpoint_root(self.spark)
             scored = CustomerModel(self.spark, self.tables.base_dir).scored()
-            self._intel = scored.select(*INTELLIGENCE_FIELDS).checkpoint(eager=True)
+            self._intel = materialiser(self.spark, "intelligence")(scored.select(*INTELLIGENCE_FIELDS))
         return self._intel
 
     def resolved(self) -> DataFrame:
@@ -51,11 +52,15 @@ class CampaignModel:
 
     def caps(self) -> DataFrame:
         if self._caps is None:
-            self._caps = aud.audience_caps(self.resolved(), self.scope(), self.intelligence())
+            caps = aud.audience_caps(self.resolved(), self.scope(), self.intelligence())
+            self._caps = materialiser(self.spark, "audience-caps")(caps)
         return self._caps
 
     def selection(self) -> DataFrame:
-        return aud.audience_selection(self.resolved(), self.scope(), self.intelligence(), self.caps())
+        if self._selection is None:
+            sel = aud.audience_selection(self.resolved(), self.scope(), self.intelligence(), self.caps())
+            self._selection = materialiser(self.spark, "audience-selection")(sel)
+        return self._selection
 
     def members(self) -> DataFrame:
         known, _ = aud.audience_members(self.selection().select("goal_id", "customer_id"), self.intelligence())
@@ -65,7 +70,10 @@ class CampaignModel:
         return camp.audience_modes(self.members())
 
     def plans(self) -> DataFrame:
-        return camp.campaign_plans(self.resolved(), self.caps(), self.modes())
+        if self._plans is None:
+            plans = camp.campaign_plans(self.resolved(), self.caps(), self.modes())
+            self._plans = materialiser(self.spark, "campaign-plans")(plans)
+        return self._plans
 
     def manifest(self) -> DataFrame:
         return camp.manifest_rows(self.selection(), self.plans(), self.created_at, self.ns)
@@ -151,8 +159,8 @@ def campaign_run(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     """
     m = CampaignModel(spark, base_dir)
     out = out_dir or work_path(spark, "campaign-run")
-    selection = m.selection().checkpoint(eager=True)
-    plans = m.plans().checkpoint(eager=True)
+    selection = m.selection()
+    plans = m.plans()
     (selection.join(plans.select("goal_id", "goal_type"), "goal_id")
      .select("goal_type", "goal_id", "customer_id", "selection_score", "campaign_priority")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("goal_type")
@@ -179,7 +187,7 @@ def audit_audience_plan(spark: SparkSession, base_dir: str) -> DataFrame:
 def dispatch_gate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split the sent-message manifest into sendable rows and rejects, written apart."""
     t = Tables(spark, base_dir)
-    gated = camp.dispatch_gate(t.sent_messages).checkpoint(eager=True)
+    gated = materialiser(spark, "gated")(camp.dispatch_gate(t.sent_messages))
     out = out_dir or work_path(spark, "dispatch")
     gated.where(F.col("sendable")).drop("reject_reason", "sendable").write.mode("overwrite").parquet(f"{out}/sendable")
     gated.where(~F.col("sendable")).write.mode("overwrite").parquet(f"{out}/rejected")

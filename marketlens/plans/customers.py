@@ -25,7 +25,7 @@ from marketlens.operators.scoring import (
     INTELLIGENCE_COLUMNS, rule_reasons as explode_reasons, score_customers, with_decision_reason,
 )
 from marketlens.operators.stories import STORY_COLUMNS
-from marketlens.session import work_path
+from marketlens.session import materialiser, work_path
 from marketlens.sources.tables import Tables
 
 FEATURE_LINE_COLUMNS = ("order_id", "customer_id", "order_date", "product_id", "quantity", "final_price",
@@ -39,13 +39,17 @@ class CustomerModel:
         self.spark = spark
         self.tables = Tables(spark, base_dir)
         self.as_of = as_of
+        self._frame = None
 
     def valid_lines(self) -> DataFrame:
         return valid_order_lines(self.tables.order_lines, FEATURE_LINE_COLUMNS)
 
     def frame(self) -> DataFrame:
-        t = self.tables
-        return customer_feature_frame(t.shoppers, self.valid_lines(), t.showcase_cohort, t.products, self.as_of)
+        if self._frame is None:
+            t = self.tables
+            self._frame = customer_feature_frame(t.shoppers, self.valid_lines(), t.showcase_cohort, t.products,
+                                                 self.as_of, materialiser(self.spark, "customer-aggregates"))
+        return self._frame
 
     def scored(self) -> DataFrame:
         return with_decision_reason(score_customers(self.frame()))
@@ -77,7 +81,8 @@ def order_net_price(spark: SparkSession, base_dir: str) -> DataFrame:
 def _buyer_stats(spark: SparkSession, base_dir: str, columns, with_products: bool = False) -> DataFrame:
     t = Tables(spark, base_dir)
     lines = valid_order_lines(t.order_lines, columns)
-    return buyer_stats_with_recency(lines, t.products if with_products else None)
+    return buyer_stats_with_recency(lines, t.products if with_products else None,
+                                    materialise=materialiser(spark, "buyer-aggregates"))
 
 
 def rfm_features(spark: SparkSession, base_dir: str) -> DataFrame:

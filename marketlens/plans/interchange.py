@@ -16,7 +16,7 @@ from marketlens.plans.affinity import BASKET_COLUMNS
 from marketlens.plans.campaigns import CampaignModel
 from marketlens.plans.customers import CustomerModel
 from marketlens.plans.measurement import ledger_of
-from marketlens.session import work_path
+from marketlens.session import materialiser, work_path
 from marketlens.sources import textfiles as tx
 from marketlens.sources.ledger import read_ledger
 from marketlens.sources.tables import REQUIRED, SCHEMAS, Tables
@@ -92,7 +92,7 @@ def receipt_ledger_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the ledger in two appends to a fresh location and read it back."""
     path = work_path(spark, "ledger-roundtrip")
     assert read_ledger(spark, path).isEmpty()
-    ledger = ledger_of(spark, base_dir).checkpoint(eager=True)
+    ledger = materialiser(spark, "ledger")(ledger_of(spark, base_dir))
     half = F.pmod(F.xxhash64("receipt_id"), F.lit(2)) == 0
     ledger.where(half).write.mode("append").parquet(path)
     ledger.where(~half).write.mode("append").parquet(path)
@@ -118,7 +118,8 @@ def audience_export(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_path(spark, "audiences")
     m = CampaignModel(spark, base_dir)
     rows = (m.selection().join(m.resolved().select("goal_id", F.col("run_type").alias("goal_type")), "goal_id")
-            .select("goal_type", "goal_id", "customer_id", "selection_score", "campaign_priority")).checkpoint(eager=True)
+            .select("goal_type", "goal_id", "customer_id", "selection_score", "campaign_priority"))
+    rows = materialiser(spark, "audience-rows")(rows)
     def writer(df: DataFrame) -> None:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("goal_type").parquet(path)
 

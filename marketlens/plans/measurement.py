@@ -9,7 +9,7 @@ from marketlens.config import Namespaces
 from marketlens.operators import funnel as fn
 from marketlens.operators import quality
 from marketlens.operators import receipts as rc
-from marketlens.session import checkpoint_root, work_path
+from marketlens.session import materialiser, work_path
 from marketlens.sources.ledger import append_receipts, read_ledger
 from marketlens.sources.tables import Tables
 
@@ -61,8 +61,7 @@ def channel_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _measured(spark: SparkSession, base_dir: str):
-    checkpoint_root(spark)
-    ledger = ledger_of(spark, base_dir).checkpoint(eager=True)
+    ledger = materialiser(spark, "ledger")(ledger_of(spark, base_dir))
     manifest = Tables(spark, base_dir).sent_messages
     channels = fn.channel_funnel(ledger, fn.channel_attribution(ledger, manifest))
     return ledger, manifest, channels

@@ -59,3 +59,17 @@ def work_path(spark: SparkSession, purpose: str) -> str:
 def table_path(base_dir: str, name: str) -> str:
     """Location of a named input table under a data folder."""
     return os.path.join(base_dir, f"{name}.parquet")
+
+
+def materialiser(spark: SparkSession, purpose: str):
+    """A function that writes a DataFrame as Parquet under the shared folder and reads it back.
+
+    Used to cut lineage where a result is read more than once: later reads
+    scan the stored columns instead of recomputing the plan, and a lost
+    executor costs a re-read, not a recomputation from the raw tables.
+    """
+    def materialise(df):
+        path = work_path(spark, purpose)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    return materialise
