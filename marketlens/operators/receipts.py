@@ -80,12 +80,12 @@ def latest_status(ledger: DataFrame) -> DataFrame:
 
 def event_distribution(ledger: DataFrame) -> DataFrame:
     """Receipts, share and distinct messages per event, plus a total row with a null event."""
-    per = ledger.rollup("event").agg(F.count(F.lit(1)).alias("receipts"),
-                                     F.countDistinct("communication_id").alias("messages"),
-                                     F.grouping_id().alias("_g"))
-    total = per.where(F.col("_g") == 1).select(F.col("receipts").alias("_all"))
-    return per.crossJoin(total).select(
-        F.when(F.col("_g") == 0, F.col("event")).alias("event"), F.col("receipts").cast("long"),
+    measures = [F.count(F.lit(1)).alias("receipts"), F.countDistinct("communication_id").alias("messages")]
+    per = ledger.groupBy("event").agg(*measures)
+    whole = ledger.agg(*measures).select(F.lit(None).cast("string").alias("event"), "*")
+    total = whole.select(F.col("receipts").alias("_all"))
+    return per.unionByName(whole).crossJoin(total).select(
+        "event", F.col("receipts").cast("long"),
         F.coalesce(half_up_ratio(F.col("receipts") * 100, "_all", 2), F.lit(0.0)).alias("share_pct"),
         F.col("messages").cast("long"))
 
