@@ -70,10 +70,22 @@ def goal_keys(resolved: DataFrame, scope: DataFrame) -> DataFrame:
                                                   "target_segment", "requested_size")
 
 
-def audience_eligibility(resolved: DataFrame, scope: DataFrame, intelligence: DataFrame) -> DataFrame:
-    """(goal_id, customer_id) for every customer eligible for each goal."""
+def audience_eligibility(resolved: DataFrame, scope: DataFrame, intelligence: DataFrame,
+                         salt_buckets: int = 32) -> DataFrame:
+    """(goal_id, customer_id) for every customer eligible for each goal.
+
+    There are only a few dozen (run type, scope) keys, so a plain shuffle
+    join would send each key's whole pool to one task.  Customers are spread
+    over ``salt_buckets`` buckets by a hash of their id and each goal is
+    copied into every bucket, so one key's work is split ``salt_buckets``
+    ways; the output is unchanged.
+    """
     keys = goal_keys(resolved, scope).select("goal_id", "run_type", "scope")
-    return keys.join(customer_keys(intelligence), ["run_type", "scope"]).select("goal_id", "customer_id")
+    salted_goals = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    salted_customers = customer_keys(intelligence).withColumn(
+        "_salt", F.pmod(F.xxhash64("customer_id"), F.lit(salt_buckets)).cast("int"))
+    return (salted_goals.join(salted_customers, ["run_type", "scope", "_salt"])
+            .select("goal_id", "customer_id"))
 
 
 def audience_caps(resolved: DataFrame, scope: DataFrame, intelligence: DataFrame) -> DataFrame:

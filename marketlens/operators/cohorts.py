@@ -64,3 +64,42 @@ def cohort_flag_merge(shoppers: DataFrame, cohort: DataFrame) -> DataFrame:
     return (distinct_shoppers(shoppers, others).join(members, "customer_id", "left")
             .select("customer_id", *others, F.coalesce("_member", F.lit(False)).alias("is_story_customer"),
                     F.col("_sid").alias("story_customer_id")))
+
+
+# Summary templates, cycled by a member's rank; {name}, {city}, {source} and {channel} are filled per member.
+NARRATIVE_TEMPLATES = (
+    "{name} from {city} found us through {source} and now hears from us by {channel}.",
+    "{name}, who lives in {city}, first came via {source}; {channel} works best for updates.",
+    "After discovering the store through {source}, {name} in {city} keeps in touch by {channel}.",
+)
+SOURCE_LABELS = (("ORGANIC", "a web search"), ("INSTAGRAM", "Instagram"), ("GOOGLE", "a Google ad"),
+                 ("REFERRAL", "a friend's referral"), ("WHATSAPP", "a WhatsApp share"),
+                 ("INFLUENCER", "an influencer post"))
+CHANNEL_LABELS = (("EMAIL", "email"), ("WHATSAPP", "WhatsApp"), ("SMS", "text message"), ("RCS", "rich messaging"))
+
+
+def _label(col, pairs, default):
+    expr = F.lit(default)
+    for key, label in reversed(pairs):
+        expr = F.when(col == key, F.lit(label)).otherwise(expr)
+    return expr
+
+
+def cohort_narratives(attributes: DataFrame, sample: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """A short story summary per member: templates cycled by rank, filled from the member's own record."""
+    people = distinct_shoppers(shoppers, ["name", "city", "source", "preferred_channel"])
+    df = (attributes.join(sample.select("customer_id", "rank"), "customer_id")
+          .join(people, "customer_id", "left"))
+    first_name = F.element_at(F.split(F.btrim(F.regexp_replace(F.coalesce("name", F.lit("")), r"\s+", " ")), " "), 1)
+    fills = {
+        "{name}": F.when(first_name != "", first_name).otherwise(F.lit("This customer")),
+        "{city}": F.coalesce(F.col("city"), F.lit("their town")),
+        "{source}": _label(F.upper(strip_blanks("source")), SOURCE_LABELS, "word of mouth"),
+        "{channel}": _label(F.upper(strip_blanks("preferred_channel")), CHANNEL_LABELS, "email"),
+    }
+    template = F.element_at(F.array(*[F.lit(t) for t in NARRATIVE_TEMPLATES]),
+                            F.pmod(F.col("rank") - 1, F.lit(len(NARRATIVE_TEMPLATES))) + 1)
+    text = template
+    for token, value in fills.items():
+        text = F.replace(text, F.lit(token), value)
+    return df.select("story_customer_id", "customer_id", text.alias("story_summary"))

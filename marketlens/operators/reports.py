@@ -17,21 +17,28 @@ def _share(count_col: str, total_col: str):
 def sales_summary(valid_lines: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Orders, revenue, mean value and discount, and date range: overall and by persona, cohort flag and channel.
 
-    The four groupings are expanded per line and aggregated in one pass that
-    combines map-side.
+    Lines are first summed per (customer, channel, cohort flag), which
+    collapses a customer's many lines map-side, so the join with the
+    customer master moves one row per group instead of every line.  The four
+    groupings are then expanded and summed again.
     """
-    lines = valid_lines.join(distinct_shoppers(shoppers, ["persona"]), "customer_id", "left")
+    partial = valid_lines.groupBy("customer_id", "channel", "is_story_customer").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("final_price").alias("_rev"),
+        F.count("final_price").alias("_priced"), F.sum("discount_pct").alias("_disc"),
+        F.count("discount_pct").alias("_disc_n"), F.min("order_day").alias("first_date"),
+        F.max("order_day").alias("last_date"))
+    rows = partial.join(distinct_shoppers(shoppers, ["persona"]), "customer_id", "left")
     dims = F.array(
         F.struct(F.lit("all").alias("dimension"), F.lit(None).cast("string").alias("value")),
         F.struct(F.lit("persona").alias("dimension"), F.col("persona").alias("value")),
         F.struct(F.lit("cohort_flag").alias("dimension"), F.col("is_story_customer").cast("string").alias("value")),
         F.struct(F.lit("channel").alias("dimension"), F.col("channel").alias("value")))
-    agg = (lines.select(F.explode(dims).alias("d"), "final_price", "discount_pct", "order_day")
+    agg = (rows.select(F.explode(dims).alias("d"), "orders", "_rev", "_priced", "_disc", "_disc_n", "first_date",
+                       "last_date")
            .groupBy("d.dimension", "d.value").agg(
-               F.count(F.lit(1)).alias("orders"), F.sum("final_price").alias("_rev"),
-               F.count("final_price").alias("_priced"), F.sum("discount_pct").alias("_disc"),
-               F.count("discount_pct").alias("_disc_n"), F.min("order_day").alias("first_date"),
-               F.max("order_day").alias("last_date")))
+               F.sum("orders").alias("orders"), F.sum("_rev").alias("_rev"), F.sum("_priced").alias("_priced"),
+               F.sum("_disc").alias("_disc"), F.sum("_disc_n").alias("_disc_n"),
+               F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")))
     return agg.select(
         "dimension", "value", F.col("orders").cast("long"),
         F.coalesce(F.col("_rev"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),

@@ -88,6 +88,13 @@ def cohort_attributes(spark: SparkSession, base_dir: str, plan: CohortPlan = Coh
     return cohorts.cohort_attributes(cohorts.cohort_sample(Tables(spark, base_dir).shoppers, plan), plan)
 
 
+def cohort_narratives(spark: SparkSession, base_dir: str, plan: CohortPlan = CohortPlan()) -> DataFrame:
+    """Story summaries for a freshly sampled showcase cohort."""
+    shoppers = Tables(spark, base_dir).shoppers
+    sample = cohorts.cohort_sample(shoppers, plan)
+    return cohorts.cohort_narratives(cohorts.cohort_attributes(sample, plan), sample, shoppers)
+
+
 def cohort_flag_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer master with showcase flags and ids taken from the cohort table."""
     t = Tables(spark, base_dir)
