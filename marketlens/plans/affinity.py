@@ -37,7 +37,8 @@ def product_affinity_build(spark: SparkSession, base_dir: str, out_dir: str | No
     """Publish the flat top-3 affinity table and one nested JSON record per product."""
     t = Tables(spark, base_dir)
     out = out_dir or work_path(spark, "product-affinity")
-    af.affinity_top_n(_pairs(t), t.products, n).write.mode("overwrite").parquet(f"{out}/flat")
-    flat = spark.read.parquet(f"{out}/flat")
+    top = af.affinity_top_n(_pairs(t), t.products, n)
+    top.write.mode("overwrite").parquet(f"{out}/flat")
+    flat = spark.read.schema(top.schema).parquet(f"{out}/flat")
     af.affinity_nested(flat).write.mode("overwrite").json(f"{out}/nested")
     return flat

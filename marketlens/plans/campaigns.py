@@ -40,7 +40,7 @@ class CampaignModel:
 
     def intelligence(self) -> DataFrame:
         if self._intel is None:
-            scored = CustomerModel(self.spark, self.tables.base_dir).scored()
+            scored = CustomerModel(self.spark, self.tables.base_dir, tables=self.tables).scored()
             self._intel = materialiser(self.spark, "intelligence")(scored.select(*INTELLIGENCE_FIELDS))
         return self._intel
 

@@ -35,9 +35,10 @@ FEATURE_LINE_COLUMNS = ("order_id", "customer_id", "order_date", "product_id", "
 class CustomerModel:
     """The lazily built per-customer frames shared by the customer jobs."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, as_of: date | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, as_of: date | None = None,
+                 tables: Tables | None = None):
         self.spark = spark
-        self.tables = Tables(spark, base_dir)
+        self.tables = tables or Tables(spark, base_dir)
         self.as_of = as_of
         self._frame = None
 
@@ -61,7 +62,7 @@ class CustomerModel:
 def _publish(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = work_path(spark, purpose)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _raise_on_failed_checks(checks: DataFrame, what: str) -> None:
@@ -155,8 +156,9 @@ def customer_features_build(spark: SparkSession, base_dir: str) -> DataFrame:
                   .where(F.col("reason").isNotNull())
                   .drop("problem", "unknown_customer"))
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    model.frame().select(*FEATURE_COLUMNS).write.mode("overwrite").parquet(f"{out}/features")
-    features = spark.read.parquet(f"{out}/features")
+    table = model.frame().select(*FEATURE_COLUMNS)
+    table.write.mode("overwrite").parquet(f"{out}/features")
+    features = spark.read.schema(table.schema).parquet(f"{out}/features")
     _raise_on_failed_checks(quality.audit_features(features, t.shoppers), "customer features")
     return features
 

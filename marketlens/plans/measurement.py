@@ -94,7 +94,7 @@ def campaign_measurement(spark: SparkSession, base_dir: str, out_dir: str | None
     channels.write.mode("overwrite").parquet(f"{out}/channel_funnel")
     summary = fn.campaign_summary(manifest, ledger)
     summary.write.mode("overwrite").parquet(f"{out}/campaign_summary")
-    stored = spark.read.parquet(f"{out}/campaign_summary")
+    stored = spark.read.schema(summary.schema).parquet(f"{out}/campaign_summary")
     return stored.select("campaign_id", F.col("messages").alias("total_communications"),
                          F.col("receipts").alias("total_receipts"), *fn.RATE_COLUMNS,
                          F.col("recommendation_texts").alias("recommendations"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import work_path
-from marketlens.sources.tables import Tables
+from marketlens.sources.tables import LEDGER_SCHEMA, Tables
 from marketlens.streaming import receipts as srx
 
 LANDING_SLICES = 4
@@ -66,7 +66,7 @@ def stream_receipt_ingest(spark: SparkSession, base_dir: str, lateness: str | No
         return srx.start_ledger_ingest(spark, landing, f"{root}/ledger", f"{root}/quarantine", f"{root}/checkpoint",
                                        lateness=lateness)
     root = _run_twice(spark, base_dir, start)
-    return spark.read.parquet(f"{root}/ledger")
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger")
 
 
 def stream_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:

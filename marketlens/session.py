@@ -71,5 +71,6 @@ def materialiser(spark: SparkSession, purpose: str):
     def materialise(df):
         path = work_path(spark, purpose)
         df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        # the schema is known, so reading back needs no inference pass over the files
+        return spark.read.schema(df.schema).parquet(path)
     return materialise

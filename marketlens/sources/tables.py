@@ -76,23 +76,29 @@ def require_columns(columns, table: str, required=None) -> None:
         raise MissingColumnsError(f"{table} is missing required columns: {', '.join(missing)}")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one raw table by column name with its declared types."""
+def read_table(spark: SparkSession, base_dir: str, name: str, checked: bool = False) -> DataFrame:
+    """Read one raw table by column name with its declared types.
+
+    Unless ``checked``, the stored columns are first compared with the
+    required ones; optional columns absent from the files read as null.
+    """
     path = table_path(base_dir, name)
-    present = spark.read.parquet(path).columns
-    require_columns(present, name)
-    # optional columns absent from the file read as null
+    if not checked:
+        require_columns(spark.read.parquet(path).columns, name)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 class Tables:
-    """Lazy access to the raw tables of one data folder."""
+    """Lazy access to the raw tables of one data folder; each table's columns are checked once."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self._checked = set()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        df = read_table(self.spark, self.base_dir, name, checked=name in self._checked)
+        self._checked.add(name)
+        return df
