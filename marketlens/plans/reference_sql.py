@@ -455,3 +455,209 @@ REFERENCE_SQL = {
     "sales_summary": SALES_SUMMARY_SQL,
     "audit_products": AUDIT_PRODUCTS_SQL,
 }
+
+
+# ---------------------------------------------------------------- targeting
+
+_PHRASES = """
+phrases(ord, phrase, intent) AS (VALUES
+  (1, 'reduce churn', 'REACTIVATION'), (2, 'win back', 'REACTIVATION'), (3, 'reactivate', 'REACTIVATION'),
+  (4, 'bring back', 'REACTIVATION'), (5, 'recover inactive', 'REACTIVATION'),
+  (6, 'reduce customer loss', 'REACTIVATION'), (7, 'reduce cancellations', 'REACTIVATION'),
+  (8, 'inactive customers', 'REACTIVATION'), (9, 'dormant customers', 'REACTIVATION'),
+  (10, 'increase retention', 'RETENTION'), (11, 'improve retention', 'RETENTION'),
+  (12, 'increase repeat purchases', 'RETENTION'), (13, 'encourage repeat purchases', 'RETENTION'),
+  (14, 'retain customers', 'RETENTION'), (15, 'keep customers', 'RETENTION'),
+  (16, 'increase average order value', 'UPSELL'), (17, 'increase basket size', 'UPSELL'), (18, 'upsell', 'UPSELL'),
+  (19, 'sell premium products', 'UPSELL'), (20, 'increase customer lifetime value', 'UPSELL'),
+  (21, 'move customers to premium tiers', 'UPSELL'), (22, 'upsell premium products', 'UPSELL'),
+  (23, 'encourage customers to buy higher value items', 'UPSELL'),
+  (24, 'cross sell', 'CROSS_SELL'), (25, 'recommend complementary products', 'CROSS_SELL'),
+  (26, 'promote related products', 'CROSS_SELL'), (27, 'product recommendations', 'CROSS_SELL'),
+  (28, 'suggest related products', 'CROSS_SELL'), (29, 'cross sell relevant items', 'CROSS_SELL'),
+  (30, 'reward loyal customers', 'LOYALTY'), (31, 'strengthen loyalty', 'LOYALTY'),
+  (32, 'increase loyalty engagement', 'LOYALTY'), (33, 'loyalty program', 'LOYALTY'),
+  (34, 'retain our best customers', 'LOYALTY'), (35, 'increase loyalty among repeat buyers', 'LOYALTY')
+),
+segment_phrases(ord, phrase, segment) AS (VALUES
+  (1, 'new parents', 'Growing Family Shoppers'), (2, 'seasoned parents', 'Loyal Parents'),
+  (3, 'wellness seekers', 'Wellness Advocates'), (4, 'premium customers', 'Premium Wellness Advocates'),
+  (5, 'budget families', 'Budget Family Shoppers'), (6, 'dormant customers', 'Dormant Reactivation Targets')
+),
+metrics(intent, metric, strategy, default_cap) AS (VALUES
+  ('REACTIVATION', 'retention_rate', 'WIN_BACK', 600), ('RETENTION', 'repeat_purchase_rate', 'NURTURE', 450),
+  ('UPSELL', 'average_order_value', 'PREMIUM_PROMOTION', 250),
+  ('CROSS_SELL', 'cross_sell_conversion_rate', 'RECOMMENDATION', 350),
+  ('LOYALTY', 'loyalty_engagement_rate', 'REWARDS', 150)
+)"""
+
+
+def _tagged(text_expr: str) -> str:
+    return f"""
+texts AS (
+  SELECT goal_id, audience_strategy, audience_size,
+         trim(regexp_replace(replace(lower({text_expr}), '-', ' '), '\\s+', ' ', 'g')) AS t
+  FROM goal_requests
+),
+hit AS (
+  SELECT goal_id, arg_min(p.intent, p.ord) AS intent, arg_min(p.phrase, p.ord) AS phrase
+  FROM texts JOIN phrases p ON contains(t, p.phrase) GROUP BY goal_id
+),
+seghit AS (
+  SELECT goal_id, arg_min(s.segment, s.ord) AS segment
+  FROM texts JOIN segment_phrases s ON contains(t, s.phrase) GROUP BY goal_id
+),
+tags AS (
+  SELECT x.goal_id, x.audience_strategy, x.audience_size, coalesce(h.intent, 'MANUAL_REVIEW') AS goal_type,
+         h.phrase AS matched_phrase,
+         CASE WHEN h.intent IS NULL THEN 'ALL_CUSTOMERS' ELSE coalesce(s.segment, 'ALL_CUSTOMERS') END AS target_segment
+  FROM texts x LEFT JOIN hit h USING (goal_id) LEFT JOIN seghit s USING (goal_id)
+)"""
+
+
+GOAL_INTENTS_SQL = f"""
+WITH {_PHRASES}, {_tagged("goal")}
+SELECT goal_id, goal_type, lower(goal_type) AS objective, m.metric AS success_metric, target_segment, matched_phrase
+FROM tags LEFT JOIN metrics m ON m.intent = tags.goal_type"""
+
+_RESOLVED = f"""{_tagged("CASE WHEN trim(coalesce(goal, ''), ' ' || chr(9)) = '' "
+                        "THEN 'Win back premium customers who have gone inactive' ELSE goal END")},
+resolved AS (
+  SELECT goal_id, CASE WHEN goal_type = 'MANUAL_REVIEW' THEN 'RETENTION' ELSE goal_type END AS run_type,
+         target_segment,
+         CASE WHEN upper(trim(audience_strategy, ' ' || chr(9))) = 'CUSTOM' THEN 'CUSTOM' ELSE 'AUTO' END AS strategy,
+         CASE WHEN upper(trim(audience_strategy, ' ' || chr(9))) = 'CUSTOM' AND audience_size >= 1
+              THEN audience_size END AS requested_size,
+         goal_type = 'MANUAL_REVIEW' AS needs_review
+  FROM tags
+)"""
+
+GOAL_RESOLUTION_SQL = f"""
+WITH {_PHRASES}, {_RESOLVED}
+SELECT * FROM resolved"""
+
+_AUDIENCE = f"""{_SCORED.replace("WITH ", "WITH " + _PHRASES + ",", 1)}, {_RESOLVED},
+intel AS (SELECT customer_id, segment, churn_risk, clv_tier, campaign_priority, recommended_channel, recommended_offer,
+                 CASE campaign_priority WHEN 'HIGH' THEN 3 WHEN 'MEDIUM' THEN 2 WHEN 'LOW' THEN 1 END AS score
+          FROM staged),
+seg_sizes AS (SELECT segment, count(*) AS n FROM intel GROUP BY segment),
+scope AS (
+  SELECT r.*, CASE WHEN r.target_segment <> 'ALL_CUSTOMERS' AND coalesce(s.n, 0) > 0 THEN r.target_segment
+                   ELSE 'ALL_CUSTOMERS' END AS effective_segment,
+         r.target_segment <> 'ALL_CUSTOMERS' AND coalesce(s.n, 0) = 0 AS fell_back,
+         CASE WHEN r.target_segment <> 'ALL_CUSTOMERS' AND coalesce(s.n, 0) > 0 THEN s.n
+              ELSE (SELECT count(*) FROM intel) END AS scope_size
+  FROM resolved r LEFT JOIN seg_sizes s ON s.segment = r.target_segment
+),
+eligible AS (
+  SELECT g.goal_id, i.customer_id, i.score, i.campaign_priority
+  FROM scope g JOIN intel i
+    ON (g.effective_segment = 'ALL_CUSTOMERS' OR i.segment = g.effective_segment)
+   AND CASE g.run_type
+         WHEN 'REACTIVATION' THEN i.churn_risk = 'HIGH'
+         WHEN 'RETENTION' THEN i.churn_risk = 'MEDIUM' AND i.campaign_priority <> 'LOW'
+         WHEN 'UPSELL' THEN i.clv_tier = 'HIGH'
+         WHEN 'CROSS_SELL' THEN i.clv_tier IN ('MEDIUM', 'HIGH')
+         WHEN 'LOYALTY' THEN i.churn_risk = 'LOW' AND i.clv_tier = 'HIGH' END
+),
+caps AS (
+  SELECT g.goal_id, count(e.customer_id) AS eligible,
+         CASE WHEN any_value(g.requested_size) IS NOT NULL THEN any_value(g.requested_size)
+              ELSE least(CASE WHEN any_value(g.target_segment) <> 'ALL_CUSTOMERS' THEN 500
+                              ELSE any_value(m.default_cap) END, count(e.customer_id)) END AS cap
+  FROM scope g LEFT JOIN eligible e USING (goal_id) LEFT JOIN metrics m ON m.intent = g.run_type
+  GROUP BY g.goal_id
+),
+selected AS (
+  SELECT * FROM (
+    SELECT e.*, row_number() OVER (PARTITION BY e.goal_id ORDER BY e.score DESC, e.customer_id) AS rank
+    FROM eligible e) s
+  JOIN caps c USING (goal_id)
+  WHERE s.rank <= least(c.cap, c.eligible)
+)"""
+
+AUDIENCE_SEGMENT_SCOPE_SQL = f"""
+{_AUDIENCE}
+SELECT goal_id, effective_segment, fell_back, scope_size FROM scope"""
+
+AUDIENCE_ELIGIBILITY_SQL = f"""
+{_AUDIENCE}
+SELECT goal_id, customer_id FROM eligible"""
+
+AUDIENCE_CAPS_SQL = f"""
+{_AUDIENCE}
+SELECT goal_id, eligible, cap, least(cap, eligible) AS audience_size FROM caps"""
+
+AUDIENCE_SELECTION_SQL = f"""
+{_AUDIENCE}
+SELECT goal_id, customer_id, score AS selection_score, campaign_priority, rank FROM selected"""
+
+AUDIENCE_MODES_SQL = f"""
+{_AUDIENCE},
+m AS (SELECT s.goal_id, i.recommended_channel, i.recommended_offer FROM selected s JOIN intel i USING (customer_id)),
+ch AS (SELECT goal_id, recommended_channel AS channel FROM (
+         SELECT goal_id, recommended_channel,
+                row_number() OVER (PARTITION BY goal_id ORDER BY count(*) DESC, recommended_channel) AS rn
+         FROM m WHERE recommended_channel IS NOT NULL GROUP BY 1, 2) WHERE rn = 1),
+off AS (SELECT goal_id, recommended_offer AS offer FROM (
+         SELECT goal_id, recommended_offer,
+                row_number() OVER (PARTITION BY goal_id ORDER BY count(*) DESC, recommended_offer) AS rn
+         FROM m WHERE recommended_offer IS NOT NULL GROUP BY 1, 2) WHERE rn = 1)
+SELECT goal_id, channel, offer FROM ch FULL JOIN off USING (goal_id)"""
+
+COMMUNICATION_IDS_SQL = f"""
+{_AUDIENCE},
+camp AS (
+  SELECT g.goal_id,
+         'CAMP-' || upper(substr(sha256('marketlens|CAMPAIGN|' || g.run_type || '|' || m.strategy || '|' || g.goal_id),
+                                 1, 16)) AS campaign_id
+  FROM resolved g JOIN metrics m ON m.intent = g.run_type
+)
+SELECT s.goal_id, s.customer_id, c.campaign_id,
+       'COMM-' || upper(substr(sha256('marketlens|COMMUNICATION|' || c.campaign_id || '|' || s.customer_id), 1, 20))
+         AS communication_id
+FROM selected s JOIN camp c USING (goal_id)"""
+
+_SUMMARY_RECS = """
+list_filter([CASE WHEN failure_rate > 20 THEN 1 END, CASE WHEN delivery_rate < 80 THEN 2 END,
+             CASE WHEN failure_rate > 10 AND failure_rate <= 20 THEN 3 END, CASE WHEN open_rate < 20 THEN 4 END,
+             CASE WHEN click_rate < 5 THEN 5 END, CASE WHEN delivery_rate >= 90 THEN 6 END,
+             CASE WHEN open_rate >= 40 THEN 7 END, CASE WHEN click_rate > 15 THEN 8 END], x -> x IS NOT NULL)"""
+
+CAMPAIGN_SUMMARY_SQL = f"""
+WITH {_LEDGER},
+man AS (
+  SELECT trim(campaign_id, {_T}) AS campaign_id, campaign_type, nullif(trim(communication_id, {_T}), '') AS cid
+  FROM sent_messages WHERE trim(campaign_id, {_T}) <> ''
+),
+types AS (SELECT campaign_id, campaign_type FROM (
+  SELECT campaign_id, campaign_type,
+         row_number() OVER (PARTITION BY campaign_id ORDER BY count(*) DESC, campaign_type) AS rn
+  FROM man WHERE campaign_type IS NOT NULL GROUP BY 1, 2) WHERE rn = 1),
+msgs AS (SELECT campaign_id, count(DISTINCT cid) AS messages FROM man GROUP BY 1),
+led AS (SELECT campaign_id, count(*) AS receipts, {_COUNTS} FROM ledger GROUP BY 1),
+r2 AS (SELECT campaign_id, receipts, {_rates(2)} FROM led),
+r1 AS (SELECT campaign_id, delivery_rate AS d1, open_rate AS o1, click_rate AS c1, failure_rate AS f1
+       FROM (SELECT campaign_id, {_rates(1)} FROM led)),
+ids AS (SELECT campaign_id FROM msgs UNION SELECT campaign_id FROM led)
+SELECT ids.campaign_id, types.campaign_type, coalesce(msgs.messages, 0) AS messages,
+       coalesce(r2.receipts, 0) AS receipts,
+       coalesce(r1.d1, 0.0) AS delivery_rate, coalesce(r1.o1, 0.0) AS open_rate,
+       coalesce(r1.c1, 0.0) AS click_rate, coalesce(r1.f1, 0.0) AS failure_rate,
+       CASE WHEN coalesce(r2.receipts, 0) = 0 THEN []::INTEGER[]
+            WHEN len({_SUMMARY_RECS}) = 0 THEN [0]
+            ELSE {_SUMMARY_RECS} END AS recommendations
+FROM ids LEFT JOIN types USING (campaign_id) LEFT JOIN msgs USING (campaign_id)
+     LEFT JOIN r1 USING (campaign_id) LEFT JOIN r2 USING (campaign_id)"""
+
+REFERENCE_SQL.update({
+    "goal_intents": GOAL_INTENTS_SQL,
+    "goal_resolution": GOAL_RESOLUTION_SQL,
+    "audience_segment_scope": AUDIENCE_SEGMENT_SCOPE_SQL,
+    "audience_eligibility": AUDIENCE_ELIGIBILITY_SQL,
+    "audience_caps": AUDIENCE_CAPS_SQL,
+    "audience_selection": AUDIENCE_SELECTION_SQL,
+    "audience_modes": AUDIENCE_MODES_SQL,
+    "communication_ids": COMMUNICATION_IDS_SQL,
+    "campaign_summary": CAMPAIGN_SUMMARY_SQL,
+})
