@@ -622,7 +622,7 @@ _SUMMARY_RECS = """
 list_filter([CASE WHEN failure_rate > 20 THEN 1 END, CASE WHEN delivery_rate < 80 THEN 2 END,
              CASE WHEN failure_rate > 10 AND failure_rate <= 20 THEN 3 END, CASE WHEN open_rate < 20 THEN 4 END,
              CASE WHEN click_rate < 5 THEN 5 END, CASE WHEN delivery_rate >= 90 THEN 6 END,
-             CASE WHEN open_rate >= 40 THEN 7 END, CASE WHEN click_rate > 15 THEN 8 END], x -> x IS NOT NULL)"""
+             CASE WHEN open_rate >= 40 THEN 7 END, CASE WHEN click_rate > 15 THEN 8 END], lambda x: x IS NOT NULL)"""
 
 CAMPAIGN_SUMMARY_SQL = f"""
 WITH {_LEDGER},
