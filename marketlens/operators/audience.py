@@ -44,15 +44,15 @@ def selection_score() -> Column:
 def segment_scope(resolved: DataFrame, intelligence: DataFrame) -> DataFrame:
     """Effective segment per goal: its target when any customer holds it, else ALL_CUSTOMERS."""
     counts = intelligence.groupBy("segment").agg(F.count(F.lit(1)).alias("_n"))
-    total = intelligence.agg(F.count(F.lit(1)).alias("_all"))
-    df = (resolved.join(counts, resolved["target_segment"] == counts["segment"], "left").crossJoin(total))
+    everyone = intelligence.agg(F.count(F.lit(1))).scalar()
+    df = resolved.join(counts, resolved["target_segment"] == counts["segment"], "left")
     named = F.col("target_segment") != ALL_CUSTOMERS
     held = F.coalesce(F.col("_n"), F.lit(0)) > 0
     return df.select(
         "goal_id",
         F.when(named & held, F.col("target_segment")).otherwise(F.lit(ALL_CUSTOMERS)).alias("effective_segment"),
         (named & ~held).alias("fell_back"),
-        F.when(named & held, F.col("_n")).otherwise(F.col("_all")).cast("long").alias("scope_size"),
+        F.when(named & held, F.col("_n")).otherwise(everyone).cast("long").alias("scope_size"),
     )
 
 

@@ -129,8 +129,7 @@ def audit_cohort(cohort: DataFrame, shoppers: DataFrame, plan: CohortPlan = Coho
     joined = (c.join(F.broadcast(type_persona), "story_type", "left")
               .join(shop.select("customer_id", "persona", F.lit(True).alias("_known")), "customer_id", "left"))
     sizes = c.groupBy("story_type").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.agg(F.max("n").alias("top"))
-    uneven = sizes.crossJoin(largest).agg(F.count_if(F.col("n") != F.col("top")).alias("equal_quotas"))
+    uneven = sizes.agg(F.count_if(F.col("n") != sizes.agg(F.max("n")).scalar()))
     members = c.select("customer_id").distinct().withColumn("_member", F.lit(True))
     flags = shop.join(members, "customer_id", "full_outer")
     flag_agg = flags.agg(
@@ -144,14 +143,14 @@ def audit_cohort(cohort: DataFrame, shoppers: DataFrame, plan: CohortPlan = Coho
         violated(F.length(F.btrim(F.col("story_summary"))) > 0).alias("blank_summary"),
         violated(F.col("_known")).alias("unknown_customer"),
     )
-    agg = row_agg.crossJoin(uneven).crossJoin(flag_agg)
+    agg = row_agg.select("*", uneven.scalar().alias("equal_quotas"), flag_agg.scalar().alias("flag_agrees"))
     return checks_from_row(agg, ["unique_story_id", "unique_customer", "equal_quotas", "persona_fits_type",
                                  "engagement_enum", "blank_summary", "unknown_customer", "flag_agrees"])
 
 
 def audit_features(features: DataFrame, shoppers: DataFrame) -> DataFrame:
     """One row per customer, no negative measures, shares in range and summing to one."""
-    expected = distinct_shoppers(shoppers, ["customer_id"]).agg(F.count(F.lit(1)).alias("_expected"))
+    expected = distinct_shoppers(shoppers, ["customer_id"]).agg(F.count(F.lit(1))).scalar()
     measures = ["recency_days", "frequency", "monetary", "avg_order_value", "total_quantity", "avg_discount_pct",
                 "customer_tenure_days", "days_since_last_order", "avg_days_between_orders", "orders_per_month"]
     shares = [*CHANNEL_SHARE_COLUMNS, "discount_usage_rate"]
@@ -162,13 +161,13 @@ def audit_features(features: DataFrame, shoppers: DataFrame) -> DataFrame:
         F.count_if(reduce(lambda a, b: a | b, [F.coalesce(F.col(c) < 0, F.lit(False)) for c in measures])).alias("negative_measure"),
         F.count_if(reduce(lambda a, b: a | b, [~F.coalesce(F.col(c).between(0, 1), F.lit(False)) for c in shares])).alias("share_range"),
         F.count_if((F.col("frequency") > 0) & counted & (F.abs(total - 1) > 0.01)).alias("share_sum"),
-    ).crossJoin(expected).withColumn("one_row_per_customer", F.abs(F.col("_expected") - F.col("_ids")))
+    ).withColumn("one_row_per_customer", F.abs(expected - F.col("_ids")))
     return checks_from_row(agg, ["one_row_per_customer", "negative_measure", "share_range", "share_sum"])
 
 
 def audit_intelligence(intelligence: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Count against the customer master, unique ids, completeness, reasons and vocabularies."""
-    expected = distinct_shoppers(shoppers, ["customer_id"]).agg(F.count(F.lit(1)).alias("_expected"))
+    expected = distinct_shoppers(shoppers, ["customer_id"]).agg(F.count(F.lit(1))).scalar()
     agg = intelligence.agg(
         F.count(F.lit(1)).alias("_rows"),
         (F.count(F.lit(1)) - F.countDistinct("customer_id")).alias("unique_id"),
@@ -179,7 +178,7 @@ def audit_intelligence(intelligence: DataFrame, shoppers: DataFrame) -> DataFram
         violated(F.col("campaign_priority").isin(*RISK_LEVELS)).alias("priority_enum"),
         violated(F.col("recommended_channel").isin(*CONTACT_CHANNELS)).alias("channel_enum"),
         violated(F.col("recommended_campaign_type").isin(*CAMPAIGN_TYPES)).alias("campaign_type_enum"),
-    ).crossJoin(expected).withColumn("count", F.abs(F.col("_rows") - F.col("_expected")))
+    ).withColumn("count", F.abs(F.col("_rows") - expected))
     return checks_from_row(agg, ["count", "unique_id", "not_null", "empty_reason", "churn_enum", "clv_enum",
                                  "priority_enum", "channel_enum", "campaign_type_enum"])
 
@@ -241,9 +240,9 @@ def audit_receipts(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
     sent = manifest.select(blank_to_null("communication_id").alias("communication_id")).where(
         F.col("communication_id").isNotNull()).distinct()
     dispatched = ledger.where(F.col("event") == "DISPATCHED").select("communication_id").distinct()
-    undispatched = sent.join(dispatched, "communication_id", "left_anti").agg(F.count(F.lit(1)).alias("undispatched"))
-    unknown = (ledger.select("communication_id").distinct().join(sent, "communication_id", "left_anti")
-               .agg(F.count(F.lit(1)).alias("unknown_message")))
-    agg = row_agg.crossJoin(undispatched).crossJoin(unknown)
+    undispatched = sent.join(dispatched, "communication_id", "left_anti").agg(F.count(F.lit(1)))
+    unknown = ledger.select("communication_id").distinct().join(sent, "communication_id", "left_anti").agg(
+        F.count(F.lit(1)))
+    agg = row_agg.select("*", undispatched.scalar().alias("undispatched"), unknown.scalar().alias("unknown_message"))
     return checks_from_row(agg, ["blank_field", "invalid_event", "duplicate_receipt_id", "undispatched",
                                  "unknown_message"])

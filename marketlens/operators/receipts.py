@@ -83,10 +83,10 @@ def event_distribution(ledger: DataFrame) -> DataFrame:
     measures = [F.count(F.lit(1)).alias("receipts"), F.countDistinct("communication_id").alias("messages")]
     per = ledger.groupBy("event").agg(*measures)
     whole = ledger.agg(*measures).select(F.lit(None).cast("string").alias("event"), "*")
-    total = whole.select(F.col("receipts").alias("_all"))
-    return per.unionByName(whole).crossJoin(total).select(
+    all_receipts = ledger.agg(F.count(F.lit(1))).scalar()
+    return per.unionByName(whole).select(
         "event", F.col("receipts").cast("long"),
-        F.coalesce(half_up_ratio(F.col("receipts") * 100, "_all", 2), F.lit(0.0)).alias("share_pct"),
+        F.coalesce(half_up_ratio(F.col("receipts") * 100, all_receipts, 2), F.lit(0.0)).alias("share_pct"),
         F.col("messages").cast("long"))
 
 

@@ -10,8 +10,8 @@ from marketlens.functions import clean_upper, half_up_ratio, money_cents
 from marketlens.operators.orders import distinct_shoppers
 
 
-def _share(count_col: str, total_col: str):
-    return F.coalesce(half_up_ratio(F.col(count_col) * 100, total_col, 2), F.lit(0.0))
+def _share(count_col: str, total):
+    return F.coalesce(half_up_ratio(F.col(count_col) * 100, total, 2), F.lit(0.0))
 
 
 def sales_summary(valid_lines: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -62,8 +62,8 @@ def customer_profile(shoppers: DataFrame, top_cities: int = 10) -> DataFrame:
     cities = (shop.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("customers"))
               .orderBy(F.desc("customers"), F.asc("city")).limit(top_cities)
               .select(F.lit("city").alias("dimension"), F.col("city").alias("value"), "customers"))
-    rows = counts.unionByName(cities).crossJoin(total)
-    out = rows.select("dimension", "value", F.col("customers").cast("long"), _share("customers", "_all").alias("share_pct"))
+    out = counts.unionByName(cities).select("dimension", "value", F.col("customers").cast("long"),
+                                            _share("customers", total.select("_all").scalar()).alias("share_pct"))
     span = total.select(F.lit("join_date").alias("dimension"),
                         F.concat_ws("..", F.col("_first").cast("string"), F.col("_last").cast("string")).alias("value"),
                         F.col("_all").cast("long").alias("customers"), F.lit(100.0).alias("share_pct"))
@@ -91,22 +91,22 @@ def feature_summary(features: DataFrame) -> DataFrame:
 
 def top_favorite_categories(features: DataFrame, k: int = 5) -> DataFrame:
     """The k most common favourite categories other than UNKNOWN, with shares of all customers."""
-    total = features.agg(F.count(F.lit(1)).alias("_all"))
+    total = features.agg(F.count(F.lit(1))).scalar()
     top = (features.where(F.col("favorite_category") != UNKNOWN).groupBy("favorite_category")
            .agg(F.count(F.lit(1)).alias("customers"))
            .orderBy(F.desc("customers"), F.asc("favorite_category")).limit(k))
     # at most k aggregated rows, so ranking them in one partition is trivial
     w = Window.orderBy(F.desc("customers"), F.asc("favorite_category"))
-    return (top.crossJoin(total).select("favorite_category", F.col("customers").cast("long"),
-                                        _share("customers", "_all").alias("share_pct"),
-                                        F.row_number().over(w).cast("int").alias("rank")))
+    return (top.select("favorite_category", F.col("customers").cast("long"),
+                       _share("customers", total).alias("share_pct"),
+                       F.row_number().over(w).cast("int").alias("rank")))
 
 
 def label_distribution(df: DataFrame, columns) -> DataFrame:
     """Count and share of every value of each named column."""
-    total = df.agg(F.count(F.lit(1)).alias("_all"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                                 for c in columns]))
     counts = df.select(pairs.alias("p")).groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("customers"))
-    return counts.crossJoin(total).select("column_name", "value", F.col("customers").cast("long"),
-                                          _share("customers", "_all").alias("share_pct"))
+    return counts.select("column_name", "value", F.col("customers").cast("long"),
+                         _share("customers", total).alias("share_pct"))
