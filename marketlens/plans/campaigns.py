@@ -10,7 +10,6 @@ from marketlens.operators import audience as aud
 from marketlens.operators import campaigns as camp
 from marketlens.operators import goals as gl
 from marketlens.operators import quality
-from marketlens.operators.orders import valid_order_lines
 from marketlens.plans.customers import CustomerModel
 from marketlens.session import materialiser, work_path
 from marketlens.sources.tables import Tables
@@ -116,17 +115,10 @@ def audience_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return aud.audience_profile(m.resolved(), m.selection(), m.intelligence())
 
 
-def monthly_buyer_lists(order_lines: DataFrame) -> DataFrame:
-    """(goal_id, customer_id) lists of each month's buyers as sent from the order system, unknown ids included."""
-    lines = valid_order_lines(order_lines, ("order_id", "customer_id", "order_date", "quantity"))
-    return lines.select(F.concat(F.lit("BUYERS-"), F.date_format("order_day", "yyyy-MM")).alias("goal_id"),
-                        "customer_id").distinct()
-
-
-def audience_members(spark: SparkSession, base_dir: str, unknown_out: str | None = None) -> DataFrame:
-    """Intelligence rows of supplied id lists (each month's buyers); unknown ids are written apart."""
+def audience_members(spark: SparkSession, base_dir: str, lists: DataFrame, unknown_out: str | None = None) -> DataFrame:
+    """Intelligence rows of supplied (goal_id, customer_id) lists; ids the intelligence lacks are written apart."""
     m = CampaignModel(spark, base_dir)
-    known, unknown = aud.audience_members(monthly_buyer_lists(m.tables.order_lines), m.intelligence())
+    known, unknown = aud.audience_members(lists.select("goal_id", "customer_id"), m.intelligence())
     unknown.write.mode("overwrite").parquet(unknown_out or work_path(spark, "audience-unknown-ids"))
     return known
 

@@ -8,8 +8,7 @@ from pyspark.sql import types as T
 
 from marketlens.functions import clean_upper, strip_blanks, blank_to_null
 from marketlens.operators import affinity as af
-from marketlens.operators import audience as aud
-from marketlens.operators.orders import ORDER_LINE_COLUMNS, distinct_shoppers, valid_order_lines
+from marketlens.operators.orders import distinct_shoppers, valid_order_lines
 from marketlens.operators.receipts import LEDGER_COLUMNS
 from marketlens.operators.scoring import INTELLIGENCE_COLUMNS
 from marketlens.plans.affinity import BASKET_COLUMNS
@@ -69,12 +68,8 @@ def load_order_lines_text(raw: DataFrame) -> DataFrame:
         clean_upper("channel").alias("channel"), ok.alias("parse_ok"))
 
 
-def csv_contract_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the raw order lines as text with shuffled column order, then load them back by name."""
-    path = work_path(spark, "order-lines-text")
-    raw = Tables(spark, base_dir).order_lines
-    cols = [F.col(c).cast("string").alias(c) for c in reversed(ORDER_LINE_COLUMNS)]
-    tx.write_csv(raw.select(*cols), path)
+def load_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Load order lines exported as text with a header, whatever the column order, and type them by name."""
     return load_order_lines_text(tx.read_csv_strings(spark, path))
 
 
@@ -173,8 +168,3 @@ def intelligence_load_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_intelligence(text)
 
 
-def audience_members_of(spark: SparkSession, base_dir: str, pairs: DataFrame) -> DataFrame:
-    """Intelligence rows for an arbitrary supplied (goal_id, customer_id) list."""
-    known, _ = aud.audience_members(pairs, CampaignModel(spark, base_dir).intelligence())
-    return known
-

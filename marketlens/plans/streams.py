@@ -1,85 +1,39 @@
-"""Streaming jobs over the callback table, run to completion with a stop and restart in the middle.
+"""Streaming receipt jobs: process every callback file landed so far, then return the current result.
 
-The callbacks are landed in arrival (``received_at``) order as a series of
-files.  Each job processes the first part, stops, lands the rest and starts
-again from its checkpoint, then returns the final result, which equals the
-batch job over the whole table.
+Callbacks arrive as Parquet files in a landing folder.  Each job keeps its
+progress under a state folder (stream checkpoints and sink output), so
+calling it again with the same state folder picks up only files that landed
+since the last call: a stop between calls loses and repeats nothing.  The
+result after the last call equals the batch job over all landed callbacks.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketlens.session import work_path
-from marketlens.sources.tables import LEDGER_SCHEMA, Tables
+from marketlens.sources.tables import LEDGER_SCHEMA
 from marketlens.streaming import receipts as srx
 
-LANDING_SLICES = 4
 
-
-def _arrival_cuts(callbacks: DataFrame, slices: int) -> list:
-    """Arrival-time boundaries that split the callbacks into roughly equal slices (a few numbers)."""
-    probs = [i / slices for i in range(1, slices)]
-    row = callbacks.agg(F.percentile_approx("received_at", probs, 10000).alias("q")).collect()[0]
-    return sorted(set(row.q or []))
-
-
-def land_in_arrival_order(callbacks: DataFrame, landing: str, slices: int = LANDING_SLICES):
-    """Yield after landing each arrival slice as its own file batch in ``landing``."""
-    cuts = _arrival_cuts(callbacks, slices)
-    bounds = [None, *cuts, None]
-    for i, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("received_at") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("received_at") <= F.lit(hi))
-        if i == 0:
-            cond = cond | F.col("received_at").isNull()
-        callbacks.where(cond).write.mode("append").parquet(landing)
-        yield i
-
-
-def _run_twice(spark: SparkSession, base_dir: str, start) -> str:
-    """Land half the slices, run, stop; land the rest, restart from the checkpoint, run."""
-    root = work_path(spark, "stream")
-    landing = f"{root}/landing"
-    callbacks = Tables(spark, base_dir).receipt_callbacks
-    landed = land_in_arrival_order(callbacks, landing)
-    half = LANDING_SLICES // 2
-    for i in landed:
-        if i + 1 == half:
-            break
-    for q in start(landing, root):
-        q.awaitTermination()
-    for _ in landed:
-        pass
-    for q in start(landing, root):
+def _await(queries) -> None:
+    for q in queries:
         q.awaitTermination()
-    return root
 
 
-def stream_receipt_ingest(spark: SparkSession, base_dir: str, lateness: str | None = None) -> DataFrame:
-    """The ledger built by the ingest stream over the whole callback table."""
-    def start(landing, root):
-        return srx.start_ledger_ingest(spark, landing, f"{root}/ledger", f"{root}/quarantine", f"{root}/checkpoint",
-                                       lateness=lateness)
-    root = _run_twice(spark, base_dir, start)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{root}/ledger")
+def ingest_ledger(spark: SparkSession, landing: str, state: str, lateness: str | None = None) -> DataFrame:
+    """Ingest the landed callbacks into the de-duplicated ledger under ``state``; returns the ledger."""
+    _await(srx.start_ledger_ingest(spark, landing, f"{state}/ledger", f"{state}/quarantine", f"{state}/checkpoint",
+                                   lateness=lateness))
+    return spark.read.schema(LEDGER_SCHEMA).parquet(f"{state}/ledger")
 
 
-def stream_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Furthest stage per message as kept by the status stream."""
-    def start(landing, root):
-        return [srx.start_latest_status(spark, landing, f"{root}/status", f"{root}/checkpoint")]
-    root = _run_twice(spark, base_dir, start)
-    return srx.read_latest_status(spark, f"{root}/status")
+def track_latest_status(spark: SparkSession, landing: str, state: str) -> DataFrame:
+    """Update the furthest stage per message from the landed callbacks; returns the status table."""
+    _await([srx.start_latest_status(spark, landing, f"{state}/status", f"{state}/checkpoint")])
+    return srx.read_latest_status(spark, f"{state}/status")
 
 
-def stream_campaign_funnel(spark: SparkSession, base_dir: str, lateness: str | None = None) -> DataFrame:
-    """Per-campaign funnel as kept by the funnel stream."""
-    def start(landing, root):
-        return [srx.start_campaign_funnel(spark, landing, f"{root}/funnel", f"{root}/checkpoint", lateness=lateness)]
-    root = _run_twice(spark, base_dir, start)
-    return srx.read_campaign_funnel(spark, f"{root}/funnel")
+def track_campaign_funnel(spark: SparkSession, landing: str, state: str, lateness: str | None = None) -> DataFrame:
+    """Update per-campaign event counts from the landed callbacks; returns the funnel table."""
+    _await([srx.start_campaign_funnel(spark, landing, f"{state}/funnel", f"{state}/checkpoint", lateness=lateness)])
+    return srx.read_campaign_funnel(spark, f"{state}/funnel")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import interchange, measurement
+from marketlens.sources import textfiles as tx
 from marketlens.sources.ledger import append_receipts, read_ledger
 from marketlens.sources.tables import MissingColumnsError, Tables
 
@@ -45,9 +46,11 @@ def test_json_roundtrips_keep_nested_order_and_types(spark, data_root):
     assert dict(plans.dtypes)["audience_size"] == "bigint" and plans.count() > 0
 
 
-def test_contract_load_binds_by_name_and_flags_unparsed_values(spark, data_root):
-    df = interchange.csv_contract_load(spark, os.path.join(data_root, "odd"))
+def test_contract_load_binds_by_name_and_flags_unparsed_values(spark, data_root, tmp_path):
     raw = Tables(spark, os.path.join(data_root, "odd")).order_lines
+    text = [F.col(c).cast("string").alias(c) for c in reversed(raw.columns)]
+    tx.write_csv(raw.select(*text), str(tmp_path / "orders"))
+    df = interchange.load_order_lines_csv(spark, str(tmp_path / "orders"))
     assert df.count() == raw.count()
     assert df.where("parse_ok = false").count() > 0
     assert df.where("order_id != trim(order_id) OR channel != upper(channel)").count() == 0

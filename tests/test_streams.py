@@ -1,6 +1,7 @@
-"""Streams over the callback table, stopped and restarted midway, equal their batch twins."""
+"""Streams over landed callback files, stopped and restarted midway, equal their batch twins."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,14 +9,45 @@ from pyspark.sql import functions as F
 from marketlens.operators import funnel as fn
 from marketlens.operators import receipts as rc
 from marketlens.plans import measurement, streams
+from marketlens.sources.tables import SCHEMAS, Tables
 from tests.compare import spark_rows
 
 
+def land_halves(callbacks, landing):
+    """Land the earlier-arriving half of the callbacks now; return a function that lands the rest."""
+    cut = callbacks.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    early = (F.col("received_at") <= F.lit(cut)) | F.col("received_at").isNull()
+    callbacks.where(early).write.mode("append").parquet(landing)
+    return lambda: callbacks.where(~early).write.mode("append").parquet(landing)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_streams_equal_batch_after_restart(spark, data_root, folder):
+def test_streams_equal_batch_after_restart(spark, data_root, folder, tmp_path):
     base = os.path.join(data_root, folder)
     ledger = measurement.ledger_of(spark, base)
-    assert spark_rows(streams.stream_receipt_ingest(spark, base).select(*rc.LEDGER_COLUMNS)) == spark_rows(ledger)
-    assert spark_rows(streams.stream_latest_status(spark, base)) == spark_rows(rc.latest_status(ledger))
+    callbacks = Tables(spark, base).receipt_callbacks
+    landing = str(tmp_path / "landing")
+    land_rest = land_halves(callbacks, landing)
+    jobs = [(streams.ingest_ledger, str(tmp_path / "ledger")), (streams.track_latest_status, str(tmp_path / "status")),
+            (streams.track_campaign_funnel, str(tmp_path / "funnel"))]
+    for job, state in jobs:
+        job(spark, landing, state)
+    land_rest()
+    got = [job(spark, landing, state) for job, state in jobs]
+    assert spark_rows(got[0].select(*rc.LEDGER_COLUMNS)) == spark_rows(ledger)
+    assert spark_rows(got[1]) == spark_rows(rc.latest_status(ledger))
     batch_funnel = fn.campaign_funnel(ledger).where(F.col("campaign_id").isNotNull())
-    assert spark_rows(streams.stream_campaign_funnel(spark, base)) == spark_rows(batch_funnel)
+    assert spark_rows(got[2]) == spark_rows(batch_funnel)
+
+
+def test_a_late_lower_stage_never_lowers_the_status(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    first = [("M1", "C1", "OPENED", "2026-01-01T10:00:00Z", datetime(2026, 1, 1, 10, 0, 1))]
+    late = [("M1", "C1", "DELIVERED", "2026-01-01T09:00:00Z", datetime(2026, 1, 2)),
+            ("M1", "C1", " dispatched\t", "2026-01-01T08:00:00Z", datetime(2026, 1, 3))]
+    spark.createDataFrame(first, SCHEMAS["receipt_callbacks"]).write.mode("append").parquet(landing)
+    state = str(tmp_path / "state")
+    assert streams.track_latest_status(spark, landing, state).first().status == "OPENED"
+    spark.createDataFrame(late, SCHEMAS["receipt_callbacks"]).write.mode("append").parquet(landing)
+    row = streams.track_latest_status(spark, landing, state).first()
+    assert (row.status, row.stage_rank) == ("OPENED", 3)
