@@ -33,6 +33,7 @@ class CampaignModel:
         self.ns = ns
         self.created_at = created_at
         self._intel = None
+        self._resolved = None
         self._caps = None
         self._selection = None
         self._plans = None
@@ -44,7 +45,9 @@ class CampaignModel:
         return self._intel
 
     def resolved(self) -> DataFrame:
-        return gl.goal_resolution(self.tables.goal_requests)
+        if self._resolved is None:
+            self._resolved = gl.goal_resolution(self.tables.goal_requests)
+        return self._resolved
 
     def scope(self) -> DataFrame:
         return aud.segment_scope(self.resolved(), self.intelligence())
