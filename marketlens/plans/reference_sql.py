@@ -8,6 +8,8 @@ with it.  Rounding is half away from zero, computed in integers.
 
 from __future__ import annotations
 
+from marketlens.config import CohortPlan
+
 
 def _hu(num: str, den: str, places: int) -> str:
     """SQL for num / den rounded half away from zero to `places` decimals (null when den <= 0)."""
@@ -661,3 +663,64 @@ REFERENCE_SQL.update({
     "communication_ids": COMMUNICATION_IDS_SQL,
     "campaign_summary": CAMPAIGN_SUMMARY_SQL,
 })
+
+
+# ---------------------------------------------------------------- showcase cohort and customer profile
+
+_COHORT = CohortPlan()
+_PERSONA_LIST = ", ".join("'" + p[0] + "'" for p in _COHORT.personas)
+
+COHORT_SAMPLE_SQL = f"""
+WITH pool AS (
+  SELECT DISTINCT trim(customer_id, {_T}) AS customer_id, persona FROM shoppers WHERE persona IN ({_PERSONA_LIST})
+),
+hashed AS (
+  SELECT persona, customer_id,
+         ('0x' || substr(sha256('{_COHORT.salt}|' || customer_id), 1, 8))::UBIGINT / 4294967296.0 AS h
+  FROM pool
+)
+SELECT persona, customer_id, rank::INTEGER AS rank, h FROM (
+  SELECT *, row_number() OVER (PARTITION BY persona ORDER BY h, customer_id) AS rank FROM hashed)
+WHERE rank <= {_COHORT.members_per_persona}"""
+
+COHORT_FLAG_MERGE_SQL = f"""
+WITH members AS (
+  SELECT trim(customer_id, {_T}) AS customer_id, min(nullif(trim(story_customer_id, {_T}), '')) AS sid
+  FROM showcase_cohort GROUP BY 1
+),
+shop AS (
+  SELECT DISTINCT trim(customer_id, {_T}) AS customer_id, * EXCLUDE (customer_id, is_story_customer, story_customer_id)
+  FROM shoppers
+)
+SELECT s.customer_id, m.customer_id IS NOT NULL AS is_story_customer, m.sid AS story_customer_id
+FROM shop s LEFT JOIN members m USING (customer_id)"""
+
+CUSTOMER_PROFILE_SQL = f"""
+WITH shop AS (
+  SELECT DISTINCT trim(customer_id, {_T}) AS customer_id, persona, gender, preferred_channel, source, join_date, city
+  FROM shoppers
+),
+tot AS (SELECT count(*) AS n, min(join_date) AS first_day, max(join_date) AS last_day FROM shop),
+dims AS (
+  SELECT 'persona' AS dimension, persona AS value FROM shop
+  UNION ALL SELECT 'gender', gender FROM shop
+  UNION ALL SELECT 'preferred_channel', upper(nullif(trim(preferred_channel, {_T}), '')) FROM shop
+  UNION ALL SELECT 'source', source FROM shop
+  UNION ALL SELECT 'join_month', strftime(join_date, '%Y-%m') FROM shop
+),
+counts AS (
+  SELECT dimension, value, count(*) AS customers FROM dims GROUP BY ALL
+  UNION ALL
+  SELECT * FROM (SELECT 'city', city, count(*) AS customers FROM shop WHERE city IS NOT NULL
+                 GROUP BY city ORDER BY customers DESC, city LIMIT 10)
+)
+SELECT dimension, value, customers, coalesce({_hu("customers * 100", "(SELECT n FROM tot)", 2)}, 0.0) AS share_pct
+FROM counts
+UNION ALL
+SELECT 'join_date', CAST(first_day AS VARCHAR) || '..' || CAST(last_day AS VARCHAR), n, 100.0 FROM tot"""
+
+REFERENCE_SQL.update({
+    "cohort_sample": COHORT_SAMPLE_SQL,
+    "cohort_flag_merge": COHORT_FLAG_MERGE_SQL,
+    "customer_profile": CUSTOMER_PROFILE_SQL,
+})
