@@ -8,7 +8,7 @@ with it.  Rounding is half away from zero, computed in integers.
 
 from __future__ import annotations
 
-from marketlens.config import CohortPlan
+from marketlens.config import CohortPlan, Namespaces
 
 
 def _hu(num: str, den: str, places: int) -> str:
@@ -724,3 +724,58 @@ REFERENCE_SQL.update({
     "cohort_flag_merge": COHORT_FLAG_MERGE_SQL,
     "customer_profile": CUSTOMER_PROFILE_SQL,
 })
+
+
+# ---------------------------------------------------------------- ledger and summaries of the customer tables
+
+RECEIPT_LEDGER_INGEST_SQL = f"""
+WITH {_LEDGER}
+SELECT DISTINCT 'RCPT-' || upper(substr(sha256('{Namespaces().keys}|RECEIPT|' || communication_id || '|' || campaign_id
+                                               || '|' || event || '|' || time_text), 1, 20)) AS receipt_id,
+       communication_id, campaign_id, event, event_timestamp
+FROM ledger"""
+
+TOP_FAVORITE_CATEGORIES_SQL = f"""
+WITH {_BASE}, {_STATS}, {_FEATURES},
+tot AS (SELECT count(*) AS n FROM features),
+top AS (SELECT favorite_category, count(*) AS customers FROM features WHERE favorite_category <> 'UNKNOWN'
+        GROUP BY 1 ORDER BY customers DESC, favorite_category LIMIT 5)
+SELECT favorite_category, customers, coalesce({_hu("customers * 100", "(SELECT n FROM tot)", 2)}, 0.0) AS share_pct,
+       CAST(row_number() OVER (ORDER BY customers DESC, favorite_category) AS INTEGER) AS rank
+FROM top"""
+
+INTELLIGENCE_DISTRIBUTION_SQL = f"""{_SCORED},
+labels AS (
+  SELECT 'segment' AS column_name, segment AS value FROM staged
+  UNION ALL SELECT 'churn_risk', churn_risk FROM staged
+  UNION ALL SELECT 'clv_tier', clv_tier FROM staged
+  UNION ALL SELECT 'recommended_offer', recommended_offer FROM staged
+  UNION ALL SELECT 'recommended_channel', recommended_channel FROM staged
+  UNION ALL SELECT 'campaign_priority', campaign_priority FROM staged
+),
+counts AS (SELECT column_name, value, count(*) AS customers FROM labels GROUP BY ALL)
+SELECT column_name, value, customers,
+       coalesce({_hu("customers * 100", "(SELECT count(*) FROM staged)", 2)}, 0.0) AS share_pct
+FROM counts"""
+
+FEATURE_SUMMARY_SQL = f"""
+WITH {_BASE}, {_STATS}, {_FEATURES}
+SELECT count(*) AS customers, count(*) FILTER (WHERE frequency > 0) AS buyers,
+       count(story_customer_id) AS cohort_members,
+       {_hu("sum(recency_days) FILTER (WHERE frequency > 0)", "count(*) FILTER (WHERE frequency > 0)", 2)}
+         AS avg_recency_days,
+       {_hu("sum(frequency) FILTER (WHERE frequency > 0)", "count(*) FILTER (WHERE frequency > 0)", 2)}
+         AS avg_frequency,
+       {_hu("sum(CAST(monetary * 100 AS BIGINT)) FILTER (WHERE frequency > 0)",
+            "100 * count(*) FILTER (WHERE frequency > 0)", 2)} AS avg_monetary,
+       {_hu("sum(CAST(orders_per_month * 1000 AS BIGINT)) FILTER (WHERE frequency > 0)",
+            "1000 * count(*) FILTER (WHERE frequency > 0)", 2)} AS avg_orders_per_month,
+       {_hu("sum(customer_tenure_days)", "count(*)", 2)} AS avg_tenure_days
+FROM features"""
+
+REFERENCE_SQL.update({
+    "receipt_ledger_ingest": RECEIPT_LEDGER_INGEST_SQL,
+    "top_favorite_categories": TOP_FAVORITE_CATEGORIES_SQL,
+    "intelligence_distribution": INTELLIGENCE_DISTRIBUTION_SQL,
+    "feature_summary": FEATURE_SUMMARY_SQL,
+})
