@@ -90,10 +90,19 @@ def event_distribution(ledger: DataFrame) -> DataFrame:
         F.col("messages").cast("long"))
 
 
+def trace_item() -> Column:
+    """One step of a message's path; sorting the steps orders them by time, then stage, then name."""
+    return F.struct(F.col("event_timestamp").alias("ts"), stage_rank(F.col("event")).alias("rank"),
+                    F.col("event").alias("event"))
+
+
+def trace_path(steps: Column) -> Column:
+    """The events of a list of steps in path order, joined by ' > '."""
+    return F.array_join(F.transform(F.array_sort(steps), lambda x: x["event"]), " > ")
+
+
 def event_traces(ledger: DataFrame) -> DataFrame:
     """Ordered event path (time, stage, name) and receipt count per message."""
-    item = F.struct(F.col("event_timestamp").alias("ts"), stage_rank(F.col("event")).alias("rank"), F.col("event").alias("event"))
-    return (ledger.groupBy("communication_id").agg(F.array_sort(F.collect_list(item)).alias("_p"),
+    return (ledger.groupBy("communication_id").agg(F.collect_list(trace_item()).alias("_p"),
                                                    F.count(F.lit(1)).alias("events"))
-            .select("communication_id", F.array_join(F.transform("_p", lambda x: x["event"]), " > ").alias("path"),
-                    F.col("events").cast("long")))
+            .select("communication_id", trace_path(F.col("_p")).alias("path"), F.col("events").cast("long")))

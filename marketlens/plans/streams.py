@@ -37,3 +37,9 @@ def track_campaign_funnel(spark: SparkSession, landing: str, state: str, latenes
     """Update per-campaign event counts from the landed callbacks; returns the funnel table."""
     _await([srx.start_campaign_funnel(spark, landing, f"{state}/funnel", f"{state}/checkpoint", lateness=lateness)])
     return srx.read_campaign_funnel(spark, f"{state}/funnel")
+
+
+def track_event_traces(spark: SparkSession, landing: str, state: str, lateness: str | None = None) -> DataFrame:
+    """Update each message's ordered event path from the landed callbacks; returns the path table."""
+    _await([srx.start_event_traces(spark, landing, f"{state}/traces", f"{state}/checkpoint", lateness=lateness)])
+    return srx.read_event_traces(spark, f"{state}/traces")

@@ -108,3 +108,27 @@ def read_campaign_funnel(spark: SparkSession, updates: str) -> DataFrame:
         *[F.sum(c).alias(c) for c in count_cols if c.startswith("n_")])
     return per.select("campaign_id", F.col("total_communications").cast("long"),
                       F.col("total_receipts").cast("long"), *fn.rates(2))
+
+
+def start_event_traces(spark: SparkSession, landing: str, updates: str, checkpoint: str,
+                       ns: Namespaces = Namespaces(), lateness: str | None = None,
+                       available_now: bool = True) -> StreamingQuery:
+    """Keep each message's de-duplicated path steps and write each batch's changed messages.
+
+    The state per message is its list of receipts, bounded by the number of
+    distinct events a message can have, not by how often callbacks repeat.
+    """
+    valid = _deduplicated(rc.valid_receipts(rc.normalise_callbacks(callback_stream(spark, landing), ns)), lateness)
+    steps = valid.groupBy("communication_id").agg(F.collect_list(rc.trace_item()).alias("steps"))
+    writer = (steps.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(_per_batch_writer(updates)))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
+def read_event_traces(spark: SparkSession, updates: str) -> DataFrame:
+    """Current path and receipt count per message from the latest stored steps of each."""
+    rows = spark.read.parquet(updates)
+    latest = rows.groupBy("communication_id").agg(F.max_by("steps", "batch_id").alias("steps"))
+    return latest.select("communication_id", rc.trace_path(F.col("steps")).alias("path"),
+                         F.size("steps").cast("long").alias("events"))

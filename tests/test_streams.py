@@ -29,7 +29,8 @@ def test_streams_equal_batch_after_restart(spark, data_root, folder, tmp_path):
     landing = str(tmp_path / "landing")
     land_rest = land_halves(callbacks, landing)
     jobs = [(streams.ingest_ledger, str(tmp_path / "ledger")), (streams.track_latest_status, str(tmp_path / "status")),
-            (streams.track_campaign_funnel, str(tmp_path / "funnel"))]
+            (streams.track_campaign_funnel, str(tmp_path / "funnel")),
+            (streams.track_event_traces, str(tmp_path / "traces"))]
     for job, state in jobs:
         job(spark, landing, state)
     land_rest()
@@ -38,6 +39,7 @@ def test_streams_equal_batch_after_restart(spark, data_root, folder, tmp_path):
     assert spark_rows(got[1]) == spark_rows(rc.latest_status(ledger))
     batch_funnel = fn.campaign_funnel(ledger).where(F.col("campaign_id").isNotNull())
     assert spark_rows(got[2]) == spark_rows(batch_funnel)
+    assert spark_rows(got[3]) == spark_rows(rc.event_traces(ledger))
 
 
 def test_a_late_lower_stage_never_lowers_the_status(spark, tmp_path):
