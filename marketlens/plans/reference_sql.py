@@ -779,3 +779,42 @@ REFERENCE_SQL.update({
     "intelligence_distribution": INTELLIGENCE_DISTRIBUTION_SQL,
     "feature_summary": FEATURE_SUMMARY_SQL,
 })
+
+
+# ---------------------------------------------------------------- dispatch gate, audience profile, nested affinity
+
+DISPATCH_GATE_SQL = f"""
+WITH rows AS (SELECT DISTINCT * FROM sent_messages),
+gated AS (
+  SELECT communication_id, campaign_id, customer_id, upper(nullif(trim(channel, {_T}), '')) AS channel,
+         CASE WHEN nullif(trim(communication_id, {_T}), '') IS NULL THEN 'BLANK_ID'
+              WHEN nullif(trim(customer_id, {_T}), '') IS NULL THEN 'BLANK_CUSTOMER'
+              WHEN coalesce(upper(nullif(trim(channel, {_T}), '')) IN ('EMAIL', 'SMS', 'PUSH', 'WHATSAPP'), false) = false
+                THEN 'BAD_CHANNEL' END AS reject_reason
+  FROM rows
+)
+SELECT *, reject_reason IS NULL AS sendable FROM gated"""
+
+AUDIENCE_PROFILE_SQL = f"""
+{_AUDIENCE},
+mem AS (SELECT s.goal_id, i.segment, s.campaign_priority FROM selected s LEFT JOIN intel i USING (customer_id)),
+dims AS (SELECT goal_id, 'segment' AS dimension, segment AS value FROM mem
+         UNION ALL SELECT goal_id, 'priority', campaign_priority FROM mem)
+SELECT r.goal_id, 'total' AS dimension, CAST(NULL AS VARCHAR) AS value, count(m.goal_id) AS members
+FROM resolved r LEFT JOIN mem m USING (goal_id) GROUP BY r.goal_id
+UNION ALL
+SELECT goal_id, dimension, value, count(*) AS members FROM dims GROUP BY ALL"""
+
+AFFINITY_NESTED_SQL = f"""
+SELECT product_id, product_name,
+       list({{'rank': CAST(rank AS INTEGER), 'product_id': recommended_product_id,
+              'product_name': recommended_product_name, 'co_purchase_count': CAST(co_purchase_count AS BIGINT)}}
+            ORDER BY rank) AS neighbours
+FROM ({AFFINITY_TOP_N_SQL}) top
+GROUP BY product_id, product_name"""
+
+REFERENCE_SQL.update({
+    "dispatch_gate": DISPATCH_GATE_SQL,
+    "audience_profile": AUDIENCE_PROFILE_SQL,
+    "affinity_nested": AFFINITY_NESTED_SQL,
+})
