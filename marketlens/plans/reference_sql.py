@@ -9,6 +9,7 @@ with it.  Rounding is half away from zero, computed in integers.
 from __future__ import annotations
 
 from marketlens.config import CohortPlan, Namespaces
+from marketlens.operators.funnel import RECOMMENDATION_TEXTS
 
 
 def _hu(num: str, den: str, places: int) -> str:
@@ -818,3 +819,87 @@ REFERENCE_SQL.update({
     "audience_profile": AUDIENCE_PROFILE_SQL,
     "affinity_nested": AFFINITY_NESTED_SQL,
 })
+
+
+# ---------------------------------------------------------------- recommendations, history and measurement audits
+
+_REC_TEXT = "CASE code " + " ".join(
+    "WHEN {} THEN '{}'".format(code, text.replace("'", "''")) for code, text in RECOMMENDATION_TEXTS.items()) + " END"
+
+FUNNEL_RECOMMENDATIONS_SQL = f"""
+WITH scoped AS (
+  SELECT 'campaign' AS scope, coalesce(campaign_id, 'ALL') AS scope_key, delivery_rate, open_rate, click_rate,
+         failure_rate
+  FROM ({CAMPAIGN_FUNNEL_SQL}) cf
+  UNION ALL
+  SELECT 'channel', channel, delivery_rate, open_rate, click_rate, failure_rate FROM ({CHANNEL_FUNNEL_SQL}) hf
+),
+coded AS (
+  SELECT scope, scope_key, CASE WHEN len({_SUMMARY_RECS}) = 0 THEN [0] ELSE {_SUMMARY_RECS} END AS codes
+  FROM scoped
+),
+exploded AS (
+  SELECT scope, scope_key, CAST(generate_subscripts(codes, 1) AS INTEGER) AS position, unnest(codes) AS code
+  FROM coded
+)
+SELECT scope, scope_key, position, CAST(code AS INTEGER) AS code, {_REC_TEXT} AS text FROM exploded"""
+
+CAMPAIGN_HISTORY_SQL = f"""
+WITH {_LEDGER},
+man AS (
+  SELECT trim(campaign_id, {_T}) AS campaign_id, campaign_type, nullif(trim(communication_id, {_T}), '') AS cid,
+         created_at
+  FROM sent_messages WHERE trim(campaign_id, {_T}) <> ''
+),
+types AS (SELECT campaign_id, campaign_type FROM (
+  SELECT campaign_id, campaign_type,
+         row_number() OVER (PARTITION BY campaign_id ORDER BY count(*) DESC, campaign_type) AS rn
+  FROM man WHERE campaign_type IS NOT NULL GROUP BY 1, 2) WHERE rn = 1),
+msgs AS (SELECT campaign_id, count(DISTINCT cid) AS messages, min(created_at) AS first_created_at FROM man GROUP BY 1),
+led AS (SELECT campaign_id, count(*) AS receipts, {_COUNTS} FROM ledger GROUP BY 1),
+r1 AS (SELECT campaign_id, receipts, delivery_rate FROM (SELECT campaign_id, receipts, {_rates(1)} FROM led))
+SELECT msgs.campaign_id, types.campaign_type, first_created_at, messages, coalesce(r1.receipts, 0) AS receipts,
+       coalesce(r1.delivery_rate, 0.0) AS delivery_rate
+FROM msgs LEFT JOIN types USING (campaign_id) LEFT JOIN r1 USING (campaign_id)
+WHERE first_created_at IS NOT NULL"""
+
+AUDIT_MANIFEST_SQL = f"""
+WITH agg AS (
+  SELECT campaign_id,
+         count(*) - count(DISTINCT communication_id) AS duplicate_id,
+         count(*) - count(DISTINCT customer_id) AS duplicate_customer,
+         count(*) FILTER (WHERE nullif(trim(communication_id, {_T}), '') IS NULL) AS blank_id,
+         count(*) FILTER (WHERE (status = 'CREATED') IS NOT TRUE) AS not_created,
+         count(*) FILTER (WHERE (retry_count = 0) IS NOT TRUE) AS retried
+  FROM sent_messages GROUP BY campaign_id
+)
+SELECT campaign_id, check_name, violations, violations = 0 AS passed
+FROM agg UNPIVOT (violations FOR check_name IN (duplicate_id, duplicate_customer, blank_id, not_created, retried))"""
+
+AUDIT_RECEIPTS_SQL = f"""
+WITH led AS ({RECEIPT_LEDGER_INGEST_SQL}),
+sent AS (SELECT DISTINCT nullif(trim(communication_id, {_T}), '') AS communication_id FROM sent_messages
+         WHERE nullif(trim(communication_id, {_T}), '') IS NOT NULL),
+agg AS (
+  SELECT
+    (SELECT count(*) FROM led WHERE nullif(trim(receipt_id, {_T}), '') IS NULL
+        OR nullif(trim(communication_id, {_T}), '') IS NULL OR nullif(trim(campaign_id, {_T}), '') IS NULL
+        OR nullif(trim(event, {_T}), '') IS NULL OR event_timestamp IS NULL) AS blank_field,
+    (SELECT count(*) FROM led WHERE (event IN ('DISPATCHED', 'DELIVERED', 'FAILED', 'OPENED', 'READ', 'CLICKED'))
+        IS NOT TRUE) AS invalid_event,
+    (SELECT count(*) - count(DISTINCT receipt_id) FROM led) AS duplicate_receipt_id,
+    (SELECT count(*) FROM sent WHERE communication_id NOT IN
+        (SELECT communication_id FROM led WHERE event = 'DISPATCHED')) AS undispatched,
+    (SELECT count(DISTINCT communication_id) FROM led WHERE communication_id NOT IN
+        (SELECT communication_id FROM sent)) AS unknown_message
+)
+SELECT check_name, violations, violations = 0 AS passed
+FROM agg UNPIVOT (violations FOR check_name IN (blank_field, invalid_event, duplicate_receipt_id, undispatched,
+                                                 unknown_message))"""
+
+REFERENCE_SQL.update({
+    "funnel_recommendations": FUNNEL_RECOMMENDATIONS_SQL,
+    "campaign_history": CAMPAIGN_HISTORY_SQL,
+    "audit_manifest": AUDIT_MANIFEST_SQL,
+    "audit_receipts": AUDIT_RECEIPTS_SQL,
+})
