@@ -903,3 +903,55 @@ REFERENCE_SQL.update({
     "audit_manifest": AUDIT_MANIFEST_SQL,
     "audit_receipts": AUDIT_RECEIPTS_SQL,
 })
+
+_MEASURES = ("recency_days", "frequency", "monetary", "avg_order_value", "total_quantity", "avg_discount_pct",
+             "customer_tenure_days", "days_since_last_order", "avg_days_between_orders", "orders_per_month")
+_SHARES = ("website_orders_pct", "app_orders_pct", "whatsapp_orders_pct")
+
+AUDIT_FEATURES_SQL = f"""
+WITH {_BASE}, {_STATS}, {_FEATURES},
+agg AS (
+  SELECT abs((SELECT count(DISTINCT trim(customer_id, {_T})) FROM shoppers) - count(DISTINCT customer_id))
+           AS one_row_per_customer,
+         count(*) FILTER (WHERE {" OR ".join(f"coalesce({m} < 0, false)" for m in _MEASURES)}) AS negative_measure,
+         count(*) FILTER (WHERE {" OR ".join(f"NOT coalesce({s} BETWEEN 0 AND 1, false)"
+                                             for s in (*_SHARES, "discount_usage_rate"))}) AS share_range,
+         count(*) FILTER (WHERE frequency > 0 AND ({" OR ".join(f"{s} > 0" for s in _SHARES)})
+                          AND abs({" + ".join(_SHARES)} - 1) > 0.01) AS share_sum
+  FROM features
+)
+SELECT check_name, violations, violations = 0 AS passed
+FROM agg UNPIVOT (violations FOR check_name IN (one_row_per_customer, negative_measure, share_range, share_sum))"""
+
+REFERENCE_SQL["audit_features"] = AUDIT_FEATURES_SQL
+
+_TYPE_PERSONA = ", ".join("('{}', '{}')".format(p[1], p[0]) for p in _COHORT.personas)
+
+AUDIT_COHORT_SQL = f"""
+WITH c AS (SELECT trim(customer_id, {_T}) AS customer_id, * EXCLUDE (customer_id) FROM showcase_cohort),
+tp(story_type, _persona) AS (VALUES {_TYPE_PERSONA}),
+shop AS (SELECT DISTINCT trim(customer_id, {_T}) AS customer_id, persona, is_story_customer FROM shoppers),
+j AS (
+  SELECT c.*, tp._persona, s.persona, s.customer_id IS NOT NULL AS _known
+  FROM c LEFT JOIN tp USING (story_type) LEFT JOIN shop s USING (customer_id)
+),
+sizes AS (SELECT story_type, count(*) AS n FROM c GROUP BY story_type),
+members AS (SELECT DISTINCT customer_id FROM c),
+agg AS (
+  SELECT count(*) - count(DISTINCT story_customer_id) AS unique_story_id,
+         count(*) - count(DISTINCT customer_id) AS unique_customer,
+         (SELECT count(*) FROM sizes WHERE n <> (SELECT max(n) FROM sizes)) AS equal_quotas,
+         count(*) FILTER (WHERE (persona = _persona) IS NOT TRUE) AS persona_fits_type,
+         count(*) FILTER (WHERE (engagement_level IN ('High', 'Medium', 'Low')) IS NOT TRUE) AS engagement_enum,
+         count(*) FILTER (WHERE (length(trim(story_summary)) > 0) IS NOT TRUE) AS blank_summary,
+         count(*) FILTER (WHERE NOT _known) AS unknown_customer,
+         (SELECT count(*) FILTER (WHERE coalesce(s.is_story_customer, false) AND m.customer_id IS NULL)
+                 + count(*) FILTER (WHERE m.customer_id IS NOT NULL AND NOT coalesce(s.is_story_customer, false))
+          FROM shop s FULL OUTER JOIN members m ON s.customer_id = m.customer_id) AS flag_agrees
+  FROM j
+)
+SELECT check_name, violations, violations = 0 AS passed
+FROM agg UNPIVOT (violations FOR check_name IN (unique_story_id, unique_customer, equal_quotas, persona_fits_type,
+                                                 engagement_enum, blank_summary, unknown_customer, flag_agrees))"""
+
+REFERENCE_SQL["audit_cohort"] = AUDIT_COHORT_SQL
