@@ -8,8 +8,12 @@ with it.  Rounding is half away from zero, computed in integers.
 
 from __future__ import annotations
 
-from marketlens.config import CohortPlan, Namespaces
+from marketlens.config import (
+    ACQUISITION_SOURCES, CONTACT_CHANNELS, DISCOUNT_STEPS, ORDER_CHANNELS, ORDER_WINDOW, PAYMENT_METHODS, PERSONA_AGE_RANGE,
+    PERSONAS, QUANTITY_RANGE, CohortPlan, Namespaces,
+)
 from marketlens.operators.funnel import RECOMMENDATION_TEXTS
+from marketlens.sources.tables import SCHEMAS
 
 
 def _hu(num: str, den: str, places: int) -> str:
@@ -955,3 +959,86 @@ FROM agg UNPIVOT (violations FOR check_name IN (unique_story_id, unique_customer
                                                  engagement_enum, blank_summary, unknown_customer, flag_agrees))"""
 
 REFERENCE_SQL["audit_cohort"] = AUDIT_COHORT_SQL
+
+
+# ---------------------------------------------------------------- customer and order audits over the raw tables
+
+def _quoted(values) -> str:
+    return ", ".join("'{}'".format(v) for v in values)
+
+
+_AGE_OK = "CASE persona " + " ".join(
+    f"WHEN '{p}' THEN age BETWEEN {lo} AND {hi}" for p, (lo, hi) in PERSONA_AGE_RANGE.items()) + " END"
+
+AUDIT_CUSTOMERS_SQL = f"""
+WITH agg AS (
+  SELECT count(*) - count(DISTINCT customer_id) AS unique_id,
+         count(email) - count(DISTINCT email) AS unique_email,
+         count(phone) - count(DISTINCT phone) AS unique_phone,
+         count(*) FILTER (WHERE regexp_matches(customer_id, '^CUST\\d{{5,10}}$') IS NOT TRUE) AS id_pattern,
+         count(*) FILTER (WHERE regexp_matches(phone, '^[6789]\\d{{9}}$') IS NOT TRUE) AS phone_pattern,
+         count(*) FILTER (WHERE regexp_matches(customer_since_month, '^\\d{{4}}-\\d{{2}}$') IS NOT TRUE) AS month_pattern,
+         count(*) FILTER (WHERE {" OR ".join(f"{c} IS NULL" for c in SCHEMAS["shoppers"].fieldNames())}) AS not_null,
+         count(*) FILTER (WHERE (persona IN ({_quoted(PERSONAS)})) IS NOT TRUE) AS persona_enum,
+         count(*) FILTER (WHERE (preferred_channel IN ({_quoted(CONTACT_CHANNELS)})) IS NOT TRUE) AS channel_enum,
+         count(*) FILTER (WHERE (source IN ({_quoted(ACQUISITION_SOURCES)})) IS NOT TRUE) AS source_enum,
+         count(*) FILTER (WHERE ({_AGE_OK}) IS NOT TRUE) AS age_range
+  FROM shoppers
+)
+SELECT check_name, violations, violations = 0 AS passed
+FROM agg UNPIVOT (violations FOR check_name IN (unique_id, unique_email, unique_phone, id_pattern, phone_pattern,
+                                                 month_pattern, not_null, persona_enum, channel_enum, source_enum,
+                                                 age_range))"""
+
+_NET_CENTS = _hu("CAST(unit_price * 100 AS BIGINT) * quantity * (100 - discount_pct)", "100", 0)
+
+AUDIT_ORDERS_SQL = f"""
+WITH lines AS (
+  SELECT trim(order_id, {_T}) AS order_id, trim(customer_id, {_T}) AS customer_id,
+         trim(product_id, {_T}) AS product_id, try_strptime(order_date, '%Y-%m-%d')::DATE AS order_day,
+         quantity, discount_pct, unit_price, final_price, payment_method, channel, is_story_customer,
+         nullif(trim(story_customer_id, {_T}), '') AS sid,
+         CASE WHEN quantity IS NOT NULL AND discount_pct IS NOT NULL THEN CAST({_NET_CENTS} AS BIGINT) END AS net_cents
+  FROM order_lines
+),
+shop AS (
+  SELECT customer_id, join_date AS _join, is_story_customer AS _flag, nullif(trim(story_customer_id, {_T}), '') AS _sid
+  FROM (SELECT DISTINCT trim(customer_id, {_T}) AS customer_id, join_date, is_story_customer, story_customer_id
+        FROM shoppers)
+),
+prods AS (SELECT DISTINCT trim(product_id, {_T}) AS product_id FROM products),
+j AS (
+  SELECT l.*, s._join, s._flag, s._sid, s.customer_id IS NOT NULL AS _shopper, p.product_id IS NOT NULL AS _product
+  FROM lines l LEFT JOIN shop s ON s.customer_id = l.customer_id LEFT JOIN prods p ON p.product_id = l.product_id
+),
+agg AS (
+  SELECT CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS non_empty,
+         count(*) - count(DISTINCT order_id) AS unique_id,
+         count(*) FILTER (WHERE NOT _shopper) AS customer_fk,
+         count(*) FILTER (WHERE NOT _product) AS product_fk,
+         count(*) FILTER (WHERE (order_day >= _join) IS NOT TRUE) AS before_join,
+         count(*) FILTER (WHERE (quantity BETWEEN {QUANTITY_RANGE[0]} AND {QUANTITY_RANGE[1]}) IS NOT TRUE)
+           AS quantity_range,
+         count(*) FILTER (WHERE (discount_pct IN ({", ".join(str(d) for d in DISCOUNT_STEPS)})) IS NOT TRUE)
+           AS discount_set,
+         count(*) FILTER (WHERE (unit_price > 0 AND final_price > 0) IS NOT TRUE) AS positive_price,
+         count(*) FILTER (WHERE (abs(CAST(final_price * 100 AS BIGINT) - net_cents) <= 1) IS NOT TRUE) AS price_formula,
+         count(*) FILTER (WHERE (trim(payment_method, {_T}) IN ({_quoted(PAYMENT_METHODS)})) IS NOT TRUE)
+           AS payment_enum,
+         count(*) FILTER (WHERE (upper(nullif(trim(channel, {_T}), '')) IN ({_quoted(ORDER_CHANNELS)})) IS NOT TRUE)
+           AS channel_enum,
+         count(*) FILTER (WHERE (is_story_customer = CAST(_flag AS INTEGER)) IS NOT TRUE) AS flag_matches_shopper,
+         count(*) FILTER (WHERE (sid IS NOT DISTINCT FROM _sid AND _shopper) IS NOT TRUE) AS cohort_id_matches,
+         count(*) FILTER (WHERE (CASE WHEN is_story_customer = 1 THEN sid IS NOT NULL
+                                      ELSE is_story_customer IS NOT NULL END) IS NOT TRUE) AS flag_needs_id,
+         count(*) FILTER (WHERE (order_day BETWEEN DATE '{ORDER_WINDOW[0]}' AND DATE '{ORDER_WINDOW[1]}') IS NOT TRUE)
+           AS date_window
+  FROM j
+)
+SELECT check_name, violations, violations = 0 AS passed
+FROM agg UNPIVOT (violations FOR check_name IN (non_empty, unique_id, customer_fk, product_fk, before_join,
+                                                 quantity_range, discount_set, positive_price, price_formula,
+                                                 payment_enum, channel_enum, flag_matches_shopper, cohort_id_matches,
+                                                 flag_needs_id, date_window))"""
+
+REFERENCE_SQL.update({"audit_customers": AUDIT_CUSTOMERS_SQL, "audit_orders": AUDIT_ORDERS_SQL})
