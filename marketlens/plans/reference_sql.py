@@ -1042,3 +1042,40 @@ FROM agg UNPIVOT (violations FOR check_name IN (non_empty, unique_id, customer_f
                                                  flag_needs_id, date_window))"""
 
 REFERENCE_SQL.update({"audit_customers": AUDIT_CUSTOMERS_SQL, "audit_orders": AUDIT_ORDERS_SQL})
+
+
+# ---------------------------------------------------------------- exact round trips and cohort attributes
+
+_LAYOUT = ", ".join(
+    "('{}', '{}', '{}', '{}', '{}', [{}], {})".format(p, t, s, a, b, _quoted(cycle), i * _COHORT.members_per_persona)
+    for i, (p, t, s, a, b, cycle) in enumerate(_COHORT.personas))
+
+COHORT_ATTRIBUTES_SQL = f"""
+WITH sample AS ({COHORT_SAMPLE_SQL}),
+layout(persona, story_type, journey_stage, primary_category_interest, secondary_category_interest, cycle, "offset")
+  AS (VALUES {_LAYOUT})
+SELECT 'SC' || lpad(CAST("offset" + rank AS VARCHAR), 3, '0') AS story_customer_id, customer_id, story_type,
+       journey_stage, primary_category_interest, secondary_category_interest,
+       cycle[((rank - 1) % len(cycle)) + 1] AS engagement_level
+FROM sample JOIN layout USING (persona)"""
+
+TABLE_CSV_EXPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT order_id, customer_id, order_date, product_id, quantity, final_price FROM order_lines),
+t AS (
+  SELECT trim(order_id, {_T}) AS order_id, trim(customer_id, {_T}) AS customer_id, trim(product_id, {_T}) AS product_id,
+         try_strptime(order_date, '%Y-%m-%d')::DATE AS order_day, quantity, final_price
+  FROM d
+)
+SELECT order_id, customer_id, strftime(order_day, '%Y-%m-%d') AS order_date, product_id,
+       CAST(final_price AS VARCHAR) AS final_price
+FROM t
+WHERE order_day IS NOT NULL AND quantity BETWEEN {QUANTITY_RANGE[0]} AND {QUANTITY_RANGE[1]}
+  AND customer_id IN (SELECT trim(customer_id, {_T}) FROM shoppers)"""
+
+REFERENCE_SQL.update({
+    "receipt_ledger_roundtrip": RECEIPT_LEDGER_INGEST_SQL,
+    "manifest_csv_roundtrip": "SELECT * FROM sent_messages",
+    "affinity_json_roundtrip": AFFINITY_NESTED_SQL,
+    "cohort_attributes": COHORT_ATTRIBUTES_SQL,
+    "table_csv_export": TABLE_CSV_EXPORT_SQL,
+})

@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from marketlens.plans import affinity, campaigns, customers, measurement, reporting
+from marketlens.plans import affinity, campaigns, customers, interchange, measurement, reporting
 from marketlens.plans.reference_sql import REFERENCE_SQL
 from tests.compare import duck, duck_rows, first_difference, spark_rows
 
-MODULES = (customers, measurement, reporting, affinity, campaigns)
+MODULES = (customers, measurement, reporting, affinity, campaigns, interchange)
 
 
 def job(name):
