@@ -1079,3 +1079,14 @@ REFERENCE_SQL.update({
     "cohort_attributes": COHORT_ATTRIBUTES_SQL,
     "table_csv_export": TABLE_CSV_EXPORT_SQL,
 })
+
+AUDIENCE_EXPORT_SQL = f"""
+{_AUDIENCE}
+SELECT r.run_type AS goal_type, s.goal_id, s.customer_id, CAST(s.score AS INTEGER) AS selection_score,
+       s.campaign_priority
+FROM selected s JOIN resolved r USING (goal_id)"""
+
+REFERENCE_SQL.update({
+    "product_affinity_build": AFFINITY_TOP_N_SQL,
+    "audience_export": AUDIENCE_EXPORT_SQL,
+})
