@@ -11,7 +11,7 @@ from marketlens.operators import campaigns as camp
 from marketlens.operators import goals as gl
 from marketlens.operators import quality
 from marketlens.plans.customers import CustomerModel
-from marketlens.session import materialiser, work_path
+from marketlens.session import materialiser, rebalanced, work_path
 from marketlens.sources.tables import Tables
 
 INTELLIGENCE_FIELDS = ("customer_id", "segment", "churn_risk", "clv_tier", "campaign_priority", "recommended_channel",
@@ -156,13 +156,13 @@ def campaign_run(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     out = out_dir or work_path(spark, "campaign-run")
     selection = m.selection()
     plans = m.plans()
-    (selection.join(plans.select("goal_id", "goal_type"), "goal_id")
-     .select("goal_type", "goal_id", "customer_id", "selection_score", "campaign_priority")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("goal_type")
-     .parquet(f"{out}/audiences"))
-    plans.write.mode("overwrite").partitionBy("goal_id").json(f"{out}/plans")
+    audiences = (selection.join(plans.select("goal_id", "goal_type"), "goal_id")
+                 .select("goal_type", "goal_id", "customer_id", "selection_score", "campaign_priority"))
+    (rebalanced(audiences, ["goal_type"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("goal_type").parquet(f"{out}/audiences"))
+    rebalanced(plans, ["goal_id"]).write.mode("overwrite").partitionBy("goal_id").json(f"{out}/plans")
     manifest = camp.manifest_rows(selection, plans, m.created_at, m.ns)
-    manifest.write.mode("overwrite").partitionBy("campaign_id").parquet(f"{out}/manifest")
+    rebalanced(manifest, ["campaign_id"]).write.mode("overwrite").partitionBy("campaign_id").parquet(f"{out}/manifest")
     written = spark.read.parquet(f"{out}/manifest")
     checks = quality.audit_audience_plan(m.resolved(), selection, m.caps(), plans, m.intelligence())
     failed = checks.where(~F.col("passed")).limit(20).collect()

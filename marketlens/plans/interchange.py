@@ -15,7 +15,7 @@ from marketlens.plans.affinity import BASKET_COLUMNS
 from marketlens.plans.campaigns import CampaignModel
 from marketlens.plans.customers import CustomerModel
 from marketlens.plans.measurement import ledger_of
-from marketlens.session import materialiser, work_path
+from marketlens.session import materialiser, rebalanced, work_path
 from marketlens.sources import textfiles as tx
 from marketlens.sources.ledger import read_ledger
 from marketlens.sources.tables import REQUIRED, SCHEMAS, Tables
@@ -116,7 +116,8 @@ def audience_export(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("goal_type", "goal_id", "customer_id", "selection_score", "campaign_priority"))
     rows = materialiser(spark, "audience-rows")(rows)
     def writer(df: DataFrame) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("goal_type").parquet(path)
+        (rebalanced(df, ["goal_type"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("goal_type").parquet(path))
 
     writer(rows)
     first_type = rows.select(F.min("goal_type")).first()[0]

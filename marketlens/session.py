@@ -74,3 +74,14 @@ def materialiser(spark: SparkSession, purpose: str):
         # the schema is known, so reading back needs no inference pass over the files
         return spark.read.schema(df.schema).parquet(path)
     return materialise
+
+
+def rebalanced(df, columns):
+    """``df`` arranged for a write partitioned by ``columns``.
+
+    The rebalance hint shuffles rows by the partition columns so each value
+    lands in few tasks (few files per folder instead of one per task), and
+    adaptive execution splits a value holding a large share of the rows
+    across several tasks and merges small ones.
+    """
+    return df.hint("rebalance", *columns)
