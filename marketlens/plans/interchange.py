@@ -1,4 +1,4 @@
-"""Interchange jobs: contract text loads and exact round trips of manifests, ledgers, plans and affinity."""
+"""Interchange jobs: by-name text loads with required columns; exact round trips of manifests, ledgers, plans, affinity."""
 
 from __future__ import annotations
 

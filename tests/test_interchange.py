@@ -1,4 +1,4 @@
-"""Text and JSON round trips, the append-only ledger store and contract loads."""
+"""Text and JSON round trips, the append-only ledger store and by-name text loads."""
 
 import os
 import tempfile
