@@ -30,7 +30,12 @@ from marketlens.operators import receipts as rc
 from marketlens.sources.tables import SCHEMAS
 
 
-def callback_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+# Landed files one micro-batch may take: large enough that a busy landing folder is drained in few batches,
+# bounded so one batch never has to list and read the whole backlog at once.
+FILES_PER_BATCH = 1000
+
+
+def callback_stream(spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Raw callbacks read as a stream from the landing folder, oldest files first."""
     return (spark.readStream.schema(SCHEMAS["receipt_callbacks"]).option("maxFilesPerTrigger", files_per_batch)
             .parquet(landing))
