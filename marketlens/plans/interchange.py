@@ -86,7 +86,8 @@ def manifest_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def receipt_ledger_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the ledger in two appends to a fresh location and read it back."""
     path = work_path(spark, "ledger-roundtrip")
-    assert read_ledger(spark, path).isEmpty()
+    if not read_ledger(spark, path).isEmpty():
+        raise RuntimeError(f"a ledger location that does not exist yet should read as empty: {path}")
     ledger = materialiser(spark, "ledger")(ledger_of(spark, base_dir))
     half = F.pmod(F.xxhash64("receipt_id"), F.lit(2)) == 0
     ledger.where(half).write.mode("append").parquet(path)
@@ -139,7 +140,8 @@ def plan_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 def affinity_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write nested affinity records as JSON lines and reload them; an absent location reads empty."""
     path = work_path(spark, "affinity-json")
-    assert tx.read_json(spark, path, NEIGHBOURS_SCHEMA, missing_ok=True).isEmpty()
+    if not tx.read_json(spark, path, NEIGHBOURS_SCHEMA, missing_ok=True).isEmpty():
+        raise RuntimeError(f"an affinity location that does not exist yet should read as empty: {path}")
     t = Tables(spark, base_dir)
     nested = af.affinity_nested(af.affinity_top_n(
         af.copurchase_pairs(valid_order_lines(t.order_lines, BASKET_COLUMNS)), t.products))
