@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -76,6 +77,24 @@ def materialiser(spark: SparkSession, purpose: str):
     return materialise
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of every executor, once per application.
+
+    Spark serves the archive to the executors itself, as with ``--py-files``; where the package is installed on the
+    cluster, this changes nothing.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_marketlens_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    if not os.path.isdir(package):  # loaded from an archive that was shipped already
+        return
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="marketlens-code-"), "marketlens"), "zip",
+                                  root_dir=os.path.dirname(package), base_dir=os.path.basename(package))
+    context.addPyFile(archive)
+    context._marketlens_shipped = True
+
+
 def rebalanced(df, columns):
     """``df`` arranged for a write partitioned by ``columns``.
 
