@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import line_dedup, sharding
+from marketlens.llm import line_dedup, packing, sharding, simhash, token_counts
 from marketlens.session import materialiser, ship_library, table_path
 
 
@@ -13,6 +15,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def _tokenizer(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Deal all documents into eight shards of nearly equal bytes, equal texts together."""
     placed = sharding.shard_by_bytes(_table(spark, folder, "documents"), materialiser(spark, "shards"), shards=8)
@@ -23,3 +30,26 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that its source repeats on many documents."""
     return line_dedup.drop_boilerplate(_table(spark, folder, "documents"), materialiser(spark, "lines"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and join those at most two bits apart into components."""
+    ship_library(spark)
+    found = simhash.near_duplicates(_table(spark, folder, "documents"), materialiser(spark, "simhash"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document by the 50k byte-level vocabulary, and whether they exceed a context of 512."""
+    ship_library(spark)
+    counted = _table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_counts.token_count(F.col("text"), _tokenizer("byte_bpe_50k.json")).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut every document into pieces of at most 4096 tokens and pack them into full training sequences."""
+    ship_library(spark)
+    return packing.pack_documents(_table(spark, folder, "documents"), materialiser(spark, "packing"),
+                                  _tokenizer("word_bpe_49k.json"), end_id=1, capacity=4096)
