@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from marketlens.llm.numbering import number_within
 from marketlens.llm.packing_plan import plan_packing
-from marketlens.llm.text_blocks import WORD, whole_word_blocks
+from marketlens.llm.text_blocks import split_words, whole_word_blocks
 
 #: Words a Python worker remembers, and the longest of them: bounds its memory.
 REMEMBERED, LONGEST = 600_000, 48
@@ -28,7 +28,8 @@ PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
 class WordIds(dict):
     """The token ids of each word as little-endian 32-bit numbers, encoded when the word is first met.
 
-    Right for tokenizers that drop white space and split at it, so that a text's ids are those of its words in turn.
+    Right for tokenizers that lower the case, drop white space and split at it and between letters and punctuation, so
+    that a text's ids are those of its words in turn.
     """
 
     def __init__(self, path: str):
@@ -38,7 +39,13 @@ class WordIds(dict):
         self.tokenizer.no_padding()
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        letters = word.rstrip(".,;:!?")
+        if letters != word and letters.lower().isalpha():  # the tokenizer splits here too
+            ids = self[letters] + self[word[len(letters):]]
+        elif word.isascii() and word != word.lower() and word.isalpha():  # it lowers the case first
+            ids = self[word.lower()]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(word) <= LONGEST and len(self) < REMEMBERED:  # frequent words are met early
             self[word] = ids
         return ids
@@ -51,7 +58,7 @@ def cut_pieces(words: WordIds, text: str | None, end_id: int, capacity: int) ->
     """(piece, start, length, checksum of the ids) for a text's ids with ``end_id`` after them."""
     piece, start, full, held = 0, 0, 4 * capacity, b""
     for block in whole_word_blocks(text or ""):
-        held += b"".join(map(words.__getitem__, WORD.findall(block)))
+        held += b"".join(map(words.__getitem__, split_words(block)))
         while len(held) > full:
             yield piece, start, capacity, zlib.crc32(held[:full])
             piece, start, held = piece + 1, start + capacity, held[full:]

@@ -7,12 +7,19 @@ from collections.abc import Iterator
 
 #: Unicode white space, as `\s` in the tokenizers' patterns; Python's own `\s` also takes four control characters.
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(f"[^{WHITE}]+")
+_WORD = re.compile(f"[^{WHITE}]+")
 _GAP = re.compile(f"[{WHITE}]")
 #: Characters of a text that are held as separate words at a time.
 BLOCK = 1 << 20
 
 
+def split_words(text: str) -> list[str]:
+    """The runs of characters between white space."""
+    if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space for split() only
+        return _WORD.findall(text)
+    return text.split()
+
+
 def whole_word_blocks(text: str, size: int = BLOCK) -> Iterator[str]:
     """``text`` in consecutive blocks of about ``size`` characters, each ending before white space or with the text."""
     start = 0
