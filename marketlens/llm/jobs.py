@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import line_dedup, packing, sharding, simhash, token_counts
+from marketlens.llm import embedding_dedup, line_dedup, packing, posting_lists, sharding, simhash, token_counts
 from marketlens.session import materialiser, ship_library, table_path
 
 
@@ -53,3 +53,17 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     ship_library(spark)
     return packing.pack_documents(_table(spark, folder, "documents"), materialiser(spark, "packing"),
                                   _tokenizer("word_bpe_49k.json"), end_id=1, capacity=4096)
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Join embeddings of one label with a cosine of 0.98 or more; the smallest id of each component is kept."""
+    ship_library(spark)
+    found = embedding_dedup.near_duplicates(_table(spark, folder, "embeddings"), materialiser(spark, "embeddings"), threshold=0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    ship_library(spark)
+    return posting_lists.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0,
+                                            materialiser(spark, "neighbours"), neighbours=5)
