@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import embedding_dedup, line_dedup, packing, posting_lists, sharding, simhash, token_counts
+from marketlens.llm import embedding_dedup, language, line_dedup, packing, posting_lists, severity, sharding, simhash, token_counts
 from marketlens.session import materialiser, ship_library, table_path
 
 
@@ -67,3 +67,22 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     ship_library(spark)
     return posting_lists.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0,
                                             materialiser(spark, "neighbours"), neighbours=5)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document; a third of them, held out, only serves to measure the accuracy."""
+    ship_library(spark)
+    documents = _table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    model = language.fit_language(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), language.language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in every document, learned from the labelled ones."""
+    ship_library(spark)
+    documents = _table(spark, folder, "documents")
+    model = severity.fit_severity(documents, _table(spark, folder, "labels"), materialiser(spark, "toxicity"))
+    found = documents.select("doc_id", severity.severity(F.col("text"), model).alias("found"))
+    return found.select("doc_id", F.col("found.expected").alias("severity"), "found.grade", "found.toxic")
