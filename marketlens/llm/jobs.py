@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import embedding_dedup, language, line_dedup, packing, posting_lists, severity, sharding, simhash, token_counts
+from marketlens.llm import (embedding_dedup, language, line_dedup, packing, posting_lists, severity, sharding, simhash,
+                            subword_samples, token_counts)
 from marketlens.session import materialiser, ship_library, table_path
 
 
@@ -15,7 +16,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -44,7 +45,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     ship_library(spark)
     counted = _table(spark, folder, "documents").select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        token_counts.token_count(F.col("text"), _tokenizer("byte_bpe_50k.json")).alias("n_tokens"))
+        token_counts.token_count(F.col("text"), tokenizer_path("byte_bpe_50k.json")).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > 512)
 
 
@@ -52,7 +53,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Cut every document into pieces of at most 4096 tokens and pack them into full training sequences."""
     ship_library(spark)
     return packing.pack_documents(_table(spark, folder, "documents"), materialiser(spark, "packing"),
-                                  _tokenizer("word_bpe_49k.json"), end_id=1, capacity=4096)
+                                  tokenizer_path("word_bpe_49k.json"), end_id=1, capacity=4096)
 
 
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +87,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = severity.fit_severity(documents, _table(spark, folder, "labels"), materialiser(spark, "toxicity"))
     found = documents.select("doc_id", severity.severity(F.col("text"), model).alias("found"))
     return found.select("doc_id", F.col("found.expected").alias("severity"), "found.grade", "found.toxic")
+
+
+def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct random segmentations of every document, for training that varies the pieces of a word."""
+    ship_library(spark)
+    return subword_samples.sample_segmentations(_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"), samples=2)
