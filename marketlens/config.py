@@ -69,7 +69,6 @@ LEGACY_ID_CHANNELS = (
 )
 
 HEALTH_BANDS = ("CHAMPION", "LOYAL", "ENGAGED", "AT_RISK", "DORMANT")
-LIFECYCLE_STAGES = ("LOST", "HIBERNATING", "NEW", "CHAMPION", "LOYAL", "ACTIVE")
 CAMPAIGN_TYPES = ("Reactivation", "Loyalty", "Retention", "Upsell", "Cross-sell", "Awareness")
 RISK_LEVELS = ("HIGH", "MEDIUM", "LOW")
 
@@ -103,15 +102,6 @@ PERSONA_CHANNEL = (
     ("Dormant Customers", "SMS"),
 )
 
-OFFERS = (
-    "Win-back Discount",
-    "Loyalty Reward",
-    "Bundle Discount",
-    "Cross-sell Recommendation",
-    "New Arrival Promotion",
-)
-
-
 @dataclass(frozen=True)
 class ScoringRules:
     """Thresholds of the churn, value, priority and segment rules."""

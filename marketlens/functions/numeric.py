@@ -21,20 +21,19 @@ def half_up_ratio(num, den, places: int) -> Column:
     ``num`` and ``den`` must hold whole numbers; the result is null when the
     denominator is null or not positive.
     """
-    n = _col(num).cast("long")
-    d = _col(den).cast("long")
+    n = _col(num).cast("decimal(28,0)")
+    d = _col(den).cast("decimal(20,0)")
     scale = 10 ** places
-    a = F.abs(n) * (2 * scale) + d
-    b = d * 2
-    # a - pmod(a, b) is an exact multiple of b, so the division below is exact
-    whole = ((a - F.pmod(a, b)) / b).cast("long")
+    # 38 digits hold the doubled numerator of any sum of money; `div` stays in whole numbers
+    a = (F.abs(n) * F.lit(2 * scale)).cast("decimal(38,0)") + d
+    whole = F.call_function("div", a.cast("decimal(38,0)"), F.when(d > 0, d * 2))
     signed = F.when(n < 0, -whole).otherwise(whole)
     return F.when(d > 0, signed / F.lit(float(scale)))
 
 
 def pct_rate(num, den, places: int = 2) -> Column:
     """Percentage ``100 * num / den`` rounded half up; 0.0 on a zero denominator."""
-    return F.coalesce(half_up_ratio(_col(num).cast("long") * 100, den, places), F.lit(0.0))
+    return F.coalesce(half_up_ratio(_col(num).cast("decimal(25,0)") * 100, den, places), F.lit(0.0))
 
 
 def money_cents(c) -> Column:

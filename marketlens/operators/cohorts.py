@@ -50,8 +50,9 @@ def cohort_attributes(sample: DataFrame, plan: CohortPlan = CohortPlan()) -> Dat
         "secondary_category_interest string, cycle array<string>, offset int")
     df = sample.join(F.broadcast(layout), "persona")
     engagement = F.element_at(F.col("cycle"), F.pmod(F.col("rank") - 1, F.size("cycle")) + 1)
-    return df.select(
-        F.concat(F.lit("SC"), F.lpad((F.col("offset") + F.col("rank")).cast("string"), 3, "0")).alias("story_customer_id"),
+    position = (F.col("offset") + F.col("rank")).cast("string")
+    return df.select(  # at least three digits; longer positions stay whole
+        F.concat(F.lit("SC"), F.lpad(position, F.greatest(F.length(position), F.lit(3)), "0")).alias("story_customer_id"),
         "customer_id", "story_type", "journey_stage", "primary_category_interest", "secondary_category_interest",
         engagement.alias("engagement_level"))
 
@@ -68,13 +69,12 @@ def cohort_flag_merge(shoppers: DataFrame, cohort: DataFrame) -> DataFrame:
 
 # Summary templates, cycled by a member's rank; {name}, {city}, {source} and {channel} are filled per member.
 NARRATIVE_TEMPLATES = (
-    "{name} from {city} found us through {source} and now hears from us by {channel}.",
-    "{name}, who lives in {city}, first came via {source}; {channel} works best for updates.",
-    "After discovering the store through {source}, {name} in {city} keeps in touch by {channel}.",
+    "{city}: {name}. Acquired through {source}, contacted by {channel}.",
+    "Send updates for {name} ({city}) by {channel}. Acquisition: {source}.",
+    "Acquisition by {source}, contact by {channel}: {name}, {city}.",
 )
-SOURCE_LABELS = (("ORGANIC", "a web search"), ("INSTAGRAM", "Instagram"), ("GOOGLE", "a Google ad"),
-                 ("REFERRAL", "a friend's referral"), ("WHATSAPP", "a WhatsApp share"),
-                 ("INFLUENCER", "an influencer post"))
+SOURCE_LABELS = (("ORGANIC", "unpaid search"), ("INSTAGRAM", "Instagram"), ("GOOGLE", "paid search"),
+                 ("REFERRAL", "referral"), ("WHATSAPP", "WhatsApp"), ("INFLUENCER", "creators"))
 CHANNEL_LABELS = (("EMAIL", "email"), ("WHATSAPP", "WhatsApp"), ("SMS", "text message"), ("RCS", "rich messaging"))
 
 
@@ -94,7 +94,7 @@ def cohort_narratives(attributes: DataFrame, sample: DataFrame, shoppers: DataFr
     fills = {
         "{name}": F.when(first_name != "", first_name).otherwise(F.lit("This customer")),
         "{city}": F.coalesce(F.col("city"), F.lit("their town")),
-        "{source}": _label(F.upper(strip_blanks("source")), SOURCE_LABELS, "word of mouth"),
+        "{source}": _label(F.upper(strip_blanks("source")), SOURCE_LABELS, "an unknown source"),
         "{channel}": _label(F.upper(strip_blanks("preferred_channel")), CHANNEL_LABELS, "email"),
     }
     template = F.element_at(F.array(*[F.lit(t) for t in NARRATIVE_TEMPLATES]),

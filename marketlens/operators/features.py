@@ -178,12 +178,6 @@ def customer_feature_frame(shoppers: DataFrame, valid_lines: DataFrame, cohort:
     return out.join(cohort_columns(cohort), "customer_id", "left")
 
 
-def customer_features(shoppers: DataFrame, valid_lines: DataFrame, cohort: DataFrame,
-                      products: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The published feature table: one row per shopper, buyers or not."""
-    return customer_feature_frame(shoppers, valid_lines, cohort, products, as_of).select(*FEATURE_COLUMNS)
-
-
 def buyer_stats_with_recency(valid_lines: DataFrame, products: DataFrame | None = None,
                              as_of: date | None = None,
                              materialise: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:

@@ -23,7 +23,6 @@ from marketlens.functions import blank_to_null, clean_upper, strip_blanks
 from marketlens.operators.features import CHANNEL_SHARE_COLUMNS
 from marketlens.operators.orders import distinct_shoppers, net_price_expr
 
-CHECK_SCHEMA = "check_name string, violations long, passed boolean"
 
 
 def violated(ok: Column) -> Column:

@@ -84,7 +84,7 @@ def feature_summary(features: DataFrame) -> DataFrame:
         buyer_mean(F.col("recency_days")).alias("avg_recency_days"),
         buyer_mean(F.col("frequency")).alias("avg_frequency"),
         buyer_mean(money_cents("monetary"), 100).alias("avg_monetary"),
-        buyer_mean((F.col("orders_per_month") * 1000).cast("long"), 1000).alias("avg_orders_per_month"),
+        buyer_mean(F.round(F.col("orders_per_month") * 1000).cast("long"), 1000).alias("avg_orders_per_month"),
         half_up_ratio(F.sum("customer_tenure_days"), F.count(F.lit(1)), 2).alias("avg_tenure_days"),
     )
 

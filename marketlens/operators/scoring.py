@@ -181,11 +181,6 @@ def with_decision_reason(scored: DataFrame, rules: ScoringRules = ScoringRules()
     return scored.withColumns({"decision_reason": F.concat_ws(" ", *parts), "sentences": present.cast("int")})
 
 
-def customer_intelligence(features: DataFrame, rules: ScoringRules = ScoringRules()) -> DataFrame:
-    """The published intelligence table (nine columns) from the feature frame."""
-    return with_decision_reason(score_customers(features, rules), rules).select(*INTELLIGENCE_COLUMNS)
-
-
 def rule_reasons(scored: DataFrame) -> DataFrame:
     """One row per (customer, decision) with label, branch code and reason."""
     pick = F.array(

@@ -68,10 +68,3 @@ def story_decision(mask_col: str = "keyword_mask") -> Column:
                                      F.lit(campaign).alias("campaign"), F.lit(offer).alias("offer"),
                                      reason.alias("reason"))).otherwise(expr)
     return expr
-
-
-def purchase_stories(buyers: DataFrame) -> DataFrame:
-    """One story row per customer of ``buyers`` (columns customer_id, keyword_mask)."""
-    return (buyers.withColumn("_s", story_decision())
-            .select("customer_id", F.col("_s.segment").alias("story_segment"), F.col("_s.stage").alias("story_stage"),
-                    F.col("_s.campaign").alias("recommended_campaign"), F.col("_s.reason").alias("story_reason")))

@@ -156,6 +156,11 @@ def campaign_run(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     out = out_dir or work_path(spark, "campaign-run")
     selection = m.selection()
     plans = m.plans()
+    # checked before anything is published, so a failure leaves an earlier run's output as it was
+    checks = quality.audit_audience_plan(m.resolved(), selection, m.caps(), plans, m.intelligence())
+    failed = materialiser(spark, "failed-checks")(checks.where(~F.col("passed")))
+    if n_failed := failed.count():
+        raise ValueError(f"campaign run failed {n_failed} checks, listed in {failed.inputFiles()[0]}")
     audiences = (selection.join(plans.select("goal_id", "goal_type"), "goal_id")
                  .select("goal_type", "goal_id", "customer_id", "selection_score", "campaign_priority"))
     (rebalanced(audiences, ["goal_type"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -164,11 +169,6 @@ def campaign_run(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     manifest = camp.manifest_rows(selection, plans, m.created_at, m.ns)
     rebalanced(manifest, ["campaign_id"]).write.mode("overwrite").partitionBy("campaign_id").parquet(f"{out}/manifest")
     written = spark.read.parquet(f"{out}/manifest")
-    checks = quality.audit_audience_plan(m.resolved(), selection, m.caps(), plans, m.intelligence())
-    failed = checks.where(~F.col("passed")).limit(20).collect()
-    if failed:
-        raise ValueError("campaign run failed its checks: "
-                         + ", ".join(f"{r.goal_id}/{r.check_name}={r.violations}" for r in failed))
     return written.select("goal_id", "campaign_id", "communication_id", "customer_id", "channel", "campaign_type",
                           "message", "status", "retry_count", "selection_score")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.config import FEATURE_CATEGORIES
 from marketlens.operators import quality
+from marketlens.operators.duplicates import duplicate_customers as same_person
 from marketlens.operators.features import (
     CHANNEL_SHARE_COLUMNS, FEATURE_COLUMNS, buyer_stats_with_recency, customer_feature_frame,
 )
@@ -141,6 +142,11 @@ def purchase_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- published tables
 
+def duplicate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer records that belong to one person, so that each person is contacted once."""
+    return same_person(Tables(spark, base_dir).shoppers, materialiser(spark, "people"))
+
+
 def customer_features_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the raw tables, quarantine unusable order lines and publish one feature row per shopper."""
     model = CustomerModel(spark, base_dir)

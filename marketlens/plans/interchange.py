@@ -78,8 +78,8 @@ def manifest_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_path(spark, "manifest-text")
     manifest = Tables(spark, base_dir).sent_messages
     tx.write_csv(manifest, path, partition_by=["campaign_id"])
-    schema = T.StructType([f for f in SCHEMAS["sent_messages"].fields if f.name != "campaign_id"])
-    back = tx.read_csv_strict(spark, path, schema).withColumn("campaign_id", F.col("campaign_id").cast("string"))
+    # a declared type keeps ids such as 007; a blank id has the folder of nulls, and no message lacks an id
+    back = tx.read_csv_strict(spark, path, SCHEMAS["sent_messages"]).withColumn("campaign_id", F.coalesce("campaign_id", F.lit("")))
     return back.select(*[f.name for f in SCHEMAS["sent_messages"].fields])
 
 
@@ -104,8 +104,7 @@ def table_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     export = (lines.join(shoppers, "customer_id", "left_semi")
               .select("order_id", "customer_id", F.date_format("order_day", "yyyy-MM-dd").alias("order_date"),
                       "product_id", F.col("final_price").cast("string").alias("final_price")))
-    for _ in range(2):
-        tx.write_csv(export, path, mode="overwrite")
+    tx.write_csv(export, path, mode="overwrite")
     return tx.read_csv_strings(spark, path).select("order_id", "customer_id", "order_date", "product_id", "final_price")
 
 
@@ -166,8 +165,9 @@ def intelligence_load_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the intelligence table as text, read it back in file order and keep one row per customer."""
     path = work_path(spark, "intelligence-text")
     intel = CustomerModel(spark, base_dir).scored().select(*INTELLIGENCE_COLUMNS)
-    tx.write_csv(intel, path)
-    text = tx.read_csv_strings(spark, path).withColumn("seq", F.monotonically_increasing_id())
+    # files are not read in the order in which they were written, so the order is written with the rows
+    tx.write_csv(intel.withColumn("seq", F.monotonically_increasing_id()), path)
+    text = tx.read_csv_strings(spark, path).withColumn("seq", F.col("seq").cast("long"))
     return load_intelligence(text)
 
 
