@@ -138,7 +138,8 @@ def plan_packing(counts: dict[int, int], capacity: int) -> tuple[list[Run], int]
     for length in sorted(plan.left, reverse=True):
         if length > capacity * SMALL:
             bins[-(-length // step)].append(length)
-    parts = patterns(-(-capacity // step), DEPTH, max(1, int(STEPS * SMALL)))
+    steps = -(-capacity // step)
+    parts = patterns(steps, DEPTH, max(1, int(steps * SMALL)))
     matrix = np.array([[p.count(i) for p in parts] for i in range(1, STEPS + 1)], dtype=float)
     in_bin = lambda i: sum(plan.left[n] for n in bins[i])
     repeats = non_negative_least_squares(matrix, np.array([in_bin(i) for i in range(1, STEPS + 1)], dtype=float))
