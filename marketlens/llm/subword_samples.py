@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import heapq
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,7 +29,7 @@ from sentencepiece import SentencePieceProcessor
 _UNIT = re.compile(" *[^ ]+| +")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Characters whose words share one lattice: bounds the memory of a task.
-GROUP = 1 << 21
+GROUP = 1 << 22
 SCHEMA = "doc_id long, sample int, ids array<int>, log_probability double, perturbed double, inclusion double, decodes boolean"
 
 
@@ -94,7 +95,8 @@ class Lattice:
                 scores.append(vocabulary.byte_score * size)
             at, keys = at[hit], keys[hit]
         source, ids, step, score = (np.concatenate(x) for x in (sources, ids, steps, scores))
-        order = np.lexsort((-score, source, left[source]))  # words are solved from their ends
+        # words are solved from their ends; of one position's pieces the likely ones come first
+        order = np.argsort((left[source] * len(codes) + source) * 64 + np.minimum(-6 * score, 63).astype(np.int64))
         source, self.ids, score = source[order], ids[order], score[order]
         self.next = source + step[order]
         ahead = np.zeros(len(codes) + 1)  # log sum over all ways to finish the word
@@ -198,8 +200,9 @@ def sample_segmentations(documents: DataFrame, model_file: str, samples: int = 2
     empty segmentation; texts with fewer segmentations than asked for have all of theirs.
     """
     def rows(vocabulary: Vocabulary, group: list[tuple[int, str, list[str]]]) -> pd.DataFrame:
-        places = {}
-        indices = [np.fromiter((places.setdefault(u, len(places)) for u in units), dtype=np.int64, count=len(units)) for _, _, units in group]
+        places: defaultdict[str, int] = defaultdict()
+        places.default_factory = places.__len__
+        indices = [np.fromiter(map(places.__getitem__, units), dtype=np.int64, count=len(units)) for _, _, units in group]
         lattice = Lattice(vocabulary, list(places)) if places else None
         out = []
         for (doc, text, _), units in zip(group, indices):
