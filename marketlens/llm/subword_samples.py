@@ -29,7 +29,7 @@ from sentencepiece import SentencePieceProcessor
 _UNIT = re.compile(" *[^ ]+| +")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Characters whose words share one lattice: bounds the memory of a task.
-GROUP = 1 << 19
+GROUP = 1 << 21
 SCHEMA = "doc_id long, sample int, ids array<int>, log_probability double, perturbed double, inclusion double, decodes boolean"
 
 
