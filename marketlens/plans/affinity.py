@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import affinity as af
 from marketlens.operators.orders import valid_order_lines
-from marketlens.session import work_path
+from marketlens.operators.recommendations import customer_recommendations as best_unbought
+from marketlens.plans.customers import shopper_lines
+from marketlens.session import materialiser, work_path
 from marketlens.sources.tables import Tables
 
 BASKET_COLUMNS = ("order_id", "customer_id", "order_date", "quantity", "product_id")
@@ -42,3 +44,11 @@ def product_affinity_build(spark: SparkSession, base_dir: str, out_dir: str | No
     flat = spark.read.schema(top.schema).parquet(f"{out}/flat")
     af.affinity_nested(flat).write.mode("overwrite").json(f"{out}/nested")
     return flat
+
+
+def customer_recommendations(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """Publish the n products that each buyer lacks and that go best with what they have."""
+    t = Tables(spark, base_dir)
+    pairs = materialiser(spark, "copurchase-pairs")(_pairs(t))
+    table = best_unbought(shopper_lines(t, ["product_id"]).select("customer_id", "product_id"), pairs, t.products, n)
+    return materialiser(spark, "customer-recommendations")(table)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.config import FEATURE_CATEGORIES
-from marketlens.operators import quality
+from marketlens.operators import quality, repeat_buying
 from marketlens.operators.duplicates import duplicate_customers as same_person
 from marketlens.operators.features import (
     CHANNEL_SHARE_COLUMNS, FEATURE_COLUMNS, buyer_stats_with_recency, customer_feature_frame,
@@ -60,6 +60,12 @@ class CustomerModel:
         return customer_health(self.scored())
 
 
+def shopper_lines(t: Tables, columns) -> DataFrame:
+    """Valid order lines of known shoppers."""
+    lines = valid_order_lines(t.order_lines, ("order_id", "customer_id", "order_date", "quantity", *columns))
+    return lines.join(distinct_shoppers(t.shoppers, ["customer_id"]), "customer_id", "left_semi")
+
+
 def _publish(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = work_path(spark, purpose)
     df.write.mode("overwrite").parquet(path)
@@ -147,6 +153,18 @@ def duplicate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return same_person(Tables(spark, base_dir).shoppers, materialiser(spark, "people"))
 
 
+def retention_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each month's new buyers who buy again in every later month, with their revenue."""
+    return repeat_buying.retention_cohorts(shopper_lines(Tables(spark, base_dir), ["final_price"]),
+                                           materialiser(spark, "retention"))
+
+
+def replenishment_due(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected day of the next purchase of each product by each of its buyers, and whether it has come."""
+    t = Tables(spark, base_dir)
+    return repeat_buying.replenishment_due(shopper_lines(t, ["product_id"]), t.products, materialiser(spark, "last-orders"))
+
+
 def customer_features_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the raw tables, quarantine unusable order lines and publish one feature row per shopper."""
     model = CustomerModel(spark, base_dir)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.config import Namespaces
+from marketlens.operators import conversions as cv
 from marketlens.operators import funnel as fn
 from marketlens.operators import quality
 from marketlens.operators import receipts as rc
+from marketlens.plans.customers import shopper_lines
 from marketlens.session import materialiser, work_path
 from marketlens.sources.ledger import append_receipts, read_ledger
 from marketlens.sources.tables import Tables
@@ -76,7 +78,8 @@ def funnel_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
 def campaign_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One summary per campaign of the manifest or the ledger."""
     t = Tables(spark, base_dir)
-    return fn.campaign_summary(t.sent_messages, ledger_of(spark, base_dir)).drop("recommendation_texts", "first_created_at")
+    return fn.campaign_summary(t.sent_messages, ledger_of(spark, base_dir)).drop(
+        "receipt_messages", "recommendation_texts", "first_created_at")
 
 
 def campaign_history(spark: SparkSession, base_dir: str, campaign_type: str | None = None, created_from=None,
@@ -88,18 +91,29 @@ def campaign_history(spark: SparkSession, base_dir: str, campaign_type: str | No
 
 
 def campaign_measurement(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Measure every campaign: write the channel funnel and the campaign summary tables."""
+    """Measure every campaign: write the channel funnel with recommendations and the campaign summary.
+
+    Messages and receipts are those of the ledger, so a campaign that has no receipts yet has 0 of both.
+    """
     ledger, manifest, channels = _measured(spark, base_dir)
     out = out_dir or work_path(spark, "campaign-measurement")
-    channels.write.mode("overwrite").parquet(f"{out}/channel_funnel")
+    advised = channels.withColumn("recommendations", F.transform(fn.recommendation_items(), lambda x: x["text"]))
+    advised.write.mode("overwrite").parquet(f"{out}/channel_funnel")
     summary = fn.campaign_summary(manifest, ledger)
     summary.write.mode("overwrite").parquet(f"{out}/campaign_summary")
     stored = spark.read.schema(summary.schema).parquet(f"{out}/campaign_summary")
-    return stored.select("campaign_id", F.col("messages").alias("total_communications"),
+    return stored.select("campaign_id", F.col("receipt_messages").alias("total_communications"),
                          F.col("receipts").alias("total_receipts"), *fn.RATE_COLUMNS,
                          F.col("recommendation_texts").alias("recommendations"))
 
 
+def campaign_conversions(spark: SparkSession, base_dir: str, window_days: int = 14) -> DataFrame:
+    """Buyers, revenue and conversion rate of every campaign with a delivered message."""
+    t = Tables(spark, base_dir)
+    delivered = materialiser(spark, "deliveries")(cv.deliveries(ledger_of(spark, base_dir), t.sent_messages))
+    return cv.campaign_conversions(delivered, shopper_lines(t, ["final_price"]), window_days)
+
+
 def audit_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checks of the ledger and of manifest messages never dispatched."""
     return quality.audit_receipts(ledger_of(spark, base_dir), Tables(spark, base_dir).sent_messages)

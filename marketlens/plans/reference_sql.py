@@ -1090,3 +1090,70 @@ REFERENCE_SQL.update({
     "product_affinity_build": AFFINITY_TOP_N_SQL,
     "audience_export": AUDIENCE_EXPORT_SQL,
 })
+
+_SHOPPER_LINES = f"{_BASE}, bought AS (SELECT * FROM valid WHERE customer_id IN (SELECT customer_id FROM shop))"
+
+RETENTION_COHORTS_SQL = f"""
+WITH {_SHOPPER_LINES},
+monthly AS (SELECT customer_id, date_trunc('month', order_day) AS month, sum(final_price) AS revenue
+            FROM bought GROUP BY 1, 2),
+firsts AS (SELECT customer_id, min(month) AS first_month FROM monthly GROUP BY 1),
+sizes AS (SELECT first_month, count(*) AS customers FROM firsts GROUP BY 1),
+grid AS (SELECT first_month, customers, unnest(generate_series(first_month, (SELECT max(month) FROM monthly),
+                                                               INTERVAL 1 MONTH)) AS month FROM sizes),
+cells AS (SELECT first_month, month, count(*) AS active, sum(revenue) AS revenue
+          FROM monthly JOIN firsts USING (customer_id) GROUP BY 1, 2)
+SELECT strftime(first_month, '%Y-%m') AS first_month, date_diff('month', first_month, month) AS months_since, customers,
+       coalesce(active, 0) AS active, {_hu('100 * coalesce(active, 0)', 'customers', 2)} AS retention_rate,
+       coalesce(revenue, 0) AS revenue
+FROM grid LEFT JOIN cells USING (first_month, month)"""
+
+REPLENISHMENT_DUE_SQL = f"""
+WITH {_SHOPPER_LINES},
+latest AS (SELECT customer_id, product_id, max(order_day) AS last_order_date FROM bought GROUP BY 1, 2),
+due AS (SELECT l.*, last_order_date + replenishment_days AS due_date
+        FROM latest l JOIN products p ON l.product_id = trim(p.product_id, {_T}) WHERE replenishment_days IS NOT NULL),
+today AS (SELECT max(order_day) + 1 AS r FROM bought)
+SELECT customer_id, product_id, last_order_date, due_date, date_diff('day', due_date, r) AS days_overdue,
+       due_date <= r AS is_due
+FROM due CROSS JOIN today"""
+
+CAMPAIGN_CONVERSIONS_SQL = f"""
+WITH {_SHOPPER_LINES}, {_LEDGER},
+received AS (SELECT communication_id, min(event_timestamp) AS at FROM ledger WHERE event = 'DELIVERED' GROUP BY 1),
+sent AS (SELECT communication_id, campaign_id, customer_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY communication_id ORDER BY created_at, campaign_id, customer_id) AS rn
+  FROM (SELECT trim(communication_id, {_T}) AS communication_id, trim(campaign_id, {_T}) AS campaign_id,
+               trim(customer_id, {_T}) AS customer_id, created_at FROM sent_messages)) WHERE rn = 1),
+delivered AS (SELECT * FROM sent JOIN received USING (communication_id)),
+credited AS (SELECT * FROM (
+  SELECT b.order_id, b.customer_id, b.final_price, d.campaign_id,
+         row_number() OVER (PARTITION BY b.line ORDER BY d.at DESC, d.communication_id) AS rn
+  FROM (SELECT *, row_number() OVER () AS line FROM bought) b JOIN delivered d
+    ON b.customer_id = d.customer_id AND date_diff('day', d.at::DATE, b.order_day) BETWEEN 0 AND 14) WHERE rn = 1),
+sales AS (SELECT campaign_id, count(DISTINCT customer_id) AS converted, count(*) AS order_lines,
+                 sum(final_price) AS revenue FROM credited GROUP BY 1),
+reach AS (SELECT campaign_id, count(DISTINCT customer_id) AS reached FROM delivered GROUP BY 1)
+SELECT campaign_id, reached, coalesce(converted, 0) AS converted, coalesce(order_lines, 0) AS order_lines,
+       coalesce(revenue, 0) AS revenue, {_hu('100 * coalesce(converted, 0)', 'reached', 2)} AS conversion_rate
+FROM reach LEFT JOIN sales USING (campaign_id)"""
+
+CUSTOMER_RECOMMENDATIONS_SQL = f"""
+WITH {_BASE},
+baskets AS (SELECT DISTINCT customer_id, product_id FROM valid WHERE product_id IS NOT NULL),
+together AS (SELECT a.product_id AS owned, b.product_id, count(*) AS customers
+             FROM baskets a JOIN baskets b ON a.customer_id = b.customer_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+scores AS (SELECT customer_id, t.product_id, sum(customers) AS score
+           FROM baskets b JOIN together t ON b.product_id = t.owned
+           WHERE customer_id IN (SELECT customer_id FROM shop) GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_id) AS rank
+           FROM scores s JOIN prod USING (product_id)
+           WHERE NOT EXISTS (SELECT 1 FROM baskets b WHERE b.customer_id = s.customer_id AND b.product_id = s.product_id))
+SELECT customer_id, product_id, coalesce(name, product_id) AS product_name, score, rank FROM ranked WHERE rank <= 3"""
+
+REFERENCE_SQL.update({
+    "retention_cohorts": RETENTION_COHORTS_SQL,
+    "replenishment_due": REPLENISHMENT_DUE_SQL,
+    "campaign_conversions": CAMPAIGN_CONVERSIONS_SQL,
+    "customer_recommendations": CUSTOMER_RECOMMENDATIONS_SQL,
+})
