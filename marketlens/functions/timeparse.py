@@ -15,3 +15,8 @@ def parse_instant(c) -> Column:
     # without a zone the text would be read in the session's
     zoned = F.when(s.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), s).otherwise(F.concat(s, F.lit("Z")))
     return F.when(s.rlike(ISO_INSTANT), F.try_to_timestamp(zoned))
+
+
+def utc_day_number(c) -> Column:
+    """Days since 1970-01-01 of an instant's date in UTC, whatever the session's zone."""
+    return F.floor(F.unix_seconds(c) / 86_400).cast("int")

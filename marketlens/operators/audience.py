@@ -191,3 +191,14 @@ def audience_members(pairs: DataFrame, intelligence: DataFrame) -> tuple[DataFra
         "goal_id", "customer_id", "recommended_channel", "recommended_offer", "campaign_priority", "segment")
     unknown = distinct_pairs.join(cols.select("customer_id"), "customer_id", "left_anti")
     return known, unknown
+
+
+def membership_checks(pairs: DataFrame, unknown: DataFrame) -> DataFrame:
+    """One check per goal of a supplied list: how many of its ids are unknown, and whether it passed."""
+    missing = unknown.groupBy("goal_id").agg(F.count(F.lit(1)).alias("violations"))
+    violations = F.coalesce("violations", F.lit(0)).cast("long")
+    # joined null-safe, so ids supplied without a goal have their check too
+    goals = pairs.select(F.col("goal_id").alias("goal")).distinct()
+    return goals.join(missing, F.col("goal").eqNullSafe(F.col("goal_id")), "left").select(
+        F.col("goal").alias("goal_id"), F.lit("known_customers").alias("check_name"), violations.alias("violations"),
+        (violations == 0).alias("passed"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import blank_to_null, pct_rate, strip_blanks
+from marketlens.functions import blank_to_null, pct_rate, strip_blanks, utc_day_number
 
 
 def deliveries(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -30,10 +30,9 @@ def campaign_conversions(delivered: DataFrame, valid_lines: DataFrame, window_da
     date; at equal times, to the smallest communication id.  Deliveries and lines are first brought to one row per
     customer and day, so the window over a customer holds at most one row a day.
     """
-    day_number = F.unix_date(F.to_date("delivered_at"))
     # the smallest key is the latest delivery of the day
     latest = F.min(F.struct((-F.unix_micros("delivered_at")).alias("recency"), "communication_id", "campaign_id"))
-    sent_days = delivered.groupBy("customer_id", day_number.alias("day")).agg(latest.alias("delivery"))
+    sent_days = delivered.groupBy("customer_id", utc_day_number("delivered_at").alias("day")).agg(latest.alias("delivery"))
     order_days = (valid_lines.groupBy("customer_id", F.unix_date("order_day").alias("day"))
                   .agg(F.count(F.lit(1)).alias("lines"), F.sum("final_price").alias("revenue")))
     recent = Window.partitionBy("customer_id").orderBy("day").rangeBetween(-window_days, 0)

@@ -59,6 +59,12 @@ def goal_intents(goals: DataFrame) -> DataFrame:
         "goal_id", "goal_type", "objective", "success_metric", "target_segment", "matched_phrase")
 
 
+def goal_objectives(goals: DataFrame, default_goal: str = DEFAULT_GOAL) -> DataFrame:
+    """(goal_id, goal, objective): the goal as given and what it aims at; a blank one aims at the default goal."""
+    text = F.coalesce(blank_to_null("goal"), F.lit(default_goal))
+    return tag_goal_text(goals.withColumn("_text", text), "_text").select("goal_id", "goal", "objective")
+
+
 def strategy_of(run_type: Column) -> Column:
     expr = F.lit(None).cast("string")
     for rt, strategy, _ in reversed(AUDIENCE_RULES):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.config import Namespaces
 from marketlens.operators import audience as aud
 from marketlens.operators import campaigns as camp
+from marketlens.operators import goal_outcomes as outcomes
 from marketlens.operators import goals as gl
 from marketlens.operators import quality
 from marketlens.plans.customers import CustomerModel
@@ -118,11 +119,18 @@ def audience_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return aud.audience_profile(m.resolved(), m.selection(), m.intelligence())
 
 
-def audience_members(spark: SparkSession, base_dir: str, lists: DataFrame, unknown_out: str | None = None) -> DataFrame:
-    """Intelligence rows of supplied (goal_id, customer_id) lists; ids the intelligence lacks are written apart."""
+def audience_members(spark: SparkSession, base_dir: str, lists: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Intelligence rows of supplied (goal_id, customer_id) lists.
+
+    Ids that the intelligence lacks are written apart, and so is a check per goal, which fails if it has any.
+    """
     m = CampaignModel(spark, base_dir)
-    known, unknown = aud.audience_members(lists.select("goal_id", "customer_id"), m.intelligence())
-    unknown.write.mode("overwrite").parquet(unknown_out or work_path(spark, "audience-unknown-ids"))
+    out = out_dir or work_path(spark, "audience-members")
+    lists = materialiser(spark, "audience-lists")(lists.select("goal_id", "customer_id").distinct())
+    known, unknown = aud.audience_members(lists, m.intelligence())
+    unknown.write.mode("overwrite").parquet(f"{out}/unknown_ids")
+    unknown = spark.read.schema(unknown.schema).parquet(f"{out}/unknown_ids")
+    aud.membership_checks(lists, unknown).write.mode("overwrite").parquet(f"{out}/checks")
     return known
 
 
@@ -147,18 +155,13 @@ def communication_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     return CampaignModel(spark, base_dir).manifest().select(*camp.MANIFEST_COLUMNS[:-1])
 
 
-def campaign_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run every goal request: audiences per goal type, plan documents, a manifest per campaign, checks.
-
-    Goals with an empty audience get no plan and no messages; the others go on.
-    """
-    m = CampaignModel(spark, base_dir)
-    out = out_dir or work_path(spark, "campaign-run")
+def publish_campaigns(m: CampaignModel, out: str) -> DataFrame:
+    """Write the audiences per goal type, a plan document per goal and a manifest per campaign; returns the manifest."""
     selection = m.selection()
     plans = m.plans()
     # checked before anything is published, so a failure leaves an earlier run's output as it was
     checks = quality.audit_audience_plan(m.resolved(), selection, m.caps(), plans, m.intelligence())
-    failed = materialiser(spark, "failed-checks")(checks.where(~F.col("passed")))
+    failed = materialiser(m.spark, "failed-checks")(checks.where(~F.col("passed")))
     if n_failed := failed.count():
         raise ValueError(f"campaign run failed {n_failed} checks, listed in {failed.inputFiles()[0]}")
     audiences = (selection.join(plans.select("goal_id", "goal_type"), "goal_id")
@@ -168,11 +171,41 @@ def campaign_run(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     rebalanced(plans, ["goal_id"]).write.mode("overwrite").partitionBy("goal_id").json(f"{out}/plans")
     manifest = camp.manifest_rows(selection, plans, m.created_at, m.ns)
     rebalanced(manifest, ["campaign_id"]).write.mode("overwrite").partitionBy("campaign_id").parquet(f"{out}/manifest")
-    written = spark.read.parquet(f"{out}/manifest")
+    return m.spark.read.parquet(f"{out}/manifest")
+
+
+def campaign_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every goal request: audiences per goal type, plan documents, a manifest per campaign, checks.
+
+    Goals with an empty audience get no plan and no messages; the others go on.
+    """
+    written = publish_campaigns(CampaignModel(spark, base_dir), out_dir or work_path(spark, "campaign-run"))
     return written.select("goal_id", "campaign_id", "communication_id", "customer_id", "channel", "campaign_type",
                           "message", "status", "retry_count", "selection_score")
 
 
+def campaign_goal_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every goal request and publish one record each: plan, audience, messages, measured rates, recommendations.
+
+    Callbacks that can't be used are written apart with the reason.
+    """
+    m = CampaignModel(spark, base_dir)
+    out = out_dir or work_path(spark, "goal-summary")
+    manifest = publish_campaigns(m, out)
+    callbacks = outcomes.checked_goal_callbacks(m.tables.goal_callbacks)
+    callbacks.where("reject_reason IS NOT NULL").write.mode("overwrite").parquet(f"{out}/rejected_callbacks")
+    summary = outcomes.goal_summary(gl.goal_objectives(m.tables.goal_requests), m.caps(), m.plans(), manifest,
+                                    outcomes.goal_receipts(callbacks, m.selection()))
+    summary.write.mode("overwrite").parquet(f"{out}/summary")
+    return spark.read.schema(summary.schema).parquet(f"{out}/summary")
+
+
+def goal_history(spark: SparkSession, base_dir: str, **filters) -> DataFrame:
+    """Goal requests that pass the filters of ``goal_outcomes.goal_history``, newest first."""
+    requested = Tables(spark, base_dir).goal_requests.select("goal_id", "requested_at")
+    return outcomes.goal_history(campaign_goal_summary(spark, base_dir).join(requested, "goal_id"), **filters)
+
+
 def audit_audience_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-goal checks of audience size, cap, members and plan completeness."""
     m = CampaignModel(spark, base_dir)

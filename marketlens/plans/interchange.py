@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from marketlens.functions import clean_upper, strip_blanks, blank_to_null
 from marketlens.operators import affinity as af
-from marketlens.operators.orders import distinct_shoppers, valid_order_lines
+from marketlens.operators.features import FEATURE_COLUMNS
+from marketlens.operators.orders import DATE_FORMAT, distinct_shoppers, valid_order_lines
 from marketlens.operators.receipts import LEDGER_COLUMNS
 from marketlens.operators.scoring import INTELLIGENCE_COLUMNS
 from marketlens.plans.affinity import BASKET_COLUMNS
@@ -37,6 +38,13 @@ PLAN_SCHEMA = T.StructType([
     T.StructField("execution_reason", T.StringType()), T.StructField("campaign_type", T.StringType()),
 ])
 
+# What an export of each master table must hold to be of use.
+MASTER_REQUIRED = {
+    "shoppers": ("customer_id", "persona", "join_date", "is_story_customer", "story_customer_id"),
+    "products": ("product_id", "category"),
+    "showcase_cohort": ("customer_id", "story_customer_id", "story_type", "journey_stage", "engagement_level"),
+}
+
 
 def load_order_lines_text(raw: DataFrame) -> DataFrame:
     """Type text order lines by column name: trimmed ids, upper-cased channel, parsed date and ``parse_ok``.
@@ -52,7 +60,7 @@ def load_order_lines_text(raw: DataFrame) -> DataFrame:
         dtype = SCHEMAS["order_lines"][name].dataType
         text = blank_to_null(raw[name]) if name in raw.columns else F.lit(None)
         if name == "order_date":
-            parsed = F.try_to_date(text, "yyyy-MM-dd")
+            parsed = F.try_to_date(name, DATE_FORMAT)
         elif isinstance(dtype, T.StringType):
             continue
         else:
@@ -64,7 +72,7 @@ def load_order_lines_text(raw: DataFrame) -> DataFrame:
     return raw.select(
         strip_blanks("order_id").alias("order_id"), strip_blanks("customer_id").alias("customer_id"),
         strip_blanks("product_id").alias("product_id"),
-        F.try_to_date(blank_to_null("order_date"), "yyyy-MM-dd").alias("order_date"),
+        F.try_to_date("order_date", DATE_FORMAT).alias("order_date"),
         clean_upper("channel").alias("channel"), ok.alias("parse_ok"))
 
 
@@ -73,6 +81,72 @@ def load_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
     return load_order_lines_text(tx.read_csv_strings(spark, path))
 
 
+def load_master_text(raw: DataFrame, table: str) -> DataFrame:
+    """Type one master table's text by column name; missing required columns fail the load, naming them.
+
+    Customer and product ids are trimmed of blanks and tabs, other text stays as it is, and empty text is null.
+    """
+    typed = tx.typed_by_name(raw, SCHEMAS[table], table, MASTER_REQUIRED[table])
+    text = {f.name: F.col(f.name) for f in SCHEMAS[table].fields if isinstance(f.dataType, T.StringType)}
+    text |= {c: strip_blanks(c) for c in ("customer_id", "product_id") if c in text}
+    return typed.withColumns({name: F.when(value != "", value) for name, value in text.items()})
+
+
+def column_report(table: DataFrame, name: str) -> DataFrame:
+    """Rows, non-null values and distinct values of each column.
+
+    Equal values are counted together before they are counted per column, so a value in most rows costs no more.
+    """
+    spark = table.sparkSession
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in table.columns])
+    values = (table.select(F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value")
+              .agg(F.count(F.lit(1)).alias("n")))
+    counts = values.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+        F.count("value").alias("distinct_values"))
+    # an empty table has a row for each of its columns too
+    columns = spark.createDataFrame([(c,) for c in table.columns], "column_name string")
+    return columns.join(counts, "column_name", "left").select(
+        F.lit(name).alias("table_name"), "column_name",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("row_count", "filled", "distinct_values")])
+
+
+def load_master_data(spark: SparkSession, text_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load shoppers, products and the showcase cohort from headed text, write them typed and report their columns.
+
+    ``text_dir`` holds a folder for each table.  Every table's header is checked before any is written.
+    """
+    out = out_dir or work_path(spark, "master-data")
+    loaded = {t: load_master_text(tx.read_csv_export(spark, f"{text_dir}/{t}"), t) for t in MASTER_REQUIRED}
+    report = None
+    for name, table in loaded.items():
+        path = f"{out}/{name}.parquet"
+        table.write.mode("overwrite").parquet(path)
+        rows = column_report(spark.read.schema(table.schema).parquet(path), name)
+        report = rows if report is None else report.unionByName(rows)
+    return report
+
+
+def customer_tables_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export customer features and intelligence as text and return both as read back, one row per customer.
+
+    They go to the folders customer_features and customer_intelligence of ``out_dir``, in place of an earlier export.
+    """
+    out = out_dir or work_path(spark, "customer-tables")
+    model = CustomerModel(spark, base_dir)
+    back = {}
+    for name, table in (("customer_features", model.frame().select(*FEATURE_COLUMNS)),
+                        ("customer_intelligence", model.scored().select(*INTELLIGENCE_COLUMNS))):
+        tx.write_csv(table, f"{out}/{name}", mode="overwrite")
+        back[name] = tx.read_csv_strict(spark, f"{out}/{name}", table.schema)
+    features = back["customer_features"].select("customer_id", "persona", "recency_days", "frequency", "monetary",
+                                                "avg_order_value", "favorite_category")
+    decisions = back["customer_intelligence"].select(
+        "customer_id", "segment", "churn_risk", "clv_tier", "recommended_offer", "recommended_channel", "campaign_priority",
+        "decision_reason")
+    return features.join(decisions, "customer_id")
+
+
 def manifest_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the manifest as fully quoted CSV, one folder per campaign, and read it back strictly."""
     path = work_path(spark, "manifest-text")

@@ -599,8 +599,7 @@ AUDIENCE_SELECTION_SQL = f"""
 {_AUDIENCE}
 SELECT goal_id, customer_id, score AS selection_score, campaign_priority, rank FROM selected"""
 
-AUDIENCE_MODES_SQL = f"""
-{_AUDIENCE},
+_MODES = """
 m AS (SELECT s.goal_id, i.recommended_channel, i.recommended_offer FROM selected s JOIN intel i USING (customer_id)),
 ch AS (SELECT goal_id, recommended_channel AS channel FROM (
          SELECT goal_id, recommended_channel,
@@ -609,7 +608,10 @@ ch AS (SELECT goal_id, recommended_channel AS channel FROM (
 off AS (SELECT goal_id, recommended_offer AS offer FROM (
          SELECT goal_id, recommended_offer,
                 row_number() OVER (PARTITION BY goal_id ORDER BY count(*) DESC, recommended_offer) AS rn
-         FROM m WHERE recommended_offer IS NOT NULL GROUP BY 1, 2) WHERE rn = 1)
+         FROM m WHERE recommended_offer IS NOT NULL GROUP BY 1, 2) WHERE rn = 1)"""
+
+AUDIENCE_MODES_SQL = f"""
+{_AUDIENCE},{_MODES}
 SELECT goal_id, channel, offer FROM ch FULL JOIN off USING (goal_id)"""
 
 COMMUNICATION_IDS_SQL = f"""
@@ -1157,3 +1159,27 @@ REFERENCE_SQL.update({
     "campaign_conversions": CAMPAIGN_CONVERSIONS_SQL,
     "customer_recommendations": CUSTOMER_RECOMMENDATIONS_SQL,
 })
+
+# The summary of each goal but for the campaign's name.
+GOAL_SUMMARY_SQL = f"""
+{_AUDIENCE},{_MODES},
+callbacks AS (
+  SELECT DISTINCT goal_id, recipient_no, upper(trim(event, {_T})) AS event, event_at FROM goal_callbacks
+  WHERE upper(trim(event, {_T})) IN ('DISPATCHED', 'DELIVERED', 'FAILED', 'OPENED', 'READ', 'CLICKED')
+    AND event_at IS NOT NULL
+),
+counts AS (SELECT c.goal_id, count(*) AS receipts, {_COUNTS}
+           FROM callbacks c JOIN selected s ON s.goal_id = c.goal_id AND s.rank = c.recipient_no GROUP BY 1),
+measured AS (SELECT goal_id, receipts, {_rates(2)} FROM counts),
+advised AS (SELECT *, {_SUMMARY_RECS} AS codes FROM measured),
+sent AS (SELECT goal_id, count(*) AS messages FROM selected GROUP BY 1)
+SELECT q.goal_id, q.goal, lower(t.goal_type) AS objective,
+       CASE WHEN a.receipts > 0 THEN 'SUCCESS' ELSE 'PARTIAL_SUCCESS' END AS status,
+       CASE WHEN sent.messages > 0 THEN m.strategy END AS campaign_type, ch.channel,
+       least(caps.cap, caps.eligible) AS audience_size, coalesce(sent.messages, 0) AS messages,
+       coalesce(a.receipts, 0) AS receipts,
+       {", ".join(f"coalesce({_hu(f'CAST(round({r} * 100) AS BIGINT)', '100', 1)}, 0.0) AS {r}"
+                  for r in ("delivery_rate", "open_rate", "click_rate", "failure_rate"))},
+       CASE WHEN a.receipts IS NULL THEN []::INTEGER[] WHEN len(codes) = 0 THEN [0] ELSE codes END AS recommendations
+FROM goal_requests q JOIN tags t USING (goal_id) JOIN resolved r USING (goal_id) JOIN metrics m ON m.intent = r.run_type
+     JOIN caps USING (goal_id) LEFT JOIN sent USING (goal_id) LEFT JOIN ch USING (goal_id) LEFT JOIN advised a USING (goal_id)"""

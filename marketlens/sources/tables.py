@@ -45,6 +45,8 @@ SCHEMAS = {
     "receipt_callbacks": _schema(
         ("communication_id", _S), ("campaign_id", _S), ("event", _S), ("event_timestamp", _S),
         ("received_at", _TS)),
+    "goal_callbacks": _schema(
+        ("goal_id", _S), ("recipient_no", _L), ("event", _S), ("event_at", _TS)),
 }
 
 # Columns a job cannot run without.
@@ -58,6 +60,7 @@ REQUIRED = {
     "sent_messages": ("communication_id", "campaign_id", "customer_id", "channel", "campaign_type",
                       "message", "status", "retry_count", "created_at"),
     "receipt_callbacks": ("communication_id", "campaign_id", "event", "event_timestamp", "received_at"),
+    "goal_callbacks": ("goal_id", "recipient_no", "event", "event_at"),
 }
 
 LEDGER_SCHEMA = _schema(

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("products", "shoppers", "showcase_cohort", "order_lines", "goal_requests", "sent_messages",
-          "receipt_callbacks")
+          "receipt_callbacks", "goal_callbacks")
 
 
 def duck(folder: str):

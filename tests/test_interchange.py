@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens.plans import interchange, measurement
+from marketlens.plans.customers import CustomerModel
 from marketlens.sources import textfiles as tx
 from marketlens.sources.ledger import append_receipts, read_ledger
 from marketlens.sources.tables import MissingColumnsError, Tables
+from tests.compare import spark_rows
 
 
 def same_multiset(a, b):
@@ -72,3 +74,28 @@ def test_intelligence_reload_keeps_first_row_per_customer(spark):
     assert got == {"C1": ("Seg", "HIGH", "LOW"), "C2": ("Seg", "MEDIUM", "HIGH")}
     with pytest.raises(ValueError):
         interchange.load_intelligence(df.limit(0))
+
+
+def test_master_text_needs_its_columns_and_keeps_its_text(spark, tmp_path):
+    # catalogue rows made up for the test
+    raw = spark.createDataFrame([("x", " Soap\r\n\"big\", é ", "Self Care", "\tP1 "), ("x", "", None, "P2")],
+                                "other string, name string, category string, product_id string")
+    raw.write.options(header=True, quoteAll=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                      nullValue="", emptyValue="").csv(str(tmp_path / "products"))
+    table = interchange.load_master_text(tx.read_csv_export(spark, str(tmp_path / "products")), "products")
+    assert {(r.product_id, r.name, r.category, r.price) for r in table.collect()} == {
+        ("P1", " Soap\r\n\"big\", é ", "Self Care", None), ("P2", None, None, None)}
+    with pytest.raises(MissingColumnsError, match="category"):
+        interchange.load_master_text(raw.drop("category"), "products")
+    empty = interchange.column_report(table.limit(0), "products").collect()
+    assert len(empty) == len(table.columns) and all(r.row_count == 0 for r in empty)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_customer_export_is_replaced_and_equals_the_tables(spark, data_root, folder, tmp_path):
+    base = os.path.join(data_root, folder)
+    interchange.customer_tables_export(spark, base, str(tmp_path))
+    got = interchange.customer_tables_export(spark, base, str(tmp_path))
+    table = CustomerModel(spark, base).scored().select(*got.columns)
+    assert spark_rows(got) == spark_rows(table)
+    assert got.schema.simpleString() == table.schema.simpleString()
