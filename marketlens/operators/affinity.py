@@ -4,12 +4,10 @@ A basket is the distinct set of products a customer ever bought.  The pair
 count of (a, b) is the number of baskets holding both, i.e. the off-diagonal
 entries of B^T B for the customer-by-product incidence matrix B.
 
-Instead of emitting every product pair of every basket as a row, each task
-multiplies its slice of B with numpy and emits only the non-zero entries of
-its partial B^T B; Spark then sums the partial matrices per pair.  The work
-per task is bounded by (rows in the slice) x (products in the slice), the
-rows leaving a task by the number of product pairs, whatever the basket or
-customer skew.
+Pairs are counted inside each task with numpy, a bounded number at a time,
+and only the counts leave the task; Spark then sums them per pair.  The rows
+leaving a task are bounded by the number of product pairs, whatever the
+basket or customer skew.
 """
 
 from __future__ import annotations
@@ -28,8 +26,8 @@ from marketlens.functions import strip_blanks
 
 PAIR_SCHEMA = "product_a string, product_b string, customers long"
 NEIGHBOUR_TYPE = "array<struct<rank:int,product_id:string,product_name:string,co_purchase_count:bigint>>"
-# Cells of the dense incidence block one task holds at a time.
-_BLOCK_CELLS = 1 << 22
+# Pairs that a task lists before it counts them.
+_PAIRS_AT_ONCE = 1 << 22
 
 # Ship the per-task function by value, so executors need only numpy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,42 +45,31 @@ def lifetime_baskets(valid_lines: DataFrame) -> DataFrame:
             .where(F.size("basket") >= 2))
 
 
-def _partial_cooccurrence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pair_counts(batches: Iterator[pd.DataFrame], pairs_at_once: int = _PAIRS_AT_ONCE) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        baskets = batch["basket"]
-        if len(baskets) == 0:
+        if batch.empty:
             continue
-        lengths = baskets.map(len).to_numpy()
-        flat = np.concatenate([np.asarray(b, dtype=object) for b in baskets])
-        codes, names = pd.factorize(flat, sort=True)
-        n_products = len(names)
-        row_of = np.repeat(np.arange(len(lengths)), lengths)
-        step = max(1, _BLOCK_CELLS // max(1, n_products))
-        total = np.zeros((n_products, n_products), dtype=np.float64) if n_products <= 4096 else None
-        out_a, out_b, out_n = [], [], []
-        for start in range(0, len(lengths), step):
-            sel = (row_of >= start) & (row_of < start + step)
-            rows = row_of[sel] - start
-            block = np.zeros((min(step, len(lengths) - start), n_products), dtype=np.float64)
-            block[rows, codes[sel]] = 1.0
-            # counts stay far below 2**53, so the floating-point product is exact
-            product = block.T @ block
-            if total is not None:
-                total += product
-            else:
-                ia, ib = np.nonzero(np.triu(product, 1))
-                out_a.append(ia), out_b.append(ib), out_n.append(product[ia, ib])
-        if total is not None:
-            ia, ib = np.nonzero(np.triu(total, 1))
-            out_a, out_b, out_n = [ia], [ib], [total[ia, ib]]
-        ia, ib, n = np.concatenate(out_a), np.concatenate(out_b), np.concatenate(out_n)
-        if len(ia):
-            yield pd.DataFrame({"product_a": names[ia], "product_b": names[ib], "customers": np.rint(n).astype(np.int64)})
+        lengths = batch["basket"].map(len).to_numpy()
+        codes, names = pd.factorize(np.concatenate(batch["basket"].to_numpy()), sort=True)
+        # baskets are sorted, so a product pairs with those after it in its basket
+        followers = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(codes)) - 1
+        listed = np.cumsum(followers)
+        start = 0
+        while start < len(codes):
+            before = listed[start] - followers[start]
+            stop = max(start + 1, int(np.searchsorted(listed, before + pairs_at_once, side="right")))
+            n = followers[start:stop]
+            first = np.repeat(np.arange(start, stop), n)
+            step = np.arange(len(first)) - np.repeat(np.cumsum(n) - n, n) + 1
+            pairs, customers = np.unique(codes[first] * len(names) + codes[first + step], return_counts=True)
+            a, b = np.divmod(pairs, len(names))
+            yield pd.DataFrame({"product_a": names[a], "product_b": names[b], "customers": customers})
+            start = stop
 
 
 def copurchase_pairs(valid_lines: DataFrame) -> DataFrame:
     """One row per unordered pair product_a < product_b with the number of customers who bought both."""
-    partial = lifetime_baskets(valid_lines).select("basket").mapInPandas(_partial_cooccurrence, PAIR_SCHEMA)
+    partial = lifetime_baskets(valid_lines).select("basket").mapInPandas(_pair_counts, PAIR_SCHEMA)
     return partial.groupBy("product_a", "product_b").agg(F.sum("customers").cast("long").alias("customers"))
 
 

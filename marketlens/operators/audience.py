@@ -5,12 +5,10 @@ so pools are ranked once per such audience key, not once per goal: each
 customer is expanded to the (run type, scope) keys it qualifies for (at
 most five run types, in its own segment and in ALL_CUSTOMERS), ranked per
 key by priority score then customer id, and each goal takes the first
-``audience_size`` ranks of its key.  Up to the optimizer's window-limit
-threshold the rank bound is a literal, so Spark cuts every key to that many
-rows per task before the window's shuffle, which keeps the few, very large
-keys from gathering in one task.  Above it, keys are cut into contiguous
-slices of their sort order by a range shuffle and ranked slice by slice, so
-no task ever holds a whole key, however large the requested audience.
+``audience_size`` ranks of its key.  Only keys that a goal asks for are
+ranked.  They are few and may be very large, so each is cut into contiguous
+slices of its sort order by a range shuffle and ranked slice by slice: no
+task ever holds a whole key, however large the requested audience.
 """
 
 from __future__ import annotations
@@ -22,7 +20,6 @@ from marketlens.config import ALL_CUSTOMERS, AUDIENCE_RULES, NAMED_SEGMENT_CAP,
 from marketlens.operators.goals import default_cap_of
 from marketlens.session import checkpoint_root
 
-_WINDOW_LIMIT_CONF = "spark.sql.optimizer.windowGroupLimitThreshold"
 _POOL = ["run_type", "scope"]
 
 
@@ -106,20 +103,8 @@ def audience_caps(resolved: DataFrame, scope: DataFrame, intelligence: DataFrame
                     F.least(cap, eligible).alias("audience_size"))
 
 
-def _largest_cap(caps: DataFrame) -> int:
-    """The largest audience size of the run: one number, needed as a literal rank bound."""
-    row = caps.agg(F.max("audience_size").alias("m")).collect()[0]
-    return int(row.m or 0)
-
-
-def _ranked_by_window(pools: DataFrame, bound: int) -> DataFrame:
-    """Rank each pool with one window; the literal bound is cut per task before the shuffle."""
-    w = Window.partitionBy(*_POOL).orderBy(F.desc("selection_score"), F.asc("customer_id"))
-    return pools.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= bound)
-
-
-def _ranked_by_slices(pools: DataFrame, bound: int, slices: int) -> DataFrame:
-    """The same ranks as ``_ranked_by_window``, with no pool gathered in one task.
+def ranked_pools(pools: DataFrame, slices: int) -> DataFrame:
+    """The first ``bound`` rows of each pool by score desc, then customer id, with their rank.
 
     A range shuffle on the full sort order (pool, score desc, customer id)
     cuts the rows into ``slices`` contiguous slices; the slice number is kept
@@ -133,36 +118,32 @@ def _ranked_by_slices(pools: DataFrame, bound: int, slices: int) -> DataFrame:
     sliced = (pools.repartitionByRange(slices, *order)
               .withColumn("_slice", F.spark_partition_id())
               .checkpoint(eager=True))
-    group = [*_POOL, "selection_score", "_slice"]
+    group = [*_POOL, "bound", "selection_score", "_slice"]
     counts = sliced.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     earlier = (Window.partitionBy(*_POOL).orderBy(F.desc("selection_score"), F.asc("_slice"))
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     # only groups that start inside the bound can hold a selected row
-    offsets = offsets.where(F.col("_offset") < bound)
+    offsets = offsets.where(F.col("_offset") < F.col("bound"))
     inner = Window.partitionBy(*group).orderBy(F.asc("customer_id"))
     ranked = (sliced.join(offsets, group)
               .withColumn("rank", F.col("_offset") + F.row_number().over(inner)))
-    return ranked.where(F.col("rank") <= bound).drop("_slice", "_offset")
+    return ranked.where(F.col("rank") <= F.col("bound")).drop("_slice", "_offset", "bound")
 
 
 def audience_selection(resolved: DataFrame, scope: DataFrame, intelligence: DataFrame,
                        caps: DataFrame | None = None, slices: int | None = None) -> DataFrame:
     """The first ``audience_size`` eligible customers of every goal by score desc, then customer id.
 
-    ``slices`` is the number of range slices used when the largest audience
-    exceeds the window-limit threshold (default: the shuffle partition count).
+    ``slices`` is the number of range slices of the ranking (default: the shuffle partition count).
     """
     spark = resolved.sparkSession
     caps = caps if caps is not None else audience_caps(resolved, scope, intelligence)
-    bound = max(1, _largest_cap(caps))
-    pools = customer_keys(intelligence)
-    if bound <= int(spark.conf.get(_WINDOW_LIMIT_CONF, "1000")):
-        ranked = _ranked_by_window(pools, bound)
-    else:
-        n = slices or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        ranked = _ranked_by_slices(pools, bound, n)
     goals = goal_keys(resolved, scope).join(caps.select("goal_id", "audience_size"), "goal_id")
+    asked = goals.groupBy(*_POOL).agg(F.max("audience_size").alias("bound")).where(F.col("bound") > 0)
+    # at most one row per run type and segment, whatever the number of goals
+    pools = customer_keys(intelligence).join(F.broadcast(asked), _POOL)
+    ranked = ranked_pools(pools, slices or int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     return (goals.join(ranked, _POOL)
             .where(F.col("rank") <= F.col("audience_size"))
             .select("goal_id", "customer_id", F.col("selection_score").cast("int"), "campaign_priority",

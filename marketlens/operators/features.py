@@ -175,7 +175,8 @@ def customer_feature_frame(shoppers: DataFrame, valid_lines: DataFrame, cohort:
         "orders_per_month",
         F.when(F.col("customer_tenure_days") > 0,
                half_up_ratio(F.col("frequency") * 30, "customer_tenure_days", 3)).otherwise(F.lit(0.0)))
-    return out.join(cohort_columns(cohort), "customer_id", "left")
+    members = out.join(cohort_columns(cohort), "customer_id", "left")
+    return members.withColumns({c: F.coalesce(c, F.lit(UNKNOWN)) for c in ("story_type", "journey_stage", "engagement_level")})
 
 
 def buyer_stats_with_recency(valid_lines: DataFrame, products: DataFrame | None = None,

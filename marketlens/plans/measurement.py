@@ -12,7 +12,7 @@ from marketlens.operators import quality
 from marketlens.operators import receipts as rc
 from marketlens.plans.customers import shopper_lines
 from marketlens.session import materialiser, work_path
-from marketlens.sources.ledger import append_receipts, read_ledger
+from marketlens.sources.ledger import append_receipts, append_rejects, read_ledger
 from marketlens.sources.tables import Tables
 
 
@@ -26,7 +26,7 @@ def receipt_ledger_ingest(spark: SparkSession, base_dir: str, ledger_path: str |
     """Quarantine invalid callbacks and append new receipts to the ledger; returns the ledger."""
     path = ledger_path or work_path(spark, "receipt-ledger")
     normalised = rc.normalise_callbacks(Tables(spark, base_dir).receipt_callbacks, ns)
-    rc.quarantined(normalised).write.mode("append").parquet(f"{path}-quarantine")
+    append_rejects(spark, f"{path}-quarantine", rc.quarantined(normalised))
     append_receipts(spark, path, rc.valid_receipts(normalised).distinct())
     return read_ledger(spark, path)
 

@@ -118,7 +118,8 @@ features AS (
          CASE WHEN date_diff('day', join_date, r) > 0
               THEN {_hu('coalesce(frequency, 0) * 30', "date_diff('day', join_date, r)", 3)} ELSE 0.0 END
               AS orders_per_month,
-         c.story_type, c.journey_stage, c.engagement_level,
+         coalesce(c.story_type, 'UNKNOWN') AS story_type, coalesce(c.journey_stage, 'UNKNOWN') AS journey_stage,
+         coalesce(c.engagement_level, 'UNKNOWN') AS engagement_level,
          upper(nullif(trim(preferred_channel, {_T}), '')) AS preferred_channel,
          last_order
   FROM joined j CROSS JOIN ref LEFT JOIN cohort c USING (customer_id)

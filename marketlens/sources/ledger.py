@@ -9,24 +9,40 @@ the anti-join.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from marketlens.operators.receipts import LEDGER_COLUMNS, new_receipts
+from marketlens.session import checkpoint_root
 from marketlens.sources.tables import LEDGER_SCHEMA
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The stored ledger; a location that does not exist reads as an empty ledger."""
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
+            return spark.createDataFrame([], schema)
         raise
 
 
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The stored ledger; a location that does not exist reads as an empty ledger."""
+    return _read_or_empty(spark, path, LEDGER_SCHEMA)
+
+
+def append_rejects(spark: SparkSession, path: str, rejects: DataFrame) -> None:
+    """Append the distinct rejected callbacks that the quarantine doesn't hold, so replaying them adds nothing."""
+    checkpoint_root(spark)
+    rows = rejects.distinct().withColumn("reject_id", F.sha2(F.to_json(F.struct(*rejects.columns)), 256))
+    held = _read_or_empty(spark, path, rows.schema).select("reject_id")
+    rows.join(held, "reject_id", "left_anti").select(*rows.columns).checkpoint(eager=True).write.mode("append").parquet(path)
+
+
 def append_receipts(spark: SparkSession, path: str, receipts: DataFrame) -> int:
     """Append the receipts whose id the store does not hold; returns how many were added."""
+    checkpoint_root(spark)
     fresh = new_receipts(receipts.select(*LEDGER_COLUMNS), read_ledger(spark, path)).checkpoint(eager=True)
     added = fresh.count()
     if added:

@@ -1,9 +1,14 @@
 """Features, scores, health, stories and affinity on small hand-made tables (all rows are made up for the test)."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
+from itertools import combinations
 
-from marketlens.operators.affinity import affinity_top_n, copurchase_pairs
+import numpy as np
+import pandas as pd
+
+from marketlens.operators.affinity import _pair_counts, affinity_top_n, copurchase_pairs
 from marketlens.operators.features import customer_feature_frame
 from marketlens.operators.health import customer_health
 from marketlens.operators.orders import valid_order_lines
@@ -114,3 +119,16 @@ def test_copurchase_pairs_survive_repartitioning(spark):
     b = sorted(copurchase_pairs(valid.repartition(13)).collect())
     assert a == b and len(a) > 0
     assert all(r.product_a < r.product_b for r in a)
+
+
+def test_pairs_of_thousands_of_products_are_counted_in_slices():
+    rng = np.random.default_rng(5)
+    names = np.array([f"P{i:05d}" for i in range(6000)])
+    baskets = [np.sort(names[rng.choice(6000, size, replace=False)]).astype(object) for size in [2, 5, 1] + [300] * 25]
+    baskets.append(baskets[3])
+    assert len(set(np.concatenate(baskets))) > 4096
+    expected = Counter(pair for b in baskets for pair in combinations(b, 2))
+    got = Counter()
+    for part in _pair_counts(iter([pd.DataFrame({"basket": baskets}), pd.DataFrame({"basket": []})]), pairs_at_once=10_000):
+        got.update({(a, b): n for a, b, n in part.itertuples(index=False)})
+    assert got == expected

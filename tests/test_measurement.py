@@ -1,11 +1,13 @@
 """Receipt ledger, status and funnel on small hand-made callback logs (all rows are made up for the test)."""
 
+import os
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from marketlens.operators import funnel as fn
 from marketlens.operators import receipts as rc
+from marketlens.plans import measurement
 from marketlens.sources.tables import SCHEMAS
 
 PATHS = {
@@ -104,3 +106,13 @@ def test_event_traces_order_by_time_then_stage(spark):
             ("M", "C", "FAILED", "2026-01-01T00:00:01Z", now), ("M", "C", "DELIVERED", "2026-01-01T00:00:01Z", now)]
     tr = rc.event_traces(rc.receipt_ledger(spark.createDataFrame(rows, SCHEMAS["receipt_callbacks"]))).first()
     assert (tr.path, tr.events) == ("DISPATCHED > DELIVERED > FAILED > OPENED", 4)
+
+
+def test_repeated_ingest_leaves_ledger_and_quarantine_alone(spark, data_root, tmp_path):
+    path = str(tmp_path / "ledger")
+    sizes = []
+    for _ in range(2):
+        ledger = measurement.receipt_ledger_ingest(spark, os.path.join(data_root, "odd"), path)
+        sizes.append((ledger.count(), spark.read.parquet(f"{path}-quarantine").count()))
+    assert sizes[0] == sizes[1]
+    assert min(sizes[0]) > 0

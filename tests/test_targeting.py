@@ -125,43 +125,29 @@ def test_dispatch_gate_rejects_blank_ids_and_unsendable_channels(spark):
                    ("I4", "RCS", "BAD_CHANNEL"), ("I5", "SMS", None), ("I6", "EMAIL", "BLANK_CUSTOMER")]
 
 
-def test_sliced_ranking_equals_one_window(spark):
+def test_ranks_do_not_depend_on_slices(spark):
     # a made-up pool table: one hot pool holding most rows, a small one, and a pool of a single row
-    rows = [("RETENTION", "ALL_CUSTOMERS", f"H{i:04d}", [3, 2, 1][i % 3], "LOW") for i in range(300)]
-    rows += [("UPSELL", "Loyal Parents", f"S{i:02d}", 2, "MEDIUM") for i in range(12)]
-    rows += [("LOYALTY", "Loyal Parents", "ONE", 1, "LOW")]
-    pools = spark.createDataFrame(rows, "run_type string, scope string, customer_id string, selection_score int, "
-                                        "campaign_priority string")
-    cols = ["run_type", "scope", "customer_id", "selection_score", "rank"]
+    rows = [("RETENTION", "ALL_CUSTOMERS", f"H{i:04d}", [3, 2, 1][i % 3]) for i in range(300)]
+    rows += [("UPSELL", "Loyal Parents", f"S{i:02d}", 2) for i in range(12)]
+    rows += [("LOYALTY", "Loyal Parents", "ONE", 1)]
+    pools = spark.createDataFrame(rows, "run_type string, scope string, customer_id string, selection_score int")
     for bound in (1, 5, 150, 10_000):
-        expected = sorted(tuple(r) for r in aud._ranked_by_window(pools, bound).select(*cols).collect())
+        expected = []
+        for pool in {r[:2] for r in rows}:
+            ordered = sorted((r for r in rows if r[:2] == pool), key=lambda r: (-r[3], r[2]))[:bound]
+            expected += [(*r, i + 1) for i, r in enumerate(ordered)]
         for slices in (1, 3, 7):
-            got = sorted(tuple(r) for r in aud._ranked_by_slices(pools, bound, slices).select(*cols).collect())
-            assert got == expected, (bound, slices)
+            got = aud.ranked_pools(pools.withColumn("bound", F.lit(bound)), slices)
+            assert sorted(tuple(r) for r in got.select(*pools.columns, "rank").collect()) == sorted(expected)
 
 
-def test_large_audiences_rank_by_slices(spark, monkeypatch):
-    calls = []
-    sliced = aud._ranked_by_slices
-    monkeypatch.setattr(aud, "_ranked_by_slices", lambda *a, **k: calls.append(a[1:]) or sliced(*a, **k))
-    intel = intelligence(spark, n=60)
+def test_audiences_of_thousands_are_whole(spark):
     goals = goals_df(spark, [("G1", "reduce churn", "AUTO", None), ("G2", "reduce churn", "CUSTOM", 5000)])
+    intel = intelligence(spark, n=4500)
     resolved = gl.goal_resolution(goals)
-    scope = aud.segment_scope(resolved, intel)
-    caps = aud.audience_caps(resolved, scope, intel)
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    before = spark.conf.get(key, "1000")
-    spark.conf.set(key, "4")  # audiences larger than this take the sliced ranking
-    try:
-        sel = aud.audience_selection(resolved, scope, intel, caps, slices=4)
-        assert calls == [(20, 4)]
-        got = [r.customer_id for r in sel.where("goal_id = 'G2'").orderBy("rank").collect()]
-        ranks = [r.rank for r in sel.where("goal_id = 'G2'").orderBy("rank").collect()]
-    finally:
-        spark.conf.set(key, before)
-    brute = (intel.where("churn_risk = 'HIGH'")
-             .withColumn("s", F.when(F.col("campaign_priority") == "HIGH", 3)
-                         .when(F.col("campaign_priority") == "MEDIUM", 2).otherwise(1))
-             .orderBy(F.desc("s"), "customer_id").collect())
-    assert got == [r.customer_id for r in brute]
-    assert ranks == list(range(1, len(brute) + 1))
+    sel = aud.audience_selection(resolved, aud.segment_scope(resolved, intel), intel, slices=4)
+    got = [(r.rank, r.customer_id) for r in sel.where("goal_id = 'G2'").orderBy("rank").collect()]
+    score = F.when(F.col("campaign_priority") == "HIGH", 3).when(F.col("campaign_priority") == "MEDIUM", 2).otherwise(1)
+    brute = intel.where("churn_risk = 'HIGH'").orderBy(score.desc(), "customer_id").collect()
+    assert len(got) > 1000
+    assert got == [(i + 1, r.customer_id) for i, r in enumerate(brute)]
