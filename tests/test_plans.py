@@ -1,8 +1,9 @@
-"""Physical plans stay JVM-side, avoid cartesian products, prune scans and cut top-k windows early."""
+"""Physical plans stay JVM-side, avoid cartesian products, prune scans and rank slice by slice."""
 
 import contextlib
 import io
 import os
+import re
 
 from marketlens.operators import audience as aud
 from marketlens.operators import goals as gl
@@ -30,11 +31,14 @@ def test_scoring_plan_is_jvm_only_and_prunes_the_order_scan(spark, data_root):
     assert "ReadSchema: struct<order_id:string,customer_id:string,order_date:string,quantity:int,final_price:decimal(18,2)>" in lines
 
 
-def test_audience_ranking_is_cut_before_the_shuffle(spark, data_root):
+def test_audience_ranking_gathers_no_pool_in_one_task(spark, data_root):
     m = CampaignModel(spark, os.path.join(data_root, "sf0.001"))
     sel = aud.audience_selection(gl.goal_resolution(m.tables.goal_requests), m.scope(), m.intelligence(), m.caps())
     text = plan_text(sel)
-    assert "WindowGroupLimit" in text
+    numbered = re.findall(r"row_number\(\) windowspecdefinition\((.*?) (?:ASC|DESC)", text)
+    assert numbered and all("_slice#" in keys for keys in numbered)
+    # slices past the pool's bound go before rows are numbered
+    assert re.search(r"Condition : .* < bound#", text)
     assert "CartesianProduct" not in text and "EvalPython" not in text
 
 
