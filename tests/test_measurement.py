@@ -116,3 +116,12 @@ def test_repeated_ingest_leaves_ledger_and_quarantine_alone(spark, data_root, tm
         sizes.append((ledger.count(), spark.read.parquet(f"{path}-quarantine").count()))
     assert sizes[0] == sizes[1]
     assert min(sizes[0]) > 0
+
+
+def test_measured_campaigns_count_the_ledgers_messages(spark, data_root):
+    base = os.path.join(data_root, "odd")
+    cols = ["campaign_id", "total_communications", "total_receipts"]
+    measured = measurement.campaign_measurement(spark, base)
+    funnel = measurement.campaign_funnel(spark, base).where("campaign_id IS NOT NULL")
+    assert sorted(measured.where("total_receipts > 0").select(*cols).collect()) == sorted(funnel.select(*cols).collect())
+    assert measured.where("total_receipts = 0 AND (total_communications > 0 OR size(recommendations) > 0)").count() == 0
