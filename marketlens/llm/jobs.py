@@ -7,9 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (embedding_dedup, language, line_dedup, packing, posting_lists, severity, sharding, simhash,
+from marketlens.llm import (embedding_dedup, exact_dedup, language, line_dedup, packing, posting_lists, severity, sharding, simhash,
                             subword_samples, token_counts)
-from marketlens.session import materialiser, ship_library, table_path
+from marketlens.session import materialiser, ship_library, table_path, work_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,3 +93,11 @@ def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct random segmentations of every document, for training that varies the pieces of a word."""
     ship_library(spark)
     return subword_samples.sample_segmentations(_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"), samples=2)
+
+
+def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose texts are equal up to white space, with the one that stays of each."""
+    path = table_path(folder, "documents")
+    # as a pattern, since a stream takes a single file only through one
+    found = exact_dedup.exact_duplicates(spark, f"{path[:-1]}[{path[-1]}]", work_path(spark, "arrivals"), materialiser(spark, "exact"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

@@ -23,3 +23,8 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     scaled = matrix / np.abs(matrix).max(axis=1, keepdims=True)
     return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
 
+
+def whole_numbers(vector: Column, scale: int = 256) -> Column:
+    """Components times ``scale``, rounded down; null for vectors that are null or hold a null or non-finite component."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
