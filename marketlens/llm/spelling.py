@@ -15,7 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +23,8 @@ from marketlens.llm.text_blocks import whole_word_blocks
 
 LETTERS = "A-Za-zÀ-ÿ"
 END = "$"
+#: Different words that a task counts before it passes them on: bounds its memory.
+HELD = 100_000
 
 
 def word_counts(documents: DataFrame, least_length: int = 7, least_count: int = 2) -> DataFrame:
@@ -30,17 +32,23 @@ def word_counts(documents: DataFrame, least_length: int = 7, least_count: int =
 
     Shorter and rarer words are left out.  Null texts have no words.
     """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        runs = re.compile(f"[{LETTERS}]{{{least_length},}}")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs, found = re.compile(f"[{LETTERS}]{{{least_length},}}"), Counter()
+
+        def counted() -> pa.RecordBatch:
+            rows = pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+            found.clear()
+            return rows
         for batch in batches:
-            found: Counter[str] = Counter()
-            for text in batch["text"]:
-                for block in whole_word_blocks(text or ""):
+            for text in batch.column(0):
+                for block in whole_word_blocks(text.as_py() or ""):
                     # as bytes, lower() changes nothing but A-Z
                     found.update(runs.findall(block.encode().lower().decode()))
-            yield pd.DataFrame({"word": pd.Series(list(found), dtype=object), "n": pd.Series(list(found.values()), dtype="int64")})
+                    if len(found) >= HELD:
+                        yield counted()
+        yield counted()
 
-    return (documents.select("text").mapInPandas(count, "word string, n long")
+    return (documents.select("text").mapInArrow(count, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
 
 
