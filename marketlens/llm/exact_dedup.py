@@ -13,11 +13,12 @@ in full.  Texts that share a digest and differ are grouped by their bytes instea
 from __future__ import annotations
 
 from collections.abc import Callable
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.settings import settings
+
 #: Files that one batch of the stream takes at most.
 FILES_PER_BATCH = 1000
 STATE_ON_DISK = {
@@ -38,19 +39,6 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-@contextmanager
-def _settings(spark: SparkSession, wanted: dict[str, str]):
-    """Session settings for the time of a block."""
-    before = {key: spark.conf.get(key, None) for key in wanted}
-    for key, value in wanted.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def _run(rows: DataFrame, checkpoint: str, mode: str, **sink: str) -> None:
     """Process all that has arrived, then stop."""
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
@@ -84,7 +72,7 @@ def exact_duplicates(spark: SparkSession, source: str, state: str, store: Callab
 
     seen = (spark.readStream.schema(digests.schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{state}/digests")
             .groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(_first(F.col("doc_id").isNull())).alias("first")))
-    with _settings(spark, STATE_ON_DISK):
+    with settings(spark, STATE_ON_DISK):
         _run(seen, f"{state}/checkpoint-groups", "update", format="noop")
         groups = store(spark.read.format("statestore").load(f"{state}/checkpoint-groups")
                        .select("key.digest", "value.*").toDF("digest", "group_size", "first"))

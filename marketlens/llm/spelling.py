@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.settings import FEW_TEXTS, settings
 from marketlens.llm.text_blocks import whole_word_blocks
 
 LETTERS = "A-Za-zÀ-ÿ"
@@ -27,7 +28,7 @@ END = "$"
 HELD = 100_000
 
 
-def word_counts(documents: DataFrame, least_length: int = 7, least_count: int = 2) -> DataFrame:
+def word_counts(documents: DataFrame, store: Callable[[DataFrame], DataFrame], least_length: int = 7, least_count: int = 2) -> DataFrame:
     """(word, n): runs of letters in the whole texts, A-Z in lower case, with their number of occurrences.
 
     Shorter and rarer words are left out.  Null texts have no words.
@@ -48,8 +49,9 @@ def word_counts(documents: DataFrame, least_length: int = 7, least_count: int =
                         yield counted()
         yield counted()
 
-    return (documents.select("text").mapInArrow(count, "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
+    with settings(documents.sparkSession, FEW_TEXTS):
+        return store(documents.select("text").mapInArrow(count, "word string, n long")
+                     .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count))
 
 
 def _rotations(words: DataFrame) -> DataFrame:
@@ -95,12 +97,11 @@ def spelling_variants(words: DataFrame, store: Callable[[DataFrame], DataFrame],
     """(word, n, n_near, form, form_n, root) for each of ``words`` (word, n).
 
     ``form`` is the most frequent neighbour if it is at least ``times`` as frequent as the word, else null.  ``root``
-    is where the forms lead in the end, or the word itself.  Words are distinct and don't hold the end mark ``$``.  An
-    empty table gives an empty result.
+    is where the forms lead in the end, or the word itself.  Words are distinct and don't hold the end mark ``$``; they
+    are read twice, so a table that is costly to compute should be stored first.  An empty table gives an empty result.
     """
     if times < 2:
         raise ValueError("a form must be more frequent than its variant")
-    words = store(words)
     found = words.join(nearest_forms(words), "word", "left")
     frequent = F.col("form_n") >= times * F.col("n")
     found = store(found.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),

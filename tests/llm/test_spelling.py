@@ -51,9 +51,10 @@ def test_words_of_one_range_are_neighbours_of_each_other_only_once(spark):
 def test_words_of_whole_texts(spark):
     """Odd texts: null, empty, one word over a megabyte, letters that Latin-1 lacks, and a multiplication sign."""
     ship_library(spark)
+    store = materialiser(spark, "test")
     texts = [None, "", "Straßen-ÉCLAIRS straßen éclairs", "ÉCLAIRS Éclairs", "longest" * 200_000, "longest" * 200_000, "naïvetés\nnaïvetés",
              "abcdef×g abcdef×G", "Łódźkich Łódźkich", "short short", "x " * 700_000 + "distant distant"]
     rows = spark.createDataFrame([(t, "x", 1) for t in texts], "text string, word string, n int")
     wanted = Counter(re.sub("[A-Z]", lambda c: c[0].lower(), run) for t in texts for run in re.findall("[A-Za-zÀ-ÿ]+", t or ""))
-    assert dict(word_counts(rows).collect()) == {w: n for w, n in wanted.items() if len(w) >= 7 and n > 1}
-    assert word_counts(rows.limit(0)).count() == 0
+    assert dict(word_counts(rows, store).collect()) == {w: n for w, n in wanted.items() if len(w) >= 7 and n > 1}
+    assert word_counts(rows.limit(0), store).count() == 0
