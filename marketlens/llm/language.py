@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.sampling import hash_limit
 from marketlens.llm.text_blocks import whole_word_blocks
 
 BUCKETS = 4096
@@ -81,8 +82,8 @@ def fit_language(examples: DataFrame, sample: int = SAMPLE) -> Model:
     sizes = {r.lang: r["n"] for r in known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return Model((), np.zeros((1, BUCKETS), np.float32), np.zeros(1, int), np.ones(BUCKETS, np.float32), np.ones((1, BUCKETS)), 0.0)
-    limit = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, int(min(1.0, sample / n) * 1_000_000))))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < limit[F.col("lang")])
+    limit = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, hash_limit(n, sample))))
+    chosen = known.where(F.xxhash64("doc_id") <= limit[F.col("lang")])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

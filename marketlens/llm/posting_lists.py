@@ -61,9 +61,12 @@ def _balanced_centroids(sample: np.ndarray, lists: int, rng: np.random.Generator
     return centroids
 
 
-def search_lists(index: Index, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def search_lists(index: Index, queries: np.ndarray, homes: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:
     """(query, list) pairs: for each query the lists within the distance ratio, found by walking the centroid graph.
 
+    ``homes`` has for each list the vectors that are nearest to its centroid.  A query whose lists hold fewer than
+    ``needed`` of them also gets the next nearest lists, until there are enough or no list is left.
+
     All queries walk at once.  Each keeps the centroids it has met and goes on from the nearest one that it has not
     left yet, until all that are within the ratio have been left.
     """
@@ -86,17 +89,23 @@ def search_lists(index: Index, queries: np.ndarray) -> tuple[np.ndarray, np.ndar
             difference = queries[rows] - index.centroids[columns]
             distances[rows, columns] = np.sqrt((difference * difference).sum(axis=1))
             waiting[rows, columns] = True
-    return np.nonzero(distances <= index.ratio * distances.min(axis=1, keepdims=True))
+    chosen = distances <= index.ratio * distances.min(axis=1, keepdims=True)
+    short = np.flatnonzero(chosen @ homes < needed)
+    order = np.argsort(_distances(queries[short], index.centroids), axis=1)
+    before = np.cumsum(homes[order], axis=1) - homes[order]
+    rows, places = np.nonzero(before < needed)
+    chosen[short[rows], order[rows, places]] = True
+    return np.nonzero(chosen)
 
 
-def _posted(index: Index, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(vector, list) pairs: the nearest list and, for boundary vectors, the next ones."""
+def _posted(index: Index, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(vector, list, is nearest): the nearest list and, for boundary vectors, the next ones."""
     distances = _distances(vectors, index.centroids)
     width = min(REPLICAS, distances.shape[1])
     nearest = np.argpartition(distances, width - 1, axis=1)[:, :width]
     far = np.take_along_axis(distances, nearest, axis=1)
     rows, places = np.nonzero(far <= REPLICA_RATIO * far.min(axis=1, keepdims=True))
-    return rows, nearest[rows, places]
+    return rows, nearest[rows, places], places == far.argmin(axis=1)[rows]
 
 
 def fit_index(sample: np.ndarray, neighbours: int, seed: int = 0) -> Index:
@@ -113,7 +122,7 @@ def fit_index(sample: np.ndarray, neighbours: int, seed: int = 0) -> Index:
     trial = distinct[rng.choice(len(distinct), min(200, len(distinct)), replace=False)]
     products = trial @ distinct.T
     wanted = np.argsort(-products, axis=1)[:, 1:neighbours + 1]
-    rows, lists_of = _posted(index, distinct)
+    rows, lists_of, _ = _posted(index, distinct)
     held = np.zeros((len(distinct), lists), dtype=bool)
     held[rows, lists_of] = True
     relative = _distances(trial, centroids)
@@ -155,17 +164,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, store: Callable[[Da
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                row, place = _posted(index, unit_rows(as_matrix(batch["embedding"])))
-                yield batch.iloc[row].assign(list=place)
+                row, place, home = _posted(index, unit_rows(as_matrix(batch["embedding"])))
+                yield batch.iloc[row].assign(list=place, home=home)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), 1024):
                 part = batch.iloc[start:start + 1024]
-                row, place = search_lists(index, unit_rows(as_matrix(part["embedding"])))
+                row, place = search_lists(index, unit_rows(as_matrix(part["embedding"])), homes, neighbours + 1)
                 yield part.iloc[row].assign(list=place)
 
-    posted = store(rows.select("vec_id", "embedding").mapInPandas(post, kind))
+    posted = store(rows.select("vec_id", "embedding").mapInPandas(post, f"{kind}, home boolean"))
+    homes = np.zeros(len(index.centroids), dtype=np.int64)
+    for row in posted.where("home").groupBy("list").count().collect():
+        homes[row["list"]] = row["count"]
     asked = store(rows.where("is_query").select("vec_id", "embedding").mapInPandas(ask, kind))
     # both sides of a list are dealt into parts of bounded length, and each part meets each of the other side
     parts = store(posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / SECTION).cast("int").alias("sections")).join(

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.sampling import hash_limit
 from marketlens.llm.text_blocks import whole_word_blocks
 
 #: Labelled documents that the model is fitted on at most (about), and features at most.
@@ -137,8 +138,7 @@ def fit_severity(documents: DataFrame, labels: DataFrame, store: Callable[[DataF
     how often it uses terms that mark toxicity.  Without toxic examples the model finds nothing toxic.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    share = min(1.0, sample / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = known.where(F.xxhash64("doc_id") <= hash_limit(known.count(), sample))
     labelled = store(documents.where(F.col("text").isNotNull()).select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic"))
     features = toxic_features(labelled)
     if not features:

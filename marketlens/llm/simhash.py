@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.text_blocks import whole_word_blocks
+from marketlens.llm.text_blocks import ASCII_GAP, whole_word_blocks
 from marketlens.operators.components import connected_components
 
 SEED = 42
@@ -39,7 +39,7 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     one shingle; null and wordless texts have fingerprint 0.
     """
     votes, hashes, words = np.zeros(64, dtype=np.int64), 0, []
-    for block in whole_word_blocks(text or ""):
+    for block in whole_word_blocks(text or "", between=ASCII_GAP):
         words += block.encode().lower().split()
         if len(words) >= shingle:
             runs = zip(*(words[i:] for i in range(shingle)))

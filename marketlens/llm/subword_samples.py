@@ -96,7 +96,7 @@ class Lattice:
             at, keys = at[hit], keys[hit]
         source, ids, step, score = (np.concatenate(x) for x in (sources, ids, steps, scores))
         # words are solved from their ends; of one position's pieces the likely ones come first
-        order = np.argsort((left[source] * len(codes) + source) * 64 + np.minimum(-6 * score, 63).astype(np.int64))
+        order = np.argsort((left[source] * len(codes) + source) * 64 + np.minimum(-6 * score, 63).astype(np.int64), kind="stable")
         source, self.ids, score = source[order], ids[order], score[order]
         self.next = source + step[order]
         ahead = np.zeros(len(codes) + 1)  # log sum over all ways to finish the word
@@ -197,7 +197,8 @@ def sample_segmentations(documents: DataFrame, model_file: str, samples: int = 2
     ``ids`` are piece ids without begin or end, as from an encoder that puts a space before the text.  ``perturbed``
     is the noisy log probability that ranks the samples, and ``inclusion`` the chance that a segmentation of this
     probability is among them.  ``decodes`` tells whether the ids decode to the text.  Null and empty texts have one
-    empty segmentation; texts with fewer segmentations than asked for have all of theirs.
+    empty segmentation; texts with fewer segmentations than asked for have all of theirs.  Rows without doc_id are
+    sampled as if it were 0.
     """
     def rows(vocabulary: Vocabulary, group: list[tuple[int, str, list[str]]]) -> pd.DataFrame:
         places: defaultdict[str, int] = defaultdict()
@@ -209,7 +210,7 @@ def sample_segmentations(documents: DataFrame, model_file: str, samples: int = 2
             if not len(units):
                 out.append((doc, 0, np.zeros(0, dtype=np.int32), 0.0, 0.0, 1.0, True))
                 continue
-            found, bound = top_segmentations(lattice, units, samples, np.random.default_rng([seed, doc & 0xFFFFFFFFFFFFFFFF]))
+            found, bound = top_segmentations(lattice, units, samples, np.random.default_rng([seed, 0 if pd.isna(doc) else int(doc) & 0xFFFFFFFFFFFFFFFF]))
             for i, sample in enumerate(found):
                 ids = lattice.ids[sample.edges]
                 ids = np.where((ids < 0) & (ids >= -128), vocabulary.byte_ids[(-1 - ids) & 127], ids)
@@ -217,7 +218,8 @@ def sample_segmentations(documents: DataFrame, model_file: str, samples: int = 2
                     ids = np.concatenate([[x] if x >= 0 else vocabulary.byte_ids[list(chr(-1 - x).encode())] for x in ids])
                 inclusion = -np.expm1(-np.exp(min(700.0, sample.log_probability - bound)))
                 out.append((doc, i, ids.astype(np.int32), sample.log_probability, sample.perturbed, inclusion, vocabulary.decode(ids) == text))
-        return pd.DataFrame(out, columns=["doc_id", "sample", "ids", "log_probability", "perturbed", "inclusion", "decodes"])
+        found = pd.DataFrame(out, columns=["doc_id", "sample", "ids", "log_probability", "perturbed", "inclusion", "decodes"])
+        return found.astype({"doc_id": "Int64"})
 
     def segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = _LOADED.get(model_file) or _LOADED.setdefault(model_file, Vocabulary(model_file))

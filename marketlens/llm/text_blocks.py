@@ -9,6 +9,8 @@ from collections.abc import Iterator
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[^{WHITE}]+")
 _GAP = re.compile(f"[{WHITE}]")
+#: White space where only ASCII counts, as in `bytes.split`.
+ASCII_GAP = re.compile(r"[\t-\r ]")
 #: Characters of a text that are held as separate words at a time.
 BLOCK = 1 << 20
 
@@ -20,11 +22,11 @@ def split_words(text: str) -> list[str]:
     return text.split()
 
 
-def whole_word_blocks(text: str, size: int = BLOCK) -> Iterator[str]:
-    """``text`` in consecutive blocks of about ``size`` characters, each ending before white space or with the text."""
+def whole_word_blocks(text: str, size: int = BLOCK, between: re.Pattern = _GAP) -> Iterator[str]:
+    """``text`` in consecutive blocks of about ``size`` characters, each ending before a match of ``between`` or with the text."""
     start = 0
     while len(text) - start > size:
-        gap = _GAP.search(text, start + size)
+        gap = between.search(text, start + size)
         if gap is None:
             break
         yield text[start:gap.start()]

@@ -50,3 +50,17 @@ def test_neighbours_equal_all_pairs(spark, vectors):
         own = sorted((r for r in found if r.query_id == ids[k]), key=lambda r: r["rank"])
         assert [r.vec_id for r in own] == wanted and [r["rank"] for r in own] == [1, 2, 3, 4, 5]
     assert posting_lists.nearest_neighbours(vectors.where("vec_id >= 200 and vec_id < 204"), F.lit(True), materialiser(spark, "test")).count() == 0
+
+
+def test_many_lists_are_searched_far_enough(spark):
+    """Made-up vectors in a dozen posting lists: recall is high, and lonely vectors get as many neighbours as others."""
+    rng = np.random.default_rng(6)
+    crowd = rng.normal(size=(6000, 8)) * 0.3 + np.eye(8)[rng.integers(0, 7, 6000)]
+    rows = np.concatenate([crowd, -np.ones((3, 8)) + rng.normal(size=(3, 8)) * 0.01])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")
+    is_query = (F.col("vec_id") % 20 == 0) | (F.col("vec_id") >= 6000)
+    found = posting_lists.nearest_neighbours(table, is_query, materialiser(spark, "test"), 5).toPandas().groupby("query_id")["vec_id"].apply(set)
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    wanted = {q: set(np.argsort(-(unit @ unit[q]))[1:6]) for q in [*range(0, 6001, 20), 6001, 6002]}
+    assert set(found.index) == set(wanted) and all(len(x) == 5 for x in found)
+    assert np.mean([len(found[q] & wanted[q]) / 5 for q in wanted]) >= 0.95

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from marketlens.llm import language, line_dedup, packing, severity, sharding, simhash, subword_samples, token_counts
 from marketlens.llm.packing_plan import plan_packing
+from marketlens.llm.sampling import hash_limit
 from marketlens.llm.text_blocks import split_words
 from marketlens.session import materialiser, ship_library
 
@@ -182,3 +183,29 @@ def test_language_and_severity_on_held_out_and_odd_texts(spark, docs):
     none = severity.fit_severity(known.drop("toxic"), known.select("doc_id", "toxic").limit(0), store)
     assert not any(r.f.toxic for r in held_out.select(severity.severity(F.col("text"), none).alias("f")).collect())
     assert language.fit_language(known.limit(0)).languages == ()
+
+
+def test_fingerprints_of_long_texts_split_words_at_ascii_white_space_only():
+    """Made-up texts beyond a block, in which only other white space is near the cut."""
+    for gap in ("\xa0", "　", "\x85"):
+        text = "word " * 209_715 + f"left{gap}right " + f"more{gap}words " * 50_000
+        words = text.encode().lower().split()
+        hashes = [simhash.xxhash.xxh64_intdigest(b" ".join(words[i:i + 3]), 42) for i in range(len(words) - 2)]
+        votes = np.unpackbits(np.array(hashes, dtype="<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=int)
+        assert simhash.fingerprint(text) == sum(1 << i for i in range(64) if 2 * votes[i] > len(hashes))
+
+
+def test_samples_of_any_table_are_near_their_size():
+    for rows in (0, 1, 800, 801, 10**6, 10**12, 10**18):
+        limit = hash_limit(rows, 800)
+        assert -(1 << 63) <= limit < 1 << 63
+        assert min(rows, 800) * 0.999 <= (limit + 1 + (1 << 63)) / (1 << 64) * rows <= 800
+
+
+def test_segmentations_do_not_depend_on_the_other_texts(spark, docs):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = lambda frame: {(r.doc_id, r.sample): r.ids for r in subword_samples.sample_segmentations(frame, model).collect()}
+    together = rows(docs.coalesce(1))
+    assert all(together[key] == ids for i in (0, 3, 14) for key, ids in rows(docs.where(F.col("doc_id") == i)).items())
+    nameless = spark.createDataFrame([(None, "some text"), (0, "some text")], "doc_id long, text string")
+    assert len({tuple(r.ids) for r in subword_samples.sample_segmentations(nameless, model, samples=1).collect()}) == 1
