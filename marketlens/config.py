@@ -157,7 +157,7 @@ STORY_RULES = (
 )
 GENERAL_STORY = ("GENERAL", "ENGAGED_CUSTOMER", "Personalized Recommendations", "10% off")
 # Offer prefix by health band.
-BAND_OFFER_PREFIX = (("AT_RISK", "URGENT: "), ("CRITICAL", "WIN-BACK: "))
+BAND_OFFER_PREFIX = (("AT_RISK", "URGENT: "),)
 
 # Goal phrase dictionary: intent, success metric, phrases in matching order.
 GOAL_INTENTS = (

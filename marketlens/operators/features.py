@@ -8,19 +8,24 @@ the (one row per customer) result joined to the customer master.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import FEATURE_CATEGORIES, ORDER_CHANNELS, UNKNOWN
 from marketlens.functions import blank_to_null, clean_upper, half_up_ratio, money_cents, strip_blanks
+from marketlens.operators.derived import Derived, derive, needed
 from marketlens.operators.orders import distinct_shoppers
 from marketlens.operators.stories import keyword_mask_expr
 
 CHANNEL_SHARE_COLUMNS = tuple(f"{c.lower()}_orders_pct" for c in ORDER_CHANNELS)
 
+#: Columns that a line gets from the catalogue.
+PRODUCT_MEASURES = ("category", "keyword_mask", "known")
+
 FEATURE_COLUMNS = (
     "customer_id", "persona", "is_story_customer", "story_customer_id", "recency_days", "frequency",
     "monetary", "avg_order_value", "total_quantity", "avg_discount_pct", "discount_usage_rate",
@@ -36,43 +41,59 @@ def product_categories(products: DataFrame) -> DataFrame:
                            keyword_mask_expr("name").alias("keyword_mask"), F.lit(True).alias("known"))
 
 
-def customer_order_stats(valid_lines: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """One row per customer with every raw order aggregate, in a single pass.
+class Aggregate(NamedTuple):
+    """A measure of a customer's lines, what it reads from them, and how partial results are put together."""
+    reads: tuple[str, ...]
+    column: Column
+    merge: Callable[[str], Column] = F.sum
+
+
+def line_aggregates() -> dict[str, Aggregate]:
+    """Every measure that is taken from order lines and the catalogue, except the most used payment method."""
+    return {
+        "frequency": Aggregate((), F.count(F.lit(1))),
+        "last_order": Aggregate(("order_day",), F.max("order_day"), F.max),
+        "first_order": Aggregate(("order_day",), F.min("order_day"), F.min),
+        "total_quantity": Aggregate(("quantity",), F.sum("quantity").cast("long")),
+        "spend": Aggregate(("final_price",), F.sum("final_price")),
+        "priced_lines": Aggregate(("final_price",), F.count("final_price")),
+        "max_order_value": Aggregate(("final_price",), F.max("final_price"), F.max),
+        "min_order_value": Aggregate(("final_price",), F.min("final_price"), F.min),
+        "discount_sum": Aggregate(("discount_pct",), F.sum("discount_pct").cast("long")),
+        "discount_lines": Aggregate(("discount_pct",), F.count("discount_pct")),
+        "discounted_lines": Aggregate(("discount_pct",), F.count_if(F.col("discount_pct") > 0)),
+        **{f"{ch.lower()}_lines": Aggregate(("channel",), F.count_if(F.col("channel") == ch)) for ch in ORDER_CHANNELS},
+        **{col: Aggregate(("category",), F.count_if(F.col("category") == cat)) for cat, col in FEATURE_CATEGORIES},
+        "keyword_mask": Aggregate(("keyword_mask",), F.bit_or("keyword_mask"), F.bit_or),
+        "known_product_lines": Aggregate(("known",), F.count_if(F.col("known"))),
+    }
+
+
+def customer_order_stats(valid_lines: DataFrame, products: DataFrame | None = None,
+                         wanted: Collection[str] | None = None) -> DataFrame:
+    """One row per customer with the raw order aggregates, in a single pass.
+
+    All measures that the columns of ``valid_lines`` allow are taken, or only those in ``wanted``.  With ``products``
+    the category counts are included; the catalogue is a small dimension, so Spark broadcasts it by its measured size
+    and the fact side is not shuffled for that join.
 
-    With ``products`` the category counts are included; the catalogue is a
-    small dimension, so Spark broadcasts it by its measured size and the fact
-    side is not shuffled for that join.
+    The most used payment method is found in two stages: lines are counted by customer and method, and the few rows
+    that are left of each customer are put together.  The largest count wins, ties go to the alphabetically first.
     """
+    have = {*valid_lines.columns, *(PRODUCT_MEASURES if products is not None else ())}
+    aggregates = {name: a for name, a in line_aggregates().items()
+                  if have.issuperset(a.reads) and (wanted is None or name in wanted)}
     lines = valid_lines
-    have = set(valid_lines.columns)
-    aggs = [
-        F.count(F.lit(1)).alias("frequency"),
-        F.max("order_day").alias("last_order"),
-        F.min("order_day").alias("first_order"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-    ]
-    if "final_price" in have:
-        aggs += [
-            F.sum("final_price").alias("spend"),
-            F.count("final_price").alias("priced_lines"),
-            F.max("final_price").alias("max_order_value"),
-            F.min("final_price").alias("min_order_value"),
-        ]
-    if "discount_pct" in have:
-        aggs += [
-            F.sum("discount_pct").cast("long").alias("discount_sum"),
-            F.count("discount_pct").alias("discount_lines"),
-            F.count_if(F.col("discount_pct") > 0).alias("discounted_lines"),
-        ]
-    if "channel" in have:
-        aggs += [F.count_if(F.col("channel") == ch).alias(f"{ch.lower()}_lines") for ch in ORDER_CHANNELS]
-    if "payment_method" in have:
-        aggs.append(F.mode("payment_method", True).alias("top_payment"))
-    if products is not None:
+    if any(c in PRODUCT_MEASURES for a in aggregates.values() for c in a.reads):
         lines = lines.join(product_categories(products), "product_id", "left")
-        aggs += [F.count_if(F.col("category") == cat).alias(col) for cat, col in FEATURE_CATEGORIES]
-        aggs += [F.bit_or("keyword_mask").alias("keyword_mask"), F.count_if(F.col("known")).alias("known_product_lines")]
-    return lines.groupBy("customer_id").agg(*aggs)
+    measures = [a.column.alias(name) for name, a in aggregates.items()]
+    if "payment_method" not in have or (wanted is not None and "top_payment" not in wanted):
+        return lines.groupBy("customer_id").agg(*measures) if measures else lines.select("customer_id").distinct()
+    by_method = lines.groupBy("customer_id", "payment_method").agg(F.count(F.lit(1)).alias("_lines"), *measures)
+    most_used = F.min(F.when(F.col("payment_method").isNotNull(), F.struct((-F.col("_lines")).alias("order"), "payment_method")))
+    merged = by_method.groupBy("customer_id").agg(*(a.merge(name).alias(name) for name, a in aggregates.items()),
+                                                  most_used["payment_method"].alias("top_payment"))
+    return merged.withColumn("spend", F.col("spend").cast("decimal(28,2)")) if "spend" in aggregates else merged
 
 
 def favorite_category_expr() -> Column:
@@ -85,31 +106,33 @@ def favorite_category_expr() -> Column:
     return expr
 
 
-def order_measures(stats: DataFrame) -> DataFrame:
-    """Add the rounded per-buyer measures that need no reference date (for the aggregates present)."""
-    have = set(stats.columns)
-    cols = {
-        "avg_days_between_orders": F.when(
+def order_columns() -> dict[str, Derived]:
+    """The rounded per-buyer measures that need no reference date."""
+    counts = tuple(f"{ch.lower()}_lines" for ch in ORDER_CHANNELS)
+    counted = sum((F.col(c) for c in counts[1:]), F.col(counts[0]))
+    return {
+        "avg_days_between_orders": Derived(("frequency", "last_order", "first_order"), F.when(
             F.col("frequency") >= 2,
-            half_up_ratio(F.datediff("last_order", "first_order"), F.col("frequency") - 1, 2)).otherwise(F.lit(0.0)),
+            half_up_ratio(F.datediff("last_order", "first_order"), F.col("frequency") - 1, 2)).otherwise(F.lit(0.0))),
+        "monetary": Derived(("spend",), F.coalesce(F.col("spend"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)")),
+        "avg_order_value": Derived(("spend", "priced_lines"), F.coalesce(
+            half_up_ratio(money_cents("spend"), F.col("priced_lines") * 100, 2), F.lit(0.0))),
+        "avg_discount_pct": Derived(("discount_sum", "discount_lines"), F.coalesce(
+            half_up_ratio("discount_sum", "discount_lines", 2), F.lit(0.0))),
+        "discount_usage_rate": Derived(("discounted_lines", "discount_lines"), F.coalesce(
+            half_up_ratio("discounted_lines", "discount_lines", 4), F.lit(0.0))),
+        "preferred_payment_method": Derived(("top_payment",), F.coalesce(F.col("top_payment"), F.lit(UNKNOWN))),
+        **{share: Derived(counts, F.coalesce(half_up_ratio(own, counted, 4), F.lit(0.0)))
+           for own, share in zip(counts, CHANNEL_SHARE_COLUMNS)},
+        "favorite_category": Derived(tuple(c for _, c in FEATURE_CATEGORIES), favorite_category_expr()),
     }
-    if "spend" in have:
-        cols["monetary"] = F.coalesce(F.col("spend"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)")
-        cols["avg_order_value"] = F.coalesce(
-            half_up_ratio(money_cents("spend"), F.col("priced_lines") * 100, 2), F.lit(0.0))
-    if "discount_sum" in have:
-        cols["avg_discount_pct"] = F.coalesce(half_up_ratio("discount_sum", "discount_lines", 2), F.lit(0.0))
-        cols["discount_usage_rate"] = F.coalesce(half_up_ratio("discounted_lines", "discount_lines", 4), F.lit(0.0))
-    if "top_payment" in have:
-        cols["preferred_payment_method"] = F.coalesce(F.col("top_payment"), F.lit(UNKNOWN))
-    if f"{ORDER_CHANNELS[0].lower()}_lines" in have:
-        counted = sum((F.col(f"{ch.lower()}_lines") for ch in ORDER_CHANNELS[1:]),
-                      F.col(f"{ORDER_CHANNELS[0].lower()}_lines"))
-        for ch, share in zip(ORDER_CHANNELS, CHANNEL_SHARE_COLUMNS):
-            cols[share] = F.coalesce(half_up_ratio(f"{ch.lower()}_lines", counted, 4), F.lit(0.0))
-    if FEATURE_CATEGORIES[0][1] in have:
-        cols["favorite_category"] = favorite_category_expr()
-    return stats.withColumns(cols)
+
+
+def order_measures(stats: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+    """Add the per-buyer measures that the aggregates in ``stats`` allow, or only those in ``wanted``."""
+    have = set(stats.columns)
+    possible = {n: d for n, d in order_columns().items() if have.issuperset(d.reads)}
+    return derive(stats, possible, None if wanted is None else wanted)
 
 
 def reference_date(df: DataFrame, last_col: str = "last_order", days_after: int = 1,
@@ -132,10 +155,58 @@ def cohort_columns(cohort: DataFrame) -> DataFrame:
             .select("customer_id", "_c.story_type", "_c.journey_stage", "_c.engagement_level"))
 
 
+SHOPPER_COLUMNS = ("persona", "join_date", "is_story_customer", "story_customer_id", "preferred_channel")
+COHORT_COLUMNS = ("story_type", "journey_stage", "engagement_level")
+
+
+def feature_columns(ref: Column) -> dict[str, Derived]:
+    """The features of every shopper, buyer or not, as of the date ``ref``, which comes from ``last_order``."""
+    is_buyer = F.col("last_order").isNotNull()
+    tenure = F.datediff(ref, F.col("join_date"))
+    zero = {c: F.lit(0).cast("long") for c in ("frequency", "total_quantity", *(c for _, c in FEATURE_CATEGORIES))}
+    zero |= {c: F.lit(0.0) for c in ("avg_order_value", "avg_discount_pct", "discount_usage_rate", *CHANNEL_SHARE_COLUMNS,
+                                     "avg_days_between_orders")}
+    zero |= {"monetary": F.lit(0).cast("decimal(18,2)"), "preferred_payment_method": F.lit(UNKNOWN), "favorite_category": F.lit(UNKNOWN)}
+    return {
+        **{c: Derived((c,), F.coalesce(F.col(c), nothing)) for c, nothing in zero.items()},
+        "is_story_customer": Derived(("is_story_customer",), F.coalesce(F.col("is_story_customer").cast("int"), F.lit(0))),
+        "preferred_channel": Derived(("preferred_channel",), clean_upper("preferred_channel")),
+        "story_customer_id": Derived(("story_customer_id",), blank_to_null("story_customer_id")),
+        "customer_tenure_days": Derived(("join_date", "last_order"), tenure),
+        "recency_days": Derived(("join_date", "last_order"),
+                                F.when(is_buyer, F.datediff(ref, F.col("last_order"))).otherwise(tenure)),
+        "days_since_last_order": Derived(("last_order", "recency_days"),
+                                         F.when(is_buyer, F.col("recency_days")).otherwise(F.lit(0))),
+        "orders_per_month": Derived(("frequency", "customer_tenure_days"), F.when(
+            F.col("customer_tenure_days") > 0,
+            half_up_ratio(F.col("frequency") * 30, "customer_tenure_days", 3)).otherwise(F.lit(0.0))),
+    }
+
+
+def stored_columns(wanted: Collection[str] | None = None) -> set[str]:
+    """The aggregates and shopper columns that the features in ``wanted`` (default: all) are computed from."""
+    graph = feature_columns(F.lit(None).cast("date"))
+    everything = (*graph, *order_columns(), *line_aggregates(), *SHOPPER_COLUMNS, *COHORT_COLUMNS)
+    return needed(graph, everything if wanted is None else wanted)
+
+
+def line_columns(wanted: Collection[str] | None = None) -> tuple[str, ...]:
+    """The columns of the order lines that the features in ``wanted`` (default: all) are computed from."""
+    names, aggregates = needed(order_columns(), stored_columns(wanted)), line_aggregates()
+    read = {c for name in names if name in aggregates for c in aggregates[name].reads}
+    if "top_payment" in names:
+        read.add("payment_method")
+    if read.intersection(PRODUCT_MEASURES):
+        read.add("product_id")
+    return ("order_id", "customer_id", "order_date", "quantity",
+            *(c for c in ("product_id", "final_price", "discount_pct", "channel", "payment_method") if c in read))
+
+
 def customer_feature_frame(shoppers: DataFrame, valid_lines: DataFrame, cohort: DataFrame,
                            products: DataFrame, as_of: date | None = None,
-                           materialise: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Every feature for every shopper, plus the internal columns later rules use.
+                           materialise: Callable[[DataFrame], DataFrame] | None = None,
+                           wanted: Collection[str] | None = None) -> DataFrame:
+    """Every feature for every shopper, plus the internal columns later rules use; or only those in ``wanted``.
 
     ``valid_lines`` are distinct, parseable lines of any customer; lines of
     customers missing from the master drop out in the join and do not move
@@ -144,39 +215,22 @@ def customer_feature_frame(shoppers: DataFrame, valid_lines: DataFrame, cohort:
     before the reference date is taken from it, so the order lines are
     aggregated once rather than again for the date.
     """
-    shop = distinct_shoppers(
-        shoppers, ["persona", "join_date", "is_story_customer", "story_customer_id", "preferred_channel"])
-    stats = order_measures(customer_order_stats(valid_lines, products))
-    joined = shop.join(stats, "customer_id", "left")
+    stored = stored_columns(wanted)
+    shop = distinct_shoppers(shoppers, [c for c in SHOPPER_COLUMNS if c in stored])
+    aggregates = needed(order_columns(), stored)
+    stats = order_measures(customer_order_stats(valid_lines, products, aggregates), stored)
+    joined = shop.join(stats.select("customer_id", *(c for c in stats.columns if c in stored and c != "customer_id")), "customer_id", "left")
     if materialise is not None:
         joined = materialise(joined)
-    buyers = joined.where(F.col("last_order").isNotNull())
-    ref = reference_date(buyers, as_of=as_of)
-    is_buyer = F.col("last_order").isNotNull()
-    tenure = F.datediff(ref, F.col("join_date"))
-    recency = F.when(is_buyer, F.datediff(ref, F.col("last_order"))).otherwise(tenure)
-    zero_long = ["frequency", "total_quantity", *[c for _, c in FEATURE_CATEGORIES]]
-    zero_double = ["avg_order_value", "avg_discount_pct", "discount_usage_rate", *CHANNEL_SHARE_COLUMNS,
-                   "avg_days_between_orders"]
-    out = joined.withColumns({
-        **{c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in zero_long},
-        **{c: F.coalesce(F.col(c), F.lit(0.0)) for c in zero_double},
-        "monetary": F.coalesce(F.col("monetary"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)"),
-        "preferred_payment_method": F.coalesce(F.col("preferred_payment_method"), F.lit(UNKNOWN)),
-        "favorite_category": F.coalesce(F.col("favorite_category"), F.lit(UNKNOWN)),
-        "is_story_customer": F.coalesce(F.col("is_story_customer").cast("int"), F.lit(0)),
-        "preferred_channel": clean_upper("preferred_channel"),
-        "story_customer_id": blank_to_null("story_customer_id"),
-        "customer_tenure_days": tenure,
-        "recency_days": recency,
-        "days_since_last_order": F.when(is_buyer, recency).otherwise(F.lit(0)),
-    })
-    out = out.withColumn(
-        "orders_per_month",
-        F.when(F.col("customer_tenure_days") > 0,
-               half_up_ratio(F.col("frequency") * 30, "customer_tenure_days", 3)).otherwise(F.lit(0.0)))
-    members = out.join(cohort_columns(cohort), "customer_id", "left")
-    return members.withColumns({c: F.coalesce(c, F.lit(UNKNOWN)) for c in ("story_type", "journey_stage", "engagement_level")})
+    ref = F.lit(None).cast("date")
+    if "last_order" in stored:
+        ref = reference_date(joined.where(F.col("last_order").isNotNull()), as_of=as_of)
+    out = derive(joined, feature_columns(ref), wanted)
+    members = [c for c in COHORT_COLUMNS if c in stored]
+    if not members:
+        return out
+    out = out.join(cohort_columns(cohort).select("customer_id", *members), "customer_id", "left")
+    return out.withColumns({c: F.coalesce(c, F.lit(UNKNOWN)) for c in members})
 
 
 def buyer_stats_with_recency(valid_lines: DataFrame, products: DataFrame | None = None,

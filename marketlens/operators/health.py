@@ -12,20 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import HEALTH_BANDS, HealthRules
+from marketlens.operators.derived import Derived, derive
 
 HEALTH_COLUMNS = ("customer_id", "health_score", "health_status", "days_since_last_order", "total_orders",
                   "total_spend", "lifecycle_stage", "lifecycle_reason", "health_reason")
 
 
-def health_inputs(frame: DataFrame, rules: HealthRules = HealthRules(), feature_offset_days: int = 1) -> DataFrame:
-    """Add ``h_days``, ``h_orders`` and ``h_spend`` (all null for non-buyers) to the feature frame."""
-    buyer = F.col("last_order").isNotNull()
-    shift = rules.reference_buffer_days - feature_offset_days
-    return frame.withColumns({
-        "h_days": F.when(buyer, F.col("recency_days") + shift),
-        "h_orders": F.when(buyer, F.col("frequency")),
-        "h_spend": F.when(buyer, F.coalesce(F.col("spend"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)")),
-    })
+#: What the health table is made of, besides customer_id.
+HEALTH_INPUTS = ("health_score", "health_status", "h_days", "h_orders", "h_spend", "lifecycle_stage", "lifecycle_reason",
+                 "health_reason")
 
 
 def health_score_expr(rules: HealthRules = HealthRules()) -> Column:
@@ -83,13 +78,27 @@ def lifecycle_expr(rules: HealthRules = HealthRules()) -> Column:
             .otherwise(st("ACTIVE", "Buying without a stronger lifecycle signal.")))
 
 
+def health_columns(rules: HealthRules = HealthRules(), feature_offset_days: int = 1) -> dict[str, Derived]:
+    """Health from the feature frame and ``clv_tier``; ``h_days``, ``h_orders`` and ``h_spend`` are null for non-buyers."""
+    buyer = F.col("last_order").isNotNull()
+    shift = rules.reference_buffer_days - feature_offset_days
+    return {
+        "h_days": Derived(("last_order", "recency_days"), F.when(buyer, F.col("recency_days") + shift)),
+        "h_orders": Derived(("last_order", "frequency"), F.when(buyer, F.col("frequency"))),
+        "h_spend": Derived(("last_order", "spend"), F.when(
+            buyer, F.coalesce(F.col("spend"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)"))),
+        "health_score": Derived(("h_days", "h_orders", "clv_tier"), health_score_expr(rules)),
+        "health_status": Derived(("health_score",), health_band_expr(rules)),
+        "health_reason": Derived(("health_status", "health_score"), health_reason_expr()),
+        "lifecycle_why": Derived(("h_days", "h_orders", "health_status"), lifecycle_expr(rules)),
+        "lifecycle_stage": Derived(("lifecycle_why",), F.col("lifecycle_why.stage")),
+        "lifecycle_reason": Derived(("lifecycle_why",), F.col("lifecycle_why.reason")),
+    }
+
+
 def customer_health(scored: DataFrame, rules: HealthRules = HealthRules(), feature_offset_days: int = 1) -> DataFrame:
     """Health columns added to a scored feature frame (needs clv_tier)."""
-    df = health_inputs(scored, rules, feature_offset_days)
-    df = df.withColumn("health_score", health_score_expr(rules))
-    df = df.withColumn("health_status", health_band_expr(rules))
-    df = df.withColumns({"_life": lifecycle_expr(rules), "health_reason": health_reason_expr()})
-    return df.withColumns({"lifecycle_stage": F.col("_life.stage"), "lifecycle_reason": F.col("_life.reason")}).drop("_life")
+    return derive(scored, health_columns(rules, feature_offset_days))
 
 
 def health_table(health: DataFrame) -> DataFrame:

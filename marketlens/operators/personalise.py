@@ -6,16 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import BAND_OFFER_PREFIX, GENERAL_STORY, STORY_RULES
+from marketlens.operators.derived import Derived, derive
 from marketlens.operators.stories import story_decision
 
 PERSONALISED_COLUMNS = ("customer_id", "story_segment", "health_status", "lifecycle_stage", "campaign_name",
                         "offer", "channel", "message")
 
 
+def story_columns() -> dict[str, Derived]:
+    """The story struct ``_story`` for buyers with a catalogue product, null otherwise."""
+    buyer = F.coalesce(F.col("known_product_lines"), F.lit(0)) > 0
+    return {"_story": Derived(("known_product_lines", "keyword_mask"), F.when(buyer, story_decision()))}
+
+
 def with_story(frame: DataFrame) -> DataFrame:
-    """Add the story struct ``_story`` for buyers with a catalogue product, null otherwise."""
-    return frame.withColumn(
-        "_story", F.when(F.coalesce(F.col("known_product_lines"), F.lit(0)) > 0, story_decision()))
+    """Add the story of each customer to a feature frame."""
+    return derive(frame, story_columns())
 
 
 def _story_lookup(col: Column, pick: int) -> Column:

@@ -70,6 +70,10 @@ def customer_profile(shoppers: DataFrame, top_cities: int = 10) -> DataFrame:
     return out.unionByName(span)
 
 
+#: The features that the summary is made of.
+SUMMARISED = ("frequency", "story_customer_id", "recency_days", "monetary", "orders_per_month", "customer_tenure_days")
+
+
 def feature_summary(features: DataFrame) -> DataFrame:
     """Customers, buyers, cohort members; means over buyers and mean tenure over everyone (2 places)."""
     buyer = F.col("frequency") > 0

@@ -16,6 +16,7 @@ from marketlens.config import (
     SEGMENT_TABLE, ScoringRules,
 )
 from marketlens.functions import strip_blanks
+from marketlens.operators.derived import Derived, derive
 
 INTELLIGENCE_COLUMNS = (
     "customer_id", "segment", "churn_risk", "clv_tier", "recommended_offer", "recommended_channel",
@@ -140,25 +141,39 @@ def campaign_decision() -> Column:
     ], ("Awareness", "CAMPAIGN_AWARENESS", "No urgent need, so the customer hears about new arrivals."))
 
 
+def decision_columns(rules: ScoringRules = ScoringRules()) -> dict[str, Derived]:
+    """Every decision as a label column plus ``*_why`` structs with code and reason, and the paragraph that sums them up."""
+    def label(why: str) -> Derived:
+        return Derived((why,), F.col(f"{why}.label"))
+
+    parts = decision_sentences(rules)
+    present = sum((F.when(p.isNotNull(), 1).otherwise(0) for p in parts[1:]), F.when(parts[0].isNotNull(), 1).otherwise(0))
+    told = ("churn_risk", "churn_why", "clv_tier", "clv_why", "frequency", "story_customer_id", "recommended_campaign_type",
+            "campaign_why", "recommended_channel", "channel_why")
+    return {
+        "segment": Derived(("recency_days", "persona", "frequency"), segment_expr(rules)),
+        "churn_why": Derived(("recency_days", "orders_per_month", "customer_tenure_days", "frequency"), churn_decision(rules)),
+        "churn_risk": label("churn_why"),
+        "clv_points": Derived(("monetary", "frequency", "avg_order_value", "orders_per_month", "customer_tenure_days"), clv_points_expr(rules)),
+        "clv_why": Derived(("clv_points",), clv_decision(rules)),
+        "clv_tier": label("clv_why"),
+        "channel_why": Derived(("engagement_level", "preferred_channel", "preferred_payment_method", "persona"), channel_decision()),
+        "recommended_channel": label("channel_why"),
+        "recommended_offer": Derived(("churn_risk", "clv_tier", "favorite_category", "segment"), offer_expr()),
+        "campaign_priority": Derived(("story_customer_id", "churn_risk", "clv_tier", "monetary"), priority_expr(rules)),
+        "campaign_why": Derived(("churn_risk", "clv_tier", "segment"), campaign_decision()),
+        "recommended_campaign_type": label("campaign_why"),
+        "decision_reason": Derived(told, F.concat_ws(" ", *parts)),
+        "sentences": Derived(told, present.cast("int")),
+    }
+
+
+_PARAGRAPH = ("decision_reason", "sentences")
+
+
 def score_customers(features: DataFrame, rules: ScoringRules = ScoringRules()) -> DataFrame:
     """Add every decision as a label column plus ``*_why`` structs with code and reason."""
-    df = features.withColumns({
-        "segment": segment_expr(rules),
-        "churn_why": churn_decision(rules),
-        "clv_points": clv_points_expr(rules),
-    })
-    df = df.withColumns({"churn_risk": F.col("churn_why.label"), "clv_why": clv_decision(rules)})
-    df = df.withColumns({
-        "clv_tier": F.col("clv_why.label"),
-        "channel_why": channel_decision(),
-    })
-    df = df.withColumns({
-        "recommended_offer": offer_expr(),
-        "recommended_channel": F.col("channel_why.label"),
-        "campaign_priority": priority_expr(rules),
-        "campaign_why": campaign_decision(),
-    })
-    return df.withColumn("recommended_campaign_type", F.col("campaign_why.label"))
+    return derive(features, {n: d for n, d in decision_columns(rules).items() if n not in _PARAGRAPH})
 
 
 def decision_sentences(rules: ScoringRules = ScoringRules()) -> list[Column]:
@@ -176,9 +191,8 @@ def decision_sentences(rules: ScoringRules = ScoringRules()) -> list[Column]:
 
 
 def with_decision_reason(scored: DataFrame, rules: ScoringRules = ScoringRules()) -> DataFrame:
-    parts = decision_sentences(rules)
-    present = sum((F.when(p.isNotNull(), 1).otherwise(0) for p in parts[1:]), F.when(parts[0].isNotNull(), 1).otherwise(0))
-    return scored.withColumns({"decision_reason": F.concat_ws(" ", *parts), "sentences": present.cast("int")})
+    """Add the explanatory paragraph and how many sentences it has."""
+    return derive(scored, {n: d for n, d in decision_columns(rules).items() if n in _PARAGRAPH})
 
 
 def rule_reasons(scored: DataFrame) -> DataFrame:

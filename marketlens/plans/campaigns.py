@@ -15,7 +15,7 @@ from marketlens.plans.customers import CustomerModel
 from marketlens.session import materialiser, rebalanced, work_path
 from marketlens.sources.tables import Tables
 
-INTELLIGENCE_FIELDS = ("customer_id", "segment", "churn_risk", "clv_tier", "campaign_priority", "recommended_channel",
+INTELLIGENCE_FIELDS = ("segment", "churn_risk", "clv_tier", "campaign_priority", "recommended_channel",
                        "recommended_offer")
 
 
@@ -41,8 +41,8 @@ class CampaignModel:
 
     def intelligence(self) -> DataFrame:
         if self._intel is None:
-            scored = CustomerModel(self.spark, self.tables.base_dir, tables=self.tables).scored()
-            self._intel = materialiser(self.spark, "intelligence")(scored.select(*INTELLIGENCE_FIELDS))
+            customers = CustomerModel(self.spark, self.tables.base_dir, tables=self.tables)
+            self._intel = materialiser(self.spark, "intelligence")(customers.columns(*INTELLIGENCE_FIELDS))
         return self._intel
 
     def resolved(self) -> DataFrame:

@@ -15,24 +15,21 @@ from pyspark.sql import functions as F
 
 from marketlens.config import FEATURE_CATEGORIES
 from marketlens.operators import quality, repeat_buying
+from marketlens.operators.derived import derive, needed
 from marketlens.operators.duplicates import duplicate_customers as same_person
 from marketlens.operators.features import (
-    CHANNEL_SHARE_COLUMNS, FEATURE_COLUMNS, buyer_stats_with_recency, customer_feature_frame,
+    CHANNEL_SHARE_COLUMNS, FEATURE_COLUMNS, buyer_stats_with_recency, customer_feature_frame, line_columns,
 )
-from marketlens.operators.health import customer_health, health_distribution as band_counts, health_table
+from marketlens.operators.health import HEALTH_INPUTS, health_columns, health_distribution as band_counts, health_table
 from marketlens.operators.orders import distinct_shoppers, line_problem, net_price, typed_order_lines, valid_order_lines
-from marketlens.operators.personalise import PERSONALISED_COLUMNS, personalised_campaigns, with_story
+from marketlens.operators.personalise import PERSONALISED_COLUMNS, personalised_campaigns, story_columns
 from marketlens.operators.scoring import (
-    INTELLIGENCE_COLUMNS, rule_reasons as explode_reasons, score_customers, with_decision_reason,
+    INTELLIGENCE_COLUMNS, decision_columns, rule_reasons as explode_reasons, score_customers, with_decision_reason,
 )
 from marketlens.operators.stories import STORY_COLUMNS
 from marketlens.session import materialiser, work_path
 from marketlens.sources.tables import Tables
 
-FEATURE_LINE_COLUMNS = ("order_id", "customer_id", "order_date", "product_id", "quantity", "final_price",
-                        "discount_pct", "channel", "payment_method")
-
-
 class CustomerModel:
     """The lazily built per-customer frames shared by the customer jobs."""
 
@@ -43,21 +40,27 @@ class CustomerModel:
         self.as_of = as_of
         self._frame = None
 
-    def valid_lines(self) -> DataFrame:
-        return valid_order_lines(self.tables.order_lines, FEATURE_LINE_COLUMNS)
+    def _features(self, wanted: set[str] | None) -> DataFrame:
+        t = self.tables
+        return customer_feature_frame(t.shoppers, valid_order_lines(t.order_lines, line_columns(wanted)), t.showcase_cohort,
+                                      t.products, self.as_of, materialiser(self.spark, "customer-aggregates"), wanted)
 
     def frame(self) -> DataFrame:
+        """Every feature, computed and stored once."""
         if self._frame is None:
-            t = self.tables
-            self._frame = customer_feature_frame(t.shoppers, self.valid_lines(), t.showcase_cohort, t.products,
-                                                 self.as_of, materialiser(self.spark, "customer-aggregates"))
+            self._frame = self._features(None)
         return self._frame
 
     def scored(self) -> DataFrame:
         return with_decision_reason(score_customers(self.frame()))
 
-    def health(self) -> DataFrame:
-        return customer_health(self.scored())
+    def columns(self, *wanted: str) -> DataFrame:
+        """customer_id and the ``wanted`` features, decisions, health columns or story of every shopper.
+
+        Only what these columns are computed from is read from the tables, aggregated and stored.
+        """
+        graph = {**decision_columns(), **health_columns(), **story_columns()}
+        return derive(self._features(needed(graph, wanted)), graph, wanted).select("customer_id", *wanted)
 
 
 def shopper_lines(t: Tables, columns) -> DataFrame:
@@ -137,13 +140,12 @@ def favorite_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lifecycle_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tenure, days since the last order and mean gap between lines per shopper."""
-    return CustomerModel(spark, base_dir).frame().select(
-        "customer_id", "customer_tenure_days", "days_since_last_order", "avg_days_between_orders")
+    return CustomerModel(spark, base_dir).columns("customer_tenure_days", "days_since_last_order", "avg_days_between_orders")
 
 
 def purchase_velocity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines per 30 days of tenure per shopper."""
-    return CustomerModel(spark, base_dir).frame().select("customer_id", "orders_per_month")
+    return CustomerModel(spark, base_dir).columns("orders_per_month")
 
 
 # ---------------------------------------------------------------- published tables
@@ -190,19 +192,19 @@ def customer_features_build(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_intelligence_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every customer and publish the validated intelligence table."""
     model = CustomerModel(spark, base_dir)
-    intel = _publish(spark, model.scored().select(*INTELLIGENCE_COLUMNS), "customer-intelligence")
+    intel = _publish(spark, model.columns(*INTELLIGENCE_COLUMNS[1:]), "customer-intelligence")
     _raise_on_failed_checks(quality.audit_intelligence(intel, model.tables.shoppers), "customer intelligence")
     return intel
 
 
 def customer_health_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish health score, band and lifecycle stage with reasons for every customer."""
-    return _publish(spark, health_table(CustomerModel(spark, base_dir).health()), "customer-health")
+    return _publish(spark, health_table(CustomerModel(spark, base_dir).columns(*HEALTH_INPUTS)), "customer-health")
 
 
 def purchase_story_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the life-stage story of every buyer of a catalogue product."""
-    framed = with_story(CustomerModel(spark, base_dir).frame()).where(F.col("_story").isNotNull())
+    framed = CustomerModel(spark, base_dir).columns("_story").where(F.col("_story").isNotNull())
     stories = framed.select(
         "customer_id", F.col("_story.segment").alias("story_segment"), F.col("_story.stage").alias("story_stage"),
         F.col("_story.campaign").alias("recommended_campaign"), F.col("_story.reason").alias("story_reason"))
@@ -211,7 +213,8 @@ def purchase_story_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def personalised_campaign_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish a campaign, offer, channel and message for every customer."""
-    df = personalised_campaigns(with_story(CustomerModel(spark, base_dir).health()))
+    df = personalised_campaigns(CustomerModel(spark, base_dir).columns(
+        "_story", "health_status", "lifecycle_stage", "recommended_channel"))
     return _publish(spark, df.select(*PERSONALISED_COLUMNS), "personalised-campaigns")
 
 
@@ -219,64 +222,64 @@ def personalised_campaign_build(spark: SparkSession, base_dir: str) -> DataFrame
 
 def customer_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment of each customer."""
-    return CustomerModel(spark, base_dir).scored().select("customer_id", "segment")
+    return CustomerModel(spark, base_dir).columns("segment")
 
 
 def churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn risk of each customer."""
-    return CustomerModel(spark, base_dir).scored().select("customer_id", "churn_risk")
+    return CustomerModel(spark, base_dir).columns("churn_risk")
 
 
 def clv_tier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifetime-value points and tier of each customer."""
-    return CustomerModel(spark, base_dir).scored().select("customer_id", "clv_points", "clv_tier")
+    return CustomerModel(spark, base_dir).columns("clv_points", "clv_tier")
 
 
 def recommended_offer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Offer of each customer."""
-    return CustomerModel(spark, base_dir).scored().select("customer_id", "recommended_offer")
+    return CustomerModel(spark, base_dir).columns("recommended_offer")
 
 
 def recommended_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Contact channel of each customer."""
-    return CustomerModel(spark, base_dir).scored().select("customer_id", "recommended_channel")
+    return CustomerModel(spark, base_dir).columns("recommended_channel")
 
 
 def campaign_priority(spark: SparkSession, base_dir: str) -> DataFrame:
     """Campaign priority of each customer."""
-    return CustomerModel(spark, base_dir).scored().select("customer_id", "campaign_priority")
+    return CustomerModel(spark, base_dir).columns("campaign_priority")
 
 
 def campaign_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Campaign type of each customer."""
-    return CustomerModel(spark, base_dir).scored().select("customer_id", "recommended_campaign_type")
+    return CustomerModel(spark, base_dir).columns("recommended_campaign_type")
 
 
 def rule_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
     """Branch code and reason of each customer's churn, value, channel and campaign decision."""
-    return explode_reasons(CustomerModel(spark, base_dir).scored())
+    return explode_reasons(CustomerModel(spark, base_dir).columns("churn_why", "clv_why", "channel_why", "campaign_why"))
 
 
 def decision_reason(spark: SparkSession, base_dir: str) -> DataFrame:
     """The explanatory paragraph of each customer and how many sentences it has."""
-    return CustomerModel(spark, base_dir).scored().select("customer_id", "decision_reason", "sentences")
+    return CustomerModel(spark, base_dir).columns("decision_reason", "sentences")
 
 
 def health_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Health score of each customer."""
-    return CustomerModel(spark, base_dir).health().select("customer_id", "health_score")
+    return CustomerModel(spark, base_dir).columns("health_score")
 
 
 def health_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Health score and band of each customer."""
-    return CustomerModel(spark, base_dir).health().select("customer_id", "health_score", "health_status")
+    return CustomerModel(spark, base_dir).columns("health_score", "health_status")
 
 
 def lifecycle_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifecycle stage of each customer."""
-    return CustomerModel(spark, base_dir).health().select("customer_id", "lifecycle_stage")
+    return CustomerModel(spark, base_dir).columns("lifecycle_stage")
 
 
 def health_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers per health band, empty bands included."""
-    return band_counts(CustomerModel(spark, base_dir).health())
+    return band_counts(CustomerModel(spark, base_dir).columns("health_status"))

@@ -238,7 +238,7 @@ def load_intelligence(text_rows: DataFrame) -> DataFrame:
 def intelligence_load_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the intelligence table as text, read it back in file order and keep one row per customer."""
     path = work_path(spark, "intelligence-text")
-    intel = CustomerModel(spark, base_dir).scored().select(*INTELLIGENCE_COLUMNS)
+    intel = CustomerModel(spark, base_dir).columns(*INTELLIGENCE_COLUMNS[1:])
     # files are not read in the order in which they were written, so the order is written with the rows
     tx.write_csv(intel.withColumn("seq", F.monotonically_increasing_id()), path)
     text = tx.read_csv_strings(spark, path).withColumn("seq", F.col("seq").cast("long"))

@@ -30,18 +30,17 @@ def customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cohort counts and mean behaviour over buyers."""
-    return reports.feature_summary(CustomerModel(spark, base_dir).frame().select(*FEATURE_COLUMNS))
+    return reports.feature_summary(CustomerModel(spark, base_dir).columns(*reports.SUMMARISED))
 
 
 def top_favorite_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five most common favourite categories."""
-    return reports.top_favorite_categories(CustomerModel(spark, base_dir).frame().select(*FEATURE_COLUMNS))
+    return reports.top_favorite_categories(CustomerModel(spark, base_dir).columns("favorite_category"))
 
 
 def intelligence_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and share of each value of six intelligence labels."""
-    intel = CustomerModel(spark, base_dir).scored().select(*INTELLIGENCE_COLUMNS)
-    return reports.label_distribution(intel, LABEL_COLUMNS)
+    return reports.label_distribution(CustomerModel(spark, base_dir).columns(*LABEL_COLUMNS), LABEL_COLUMNS)
 
 
 def audit_customers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def audit_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def audit_intelligence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checks of the intelligence table."""
     model = CustomerModel(spark, base_dir)
-    return quality.audit_intelligence(model.scored().select(*INTELLIGENCE_COLUMNS), model.tables.shoppers)
+    return quality.audit_intelligence(model.columns(*INTELLIGENCE_COLUMNS[1:]), model.tables.shoppers)
 
 
 def cohort_sample(spark: SparkSession, base_dir: str, plan: CohortPlan = CohortPlan()) -> DataFrame:
