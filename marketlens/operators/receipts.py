@@ -65,17 +65,35 @@ def new_receipts(candidates: DataFrame, held: DataFrame) -> DataFrame:
     return candidates.join(held.select("receipt_id"), "receipt_id", "left_anti").select(*LEDGER_COLUMNS)
 
 
-def status_struct() -> Column:
-    """Ordering key of a receipt for the furthest stage: rank, then time, then FAILED over DELIVERED."""
-    return F.struct(stage_rank(F.col("event")).alias("rank"), F.col("event_timestamp").alias("ts"),
-                    (F.col("event") == "FAILED").cast("int").alias("failed"), F.col("event").alias("event"))
+# A status key is one whole number: the stage in its highest bits, then microseconds since the year 0, then FAILED.
+_TIME_BITS, _YEAR_0 = 59, 62_167_219_200_000_000
+
+
+def status_key() -> Column:
+    """A number that orders receipts by stage, then time, then FAILED over DELIVERED.
+
+    A largest number is found by hash aggregates alone, where a largest struct would need sorted rows.
+    """
+    time = F.unix_micros("event_timestamp") + F.lit(_YEAR_0)
+    return (F.shiftleft(stage_rank(F.col("event")).cast("long"), _TIME_BITS + 1)
+            .bitwiseOR(F.shiftleft(time, 1)).bitwiseOR((F.col("event") == "FAILED").cast("long")))
+
+
+def status_of(statuses: DataFrame) -> DataFrame:
+    """(communication_id, status, stage_rank, status_at) from each message's largest ``status_key``."""
+    key = F.col("status_key")
+    rank = F.shiftright(key, _TIME_BITS + 1).cast("int")
+    status = F.lit(None).cast("string")
+    for name, stage in EVENT_STAGES:
+        failed = F.lit(int(name == "FAILED")).cast("long")
+        status = F.when((rank == stage) & (key.bitwiseAND(F.lit(1).cast("long")) == failed), F.lit(name)).otherwise(status)
+    time = F.shiftright(key, 1).bitwiseAND(F.lit((1 << _TIME_BITS) - 1)) - F.lit(_YEAR_0)
+    return statuses.select("communication_id", status.alias("status"), rank.alias("stage_rank"), F.timestamp_micros(time).alias("status_at"))
 
 
 def latest_status(ledger: DataFrame) -> DataFrame:
     """Furthest stage per message; arrival order never matters and a later, lower stage never lowers it."""
-    return (ledger.groupBy("communication_id").agg(F.max(status_struct()).alias("s"))
-            .select("communication_id", F.col("s.event").alias("status"), F.col("s.rank").alias("stage_rank"),
-                    F.col("s.ts").alias("status_at")))
+    return status_of(ledger.groupBy("communication_id").agg(F.max(status_key()).alias("status_key")))
 
 
 def event_distribution(ledger: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from marketlens.plans.customers import CustomerModel
 from marketlens.plans.measurement import ledger_of
 from marketlens.session import materialiser, rebalanced, work_path
 from marketlens.sources import textfiles as tx
-from marketlens.sources.ledger import read_ledger
+from marketlens.sources.ledger import append_receipts, read_ledger
 from marketlens.sources.tables import REQUIRED, SCHEMAS, Tables
 
 NEIGHBOURS_SCHEMA = T.StructType([
@@ -164,8 +164,8 @@ def receipt_ledger_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
         raise RuntimeError(f"a ledger location that does not exist yet should read as empty: {path}")
     ledger = materialiser(spark, "ledger")(ledger_of(spark, base_dir))
     half = F.pmod(F.xxhash64("receipt_id"), F.lit(2)) == 0
-    ledger.where(half).write.mode("append").parquet(path)
-    ledger.where(~half).write.mode("append").parquet(path)
+    append_receipts(spark, path, ledger.where(half))
+    append_receipts(spark, path, ledger.where(~half))
     return read_ledger(spark, path).select(*LEDGER_COLUMNS)
 
 

@@ -1,35 +1,20 @@
-"""Structured Streaming twins of the receipt jobs.
+"""Ingest of delivery callbacks that arrive as files in a landing folder.
 
-Callbacks arrive as files in a landing folder.  Each stream reuses the batch
-expressions (normalisation, receipt ids, stage ordering), keeps its progress
-in a checkpoint folder and can be stopped and restarted at any point:
-
-* the ledger stream de-duplicates receipt ids in the state store and appends
-  to a Parquet file sink, whose commit log makes every batch exactly-once;
-  invalid callbacks go to their own quarantine sink;
-* the status stream keeps the furthest stage per message; since a status
-  only ever moves up, the stored updates collapse with the same ``max``;
-* the funnel stream de-duplicates receipts, then keeps event counts per
-  (campaign, message); updated rows are written per batch id, so a replayed
-  batch overwrites its own output instead of adding to it.
-
-De-duplication is exact by default: the state store holds every receipt id
-seen.  Passing ``lateness`` (for example ``"11 days"``) bounds that state
-with a watermark on the event time; callbacks later than that are dropped.
+The stream keeps its progress in a checkpoint folder and can be stopped and restarted at any point.  Each batch is
+appended to the ledger store, which knows by event date what it already holds.  So no state is kept in memory, however
+long the stream runs and however late a callback comes, and a replayed batch adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.config import Namespaces
-from marketlens.operators import funnel as fn
 from marketlens.operators import receipts as rc
+from marketlens.sources.ledger import append_receipts
 from marketlens.sources.tables import SCHEMAS
 
-
 # Landed files one micro-batch may take: large enough that a busy landing folder is drained in few batches,
 # bounded so one batch never has to list and read the whole backlog at once.
 FILES_PER_BATCH = 1000
@@ -41,99 +26,18 @@ def callback_stream(spark: SparkSession, landing: str, files_per_batch: int = FI
             .parquet(landing))
 
 
-def _deduplicated(valid: DataFrame, lateness: str | None) -> DataFrame:
-    if lateness:
-        return valid.withWatermark("event_timestamp", lateness).dropDuplicatesWithinWatermark(["receipt_id"])
-    return valid.dropDuplicates(["receipt_id"])
-
-
 def start_ledger_ingest(spark: SparkSession, landing: str, ledger: str, quarantine: str, checkpoint: str,
-                        ns: Namespaces = Namespaces(), lateness: str | None = None,
-                        available_now: bool = True) -> list[StreamingQuery]:
+                        ns: Namespaces = Namespaces(), available_now: bool = True,
+                        files_per_batch: int = FILES_PER_BATCH) -> list[StreamingQuery]:
     """Start the ledger and quarantine streams; returns both queries."""
-    normalised = rc.normalise_callbacks(callback_stream(spark, landing), ns)
-    valid = _deduplicated(rc.valid_receipts(normalised), lateness)
-    bad = rc.quarantined(normalised)
-    queries = []
-    for df, path, name in ((valid, ledger, "ledger"), (bad, quarantine, "quarantine")):
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{checkpoint}/{name}").option("path", path))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-        queries.append(writer.start())
-    return queries
-
-
-def _per_batch_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # a replayed batch id overwrites its own folder, so output stays exactly-once
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def start_latest_status(spark: SparkSession, landing: str, updates: str, checkpoint: str,
-                        ns: Namespaces = Namespaces(), available_now: bool = True) -> StreamingQuery:
-    """Keep the furthest stage per message and write each batch's changed rows."""
-    valid = rc.valid_receipts(rc.normalise_callbacks(callback_stream(spark, landing), ns))
-    status = valid.groupBy("communication_id").agg(F.max(rc.status_struct()).alias("s"))
-    writer = (status.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_per_batch_writer(updates)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def read_latest_status(spark: SparkSession, updates: str) -> DataFrame:
-    """The current status table from the stored updates."""
-    rows = spark.read.parquet(updates)
-    return (rows.groupBy("communication_id").agg(F.max("s").alias("s"))
-            .select("communication_id", F.col("s.event").alias("status"), F.col("s.rank").alias("stage_rank"),
-                    F.col("s.ts").alias("status_at")))
-
-
-def start_campaign_funnel(spark: SparkSession, landing: str, updates: str, checkpoint: str,
-                          ns: Namespaces = Namespaces(), lateness: str | None = None,
-                          available_now: bool = True) -> StreamingQuery:
-    """Keep de-duplicated event counts per (campaign, message) and write each batch's changed rows."""
-    valid = _deduplicated(rc.valid_receipts(rc.normalise_callbacks(callback_stream(spark, landing), ns)), lateness)
-    counts = valid.groupBy("campaign_id", "communication_id").agg(F.count(F.lit(1)).alias("receipts"), *fn.event_counts())
-    writer = (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_per_batch_writer(updates)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def read_campaign_funnel(spark: SparkSession, updates: str) -> DataFrame:
-    """Per-campaign funnel from the latest stored counts of every (campaign, message)."""
-    rows = spark.read.parquet(updates)
-    count_cols = ["receipts", *[c for c in rows.columns if c.startswith("n_")]]
-    latest = (rows.groupBy("campaign_id", "communication_id")
-              .agg(F.max_by(F.struct(*count_cols), F.col("batch_id")).alias("c"))
-              .select("campaign_id", "c.*"))
-    per = latest.groupBy("campaign_id").agg(
-        F.count(F.lit(1)).alias("total_communications"), F.sum("receipts").alias("total_receipts"),
-        *[F.sum(c).alias(c) for c in count_cols if c.startswith("n_")])
-    return per.select("campaign_id", F.col("total_communications").cast("long"),
-                      F.col("total_receipts").cast("long"), *fn.rates(2))
-
-
-def start_event_traces(spark: SparkSession, landing: str, updates: str, checkpoint: str,
-                       ns: Namespaces = Namespaces(), lateness: str | None = None,
-                       available_now: bool = True) -> StreamingQuery:
-    """Keep each message's de-duplicated path steps and write each batch's changed messages.
-
-    The state per message is its list of receipts, bounded by the number of
-    distinct events a message can have, not by how often callbacks repeat.
-    """
-    valid = _deduplicated(rc.valid_receipts(rc.normalise_callbacks(callback_stream(spark, landing), ns)), lateness)
-    steps = valid.groupBy("communication_id").agg(F.collect_list(rc.trace_item()).alias("steps"))
-    writer = (steps.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_per_batch_writer(updates)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    normalised = rc.normalise_callbacks(callback_stream(spark, landing, files_per_batch), ns)
 
+    def append(batch: DataFrame, _: int) -> None:
+        append_receipts(spark, ledger, batch)
 
-def read_event_traces(spark: SparkSession, updates: str) -> DataFrame:
-    """Current path and receipt count per message from the latest stored steps of each."""
-    rows = spark.read.parquet(updates)
-    latest = rows.groupBy("communication_id").agg(F.max_by("steps", "batch_id").alias("steps"))
-    return latest.select("communication_id", rc.trace_path(F.col("steps")).alias("path"),
-                         F.size("steps").cast("long").alias("events"))
+    writers = {
+        "ledger": rc.valid_receipts(normalised).writeStream.foreachBatch(append),
+        "quarantine": rc.quarantined(normalised).writeStream.format("parquet").outputMode("append").option("path", quarantine),
+    }
+    trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
+    return [writer.option("checkpointLocation", f"{checkpoint}/{name}").trigger(**trigger).start() for name, writer in writers.items()]
