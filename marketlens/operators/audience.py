@@ -6,9 +6,10 @@ customer is expanded to the (run type, scope) keys it qualifies for (at
 most five run types, in its own segment and in ALL_CUSTOMERS), ranked per
 key by priority score then customer id, and each goal takes the first
 ``audience_size`` ranks of its key.  Only keys that a goal asks for are
-ranked.  They are few and may be very large, so each is cut into contiguous
-slices of its sort order by a range shuffle and ranked slice by slice: no
-task ever holds a whole key, however large the requested audience.
+ranked.  They are few and may be very large, so their rows are first counted
+by score and range of customer ids.  The counts show where the requested
+audience ends, and only rows up to there are shuffled and sorted, range by
+range: no task ever holds a whole key, however large the audience.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from marketlens.config import ALL_CUSTOMERS, AUDIENCE_RULES, NAMED_SEGMENT_CAP, PRIORITY_SCORES
 from marketlens.operators.goals import default_cap_of
-from marketlens.session import checkpoint_root
 
 _POOL = ["run_type", "scope"]
+#: Ranges of customer ids: a pool's part in one of them is what a task sorts.
+SLICES = 256
 
 
 def eligibility_rules() -> list[tuple[str, Column]]:
@@ -103,47 +105,47 @@ def audience_caps(resolved: DataFrame, scope: DataFrame, intelligence: DataFrame
                     F.least(cap, eligible).alias("audience_size"))
 
 
-def ranked_pools(pools: DataFrame, slices: int) -> DataFrame:
-    """The first ``bound`` rows of each pool by score desc, then customer id, with their rank.
+def near_the_cut(pools: DataFrame, slices: int = SLICES) -> DataFrame:
+    """The rows of each pool that can be among its first ``bound``, with the number of rows ahead of their slice.
 
-    A range shuffle on the full sort order (pool, score desc, customer id)
-    cuts the rows into ``slices`` contiguous slices; the slice number is kept
-    with the rows in a reliable checkpoint, so a recomputed task cannot move a
-    row to another slice.  A row's rank is the number of its pool's rows in
-    earlier (score, slice) groups, a running sum over the small table of
-    group counts, plus its row number inside its own group.
+    The customer ids are cut into ``slices`` ranges at the ids with the smallest hashes.  Counting each pool's rows by
+    score and range tells where its bound falls, so rows beyond that range are left out without being moved or sorted.
     """
-    checkpoint_root(pools.sparkSession)
-    order = [F.col("run_type"), F.col("scope"), F.desc("selection_score"), F.asc("customer_id")]
-    sliced = (pools.repartitionByRange(slices, *order)
-              .withColumn("_slice", F.spark_partition_id())
-              .checkpoint(eager=True))
+    cuts = sorted(r.customer_id for r in pools.select("customer_id").orderBy(F.xxhash64("customer_id", *_POOL)).limit(slices - 1).collect())
+    before = F.filter(F.array(*map(F.lit, cuts)).cast("array<string>"), lambda cut: cut <= F.col("customer_id"))
+    sliced = pools.withColumn("_slice", F.size(before))
     group = [*_POOL, "bound", "selection_score", "_slice"]
-    counts = sliced.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
     earlier = (Window.partitionBy(*_POOL).orderBy(F.desc("selection_score"), F.asc("_slice"))
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select(*group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    # only groups that start inside the bound can hold a selected row
-    offsets = offsets.where(F.col("_offset") < F.col("bound"))
-    inner = Window.partitionBy(*group).orderBy(F.asc("customer_id"))
-    ranked = (sliced.join(offsets, group)
-              .withColumn("rank", F.col("_offset") + F.row_number().over(inner)))
+    offsets = (sliced.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+               .select(*group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+               .where(F.col("_offset") < F.col("bound")))
+    # at most one row per run type, segment, score and slice, whatever the number of customers
+    return sliced.join(F.broadcast(offsets), group)
+
+
+def ranked_pools(pools: DataFrame, slices: int = SLICES) -> DataFrame:
+    """The first ``bound`` rows of each pool by score desc, then customer id, with their rank.
+
+    A row's rank is the number of rows ahead of its slice plus its row number inside it.
+    """
+    inner = Window.partitionBy(*_POOL, "bound", "selection_score", "_slice").orderBy(F.asc("customer_id"))
+    ranked = near_the_cut(pools, slices).withColumn("rank", F.col("_offset") + F.row_number().over(inner))
     return ranked.where(F.col("rank") <= F.col("bound")).drop("_slice", "_offset", "bound")
 
 
 def audience_selection(resolved: DataFrame, scope: DataFrame, intelligence: DataFrame,
-                       caps: DataFrame | None = None, slices: int | None = None) -> DataFrame:
+                       caps: DataFrame | None = None, slices: int = SLICES) -> DataFrame:
     """The first ``audience_size`` eligible customers of every goal by score desc, then customer id.
 
-    ``slices`` is the number of range slices of the ranking (default: the shuffle partition count).
+    ``slices`` is the number of ranges of customer ids in which a pool is counted and ranked.
     """
-    spark = resolved.sparkSession
     caps = caps if caps is not None else audience_caps(resolved, scope, intelligence)
     goals = goal_keys(resolved, scope).join(caps.select("goal_id", "audience_size"), "goal_id")
     asked = goals.groupBy(*_POOL).agg(F.max("audience_size").alias("bound")).where(F.col("bound") > 0)
     # at most one row per run type and segment, whatever the number of goals
     pools = customer_keys(intelligence).join(F.broadcast(asked), _POOL)
-    ranked = ranked_pools(pools, slices or int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    ranked = ranked_pools(pools, slices)
     return (goals.join(ranked, _POOL)
             .where(F.col("rank") <= F.col("audience_size"))
             .select("goal_id", "customer_id", F.col("selection_score").cast("int"), "campaign_priority",

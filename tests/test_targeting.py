@@ -141,6 +141,15 @@ def test_ranks_do_not_depend_on_slices(spark):
             assert sorted(tuple(r) for r in got.select(*pools.columns, "rank").collect()) == sorted(expected)
 
 
+def test_only_rows_near_the_cut_are_ranked(spark):
+    pools = spark.range(40_000).select(
+        F.lit("RETENTION").alias("run_type"), F.lit("ALL_CUSTOMERS").alias("scope"), F.format_string("CUST%010d", "id").alias("customer_id"),
+        (F.col("id") % 3 + 1).cast("int").alias("selection_score"), F.lit(500).alias("bound")).cache()
+    ahead = aud.near_the_cut(pools).count()
+    assert 500 <= ahead < 1500 and aud.ranked_pools(pools).count() == 500
+    assert aud.ranked_pools(pools.limit(0)).count() == 0
+
+
 def test_audiences_of_thousands_are_whole(spark):
     goals = goals_df(spark, [("G1", "reduce churn", "AUTO", None), ("G2", "reduce churn", "CUSTOM", 5000)])
     intel = intelligence(spark, n=4500)
