@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.config import SENDABLE_CHANNELS, STRATEGY_THEMES, Namespaces
-from marketlens.functions import blank_to_null, clean_upper, content_key
+from marketlens.functions import blank_to_null, clean_upper, content_key, strip_blanks
 from marketlens.operators.goals import metric_of, strategy_of
 
 PLAN_COLUMNS = ("goal_id", "campaign_name", "goal_type", "campaign_type", "recommended_channel", "recommended_offer",
@@ -92,3 +92,24 @@ def dispatch_gate(manifest: DataFrame, channels=SENDABLE_CHANNELS) -> DataFrame:
               .when(blank_to_null("customer_id").isNull(), F.lit("BLANK_CUSTOMER"))
               .when(~F.coalesce(F.col("channel").isin(*channels), F.lit(False)), F.lit("BAD_CHANNEL")))
     return rows.withColumn("reject_reason", reason).withColumn("sendable", F.col("reject_reason").isNull())
+
+
+RETRY_COLUMNS = ("communication_id", "campaign_id", "customer_id", "channel", "campaign_type", "message", "status", "retry_count")
+
+
+def retry_queue(gated: DataFrame, statuses: DataFrame, most_retries: int = 3) -> DataFrame:
+    """The sendable messages whose furthest stage is a failure, queued for another attempt.
+
+    ``gated`` comes from ``dispatch_gate`` and ``statuses`` from ``latest_status``.  Rows that share a message id count
+    as one: that with the most retries, then the latest.  Messages that were retried ``most_retries`` times are given up.
+    """
+    rows = gated.where("sendable").select(
+        strip_blanks("communication_id").alias("communication_id"),
+        F.struct((-F.col("retry_count")).alias("tries"), (-F.unix_micros("created_at")).alias("age"),
+                 strip_blanks("campaign_id").alias("campaign_id"), strip_blanks("customer_id").alias("customer_id"),
+                 "channel", "campaign_type", "message").alias("row"))
+    latest = rows.groupBy("communication_id").agg(F.min("row").alias("row")).where(-F.col("row.tries") < most_retries)
+    failed = statuses.where("status = 'FAILED'").select("communication_id")
+    return latest.join(failed, "communication_id", "left_semi").select(
+        "communication_id", "row.campaign_id", "row.customer_id", "row.channel", "row.campaign_type", "row.message",
+        F.lit("RETRY").alias("status"), (1 - F.col("row.tries")).cast("int").alias("retry_count"))

@@ -245,3 +245,20 @@ def audit_receipts(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
     agg = row_agg.select("*", undispatched.scalar().alias("undispatched"), unknown.scalar().alias("unknown_message"))
     return checks_from_row(agg, ["blank_field", "invalid_event", "duplicate_receipt_id", "undispatched",
                                  "unknown_message"])
+
+
+def order_cohort_mismatches(order_lines: DataFrame, cohort: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """The shoppers' order lines whose showcase flag or id disagrees with the cohort, with the right values.
+
+    The cohort alone decides: the flag and id of the customer master play no part.  Of several ids of one member the
+    smallest counts.  Exact repeats of a line count once, and lines of unknown customers are left out.
+    """
+    members = (cohort.select(strip_blanks("customer_id").alias("customer_id"), blank_to_null("story_customer_id").alias("id"))
+               .groupBy("customer_id").agg(F.min("id").alias("expected_id")).withColumn("expected_flag", F.lit(1)))
+    expected = distinct_shoppers(shoppers, ["customer_id"]).join(members, "customer_id", "left").select(
+        "customer_id", F.coalesce("expected_flag", F.lit(0)).alias("expected_flag"), "expected_id")
+    lines = order_lines.select("order_id", strip_blanks("customer_id").alias("customer_id"), "is_story_customer",
+                               blank_to_null("story_customer_id").alias("story_customer_id")).distinct()
+    agrees = F.col("is_story_customer").eqNullSafe(F.col("expected_flag")) & F.col("story_customer_id").eqNullSafe(F.col("expected_id"))
+    return lines.join(expected, "customer_id").where(~agrees).select(
+        "order_id", "customer_id", "is_story_customer", "story_customer_id", "expected_flag", "expected_id")

@@ -10,8 +10,9 @@ from marketlens.operators import conversions as cv
 from marketlens.operators import funnel as fn
 from marketlens.operators import quality
 from marketlens.operators import receipts as rc
+from marketlens.operators.campaigns import RETRY_COLUMNS, dispatch_gate, retry_queue
 from marketlens.plans.customers import shopper_lines
-from marketlens.session import materialiser, work_path
+from marketlens.session import materialiser, rebalanced, work_path
 from marketlens.sources.ledger import append_receipts, append_rejects, read_ledger
 from marketlens.sources.tables import Tables
 
@@ -114,6 +115,15 @@ def campaign_conversions(spark: SparkSession, base_dir: str, window_days: int =
     return cv.campaign_conversions(delivered, shopper_lines(t, ["final_price"]), window_days)
 
 
+def message_retries(spark: SparkSession, base_dir: str, most_retries: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Queue the messages that failed for another attempt, in one manifest per campaign."""
+    queued = retry_queue(dispatch_gate(Tables(spark, base_dir).sent_messages), latest_status(spark, base_dir), most_retries)
+    path = f"{out_dir or work_path(spark, 'retries')}/manifest"
+    # a folder name can't tell a blank campaign from none, so the id is stored in the rows as well
+    rebalanced(queued.withColumn("campaign", F.col("campaign_id")), ["campaign"]).write.mode("overwrite").partitionBy("campaign").parquet(path)
+    return spark.read.schema(queued.schema).parquet(path).select(*RETRY_COLUMNS)
+
+
 def audit_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checks of the ledger and of manifest messages never dispatched."""
     return quality.audit_receipts(ledger_of(spark, base_dir), Tables(spark, base_dir).sent_messages)

@@ -1184,3 +1184,32 @@ SELECT q.goal_id, q.goal, lower(t.goal_type) AS objective,
        CASE WHEN a.receipts IS NULL THEN []::INTEGER[] WHEN len(codes) = 0 THEN [0] ELSE codes END AS recommendations
 FROM goal_requests q JOIN tags t USING (goal_id) JOIN resolved r USING (goal_id) JOIN metrics m ON m.intent = r.run_type
      JOIN caps USING (goal_id) LEFT JOIN sent USING (goal_id) LEFT JOIN ch USING (goal_id) LEFT JOIN advised a USING (goal_id)"""
+
+ORDER_COHORT_MISMATCHES_SQL = f"""
+WITH members AS (SELECT trim(customer_id, {_T}) AS customer_id, min(nullif(trim(story_customer_id, {_T}), '')) AS id
+                 FROM showcase_cohort GROUP BY 1),
+lines AS (SELECT DISTINCT order_id, trim(customer_id, {_T}) AS customer_id, is_story_customer,
+                 nullif(trim(story_customer_id, {_T}), '') AS story_customer_id FROM order_lines)
+SELECT l.*, CASE WHEN m.customer_id IS NULL THEN 0 ELSE 1 END AS expected_flag, m.id AS expected_id
+FROM lines l LEFT JOIN members m USING (customer_id)
+WHERE l.customer_id IN (SELECT trim(customer_id, {_T}) FROM shoppers)
+  AND (is_story_customer IS DISTINCT FROM CASE WHEN m.customer_id IS NULL THEN 0 ELSE 1 END
+       OR story_customer_id IS DISTINCT FROM m.id)"""
+
+MESSAGE_RETRIES_SQL = f"""
+WITH gated AS (
+  SELECT trim(communication_id, {_T}) AS communication_id, trim(campaign_id, {_T}) AS campaign_id,
+         trim(customer_id, {_T}) AS customer_id, upper(trim(channel, {_T})) AS channel, campaign_type, message,
+         retry_count, created_at
+  FROM sent_messages
+  WHERE trim(communication_id, {_T}) <> '' AND trim(customer_id, {_T}) <> ''
+    AND upper(trim(channel, {_T})) IN ('EMAIL', 'SMS', 'PUSH', 'WHATSAPP')
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY communication_id ORDER BY retry_count DESC, created_at DESC, campaign_id,
+                                        customer_id, channel, campaign_type, message) AS place FROM gated)
+SELECT communication_id, campaign_id, customer_id, channel, campaign_type, message, 'RETRY' AS status,
+       CAST(retry_count + 1 AS INTEGER) AS retry_count
+FROM ranked JOIN ({LATEST_STATUS_SQL}) s USING (communication_id)
+WHERE place = 1 AND s.status = 'FAILED' AND retry_count < 3"""
+
+REFERENCE_SQL.update({"order_cohort_mismatches": ORDER_COHORT_MISMATCHES_SQL, "message_retries": MESSAGE_RETRIES_SQL})

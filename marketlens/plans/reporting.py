@@ -59,6 +59,12 @@ def audit_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.audit_orders(t.order_lines, t.shoppers, t.products, t.showcase_cohort)
 
 
+def order_cohort_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines whose showcase flag or cohort id is wrong, with what they should be."""
+    t = Tables(spark, base_dir)
+    return quality.order_cohort_mismatches(t.order_lines, t.showcase_cohort, t.shoppers)
+
+
 def audit_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checks of the showcase cohort against the customer flags."""
     t = Tables(spark, base_dir)
