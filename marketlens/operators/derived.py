@@ -6,16 +6,16 @@ tells which aggregates and raw columns they come down to, so nothing else is rea
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
 
 class Derived(NamedTuple):
-    """A column and the names it reads.  One that reads its own name replaces the column of that name."""
+    """The names that a column reads, and how it is made.  One that reads its own name replaces the column of that name."""
     reads: tuple[str, ...]
-    column: Column
+    column: Callable[[], Column]  # called only for columns that are needed, since making expressions takes time
 
 
 def needed(graph: Mapping[str, Derived], wanted: Iterable[str]) -> set[str]:
@@ -36,6 +36,6 @@ def derive(df: DataFrame, graph: Mapping[str, Derived], wanted: Iterable[str] |
         ready = [n for n in graph if n in waiting and not waiting.intersection(graph[n].reads) - {n}]
         if not ready:
             raise ValueError(f"columns read each other: {', '.join(sorted(waiting))}")
-        df = df.withColumns({n: graph[n].column for n in ready})
+        df = df.withColumns({n: graph[n].column() for n in ready})
         waiting.difference_update(ready)
     return df

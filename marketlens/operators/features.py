@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -42,33 +43,37 @@ def product_categories(products: DataFrame) -> DataFrame:
 
 
 class Aggregate(NamedTuple):
-    """A measure of a customer's lines, what it reads from them, and how partial results are put together."""
+    """What a measure of a customer's lines reads from them, how it is taken, and how partial results are put together."""
     reads: tuple[str, ...]
-    column: Column
+    column: Callable[[], Column]
     merge: Callable[[str], Column] = F.sum
 
 
 def line_aggregates() -> dict[str, Aggregate]:
     """Every measure that is taken from order lines and the catalogue, except the most used payment method."""
     return {
-        "frequency": Aggregate((), F.count(F.lit(1))),
-        "last_order": Aggregate(("order_day",), F.max("order_day"), F.max),
-        "first_order": Aggregate(("order_day",), F.min("order_day"), F.min),
-        "total_quantity": Aggregate(("quantity",), F.sum("quantity").cast("long")),
-        "spend": Aggregate(("final_price",), F.sum("final_price")),
-        "priced_lines": Aggregate(("final_price",), F.count("final_price")),
-        "max_order_value": Aggregate(("final_price",), F.max("final_price"), F.max),
-        "min_order_value": Aggregate(("final_price",), F.min("final_price"), F.min),
-        "discount_sum": Aggregate(("discount_pct",), F.sum("discount_pct").cast("long")),
-        "discount_lines": Aggregate(("discount_pct",), F.count("discount_pct")),
-        "discounted_lines": Aggregate(("discount_pct",), F.count_if(F.col("discount_pct") > 0)),
-        **{f"{ch.lower()}_lines": Aggregate(("channel",), F.count_if(F.col("channel") == ch)) for ch in ORDER_CHANNELS},
-        **{col: Aggregate(("category",), F.count_if(F.col("category") == cat)) for cat, col in FEATURE_CATEGORIES},
-        "keyword_mask": Aggregate(("keyword_mask",), F.bit_or("keyword_mask"), F.bit_or),
-        "known_product_lines": Aggregate(("known",), F.count_if(F.col("known"))),
+        "frequency": Aggregate((), lambda: F.count(F.lit(1))),
+        "last_order": Aggregate(("order_day",), lambda: F.max("order_day"), F.max),
+        "first_order": Aggregate(("order_day",), lambda: F.min("order_day"), F.min),
+        "total_quantity": Aggregate(("quantity",), lambda: F.sum("quantity").cast("long")),
+        "spend": Aggregate(("final_price",), lambda: F.sum("final_price")),
+        "priced_lines": Aggregate(("final_price",), lambda: F.count("final_price")),
+        "max_order_value": Aggregate(("final_price",), lambda: F.max("final_price"), F.max),
+        "min_order_value": Aggregate(("final_price",), lambda: F.min("final_price"), F.min),
+        "discount_sum": Aggregate(("discount_pct",), lambda: F.sum("discount_pct").cast("long")),
+        "discount_lines": Aggregate(("discount_pct",), lambda: F.count("discount_pct")),
+        "discounted_lines": Aggregate(("discount_pct",), lambda: F.count_if(F.col("discount_pct") > 0)),
+        **{f"{ch.lower()}_lines": Aggregate(("channel",), partial(_lines_with, "channel", ch)) for ch in ORDER_CHANNELS},
+        **{col: Aggregate(("category",), partial(_lines_with, "category", cat)) for cat, col in FEATURE_CATEGORIES},
+        "keyword_mask": Aggregate(("keyword_mask",), lambda: F.bit_or("keyword_mask"), F.bit_or),
+        "known_product_lines": Aggregate(("known",), lambda: F.count_if(F.col("known"))),
     }
 
 
+def _lines_with(column: str, value: str) -> Column:
+    return F.count_if(F.col(column) == value)
+
+
 def customer_order_stats(valid_lines: DataFrame, products: DataFrame | None = None,
                          wanted: Collection[str] | None = None) -> DataFrame:
     """One row per customer with the raw order aggregates, in a single pass.
@@ -86,7 +91,7 @@ def customer_order_stats(valid_lines: DataFrame, products: DataFrame | None = No
     lines = valid_lines
     if any(c in PRODUCT_MEASURES for a in aggregates.values() for c in a.reads):
         lines = lines.join(product_categories(products), "product_id", "left")
-    measures = [a.column.alias(name) for name, a in aggregates.items()]
+    measures = [a.column().alias(name) for name, a in aggregates.items()]
     if "payment_method" not in have or (wanted is not None and "top_payment" not in wanted):
         return lines.groupBy("customer_id").agg(*measures) if measures else lines.select("customer_id").distinct()
     by_method = lines.groupBy("customer_id", "payment_method").agg(F.count(F.lit(1)).alias("_lines"), *measures)
@@ -106,25 +111,30 @@ def favorite_category_expr() -> Column:
     return expr
 
 
+def _or_zero(value: Column) -> Column:
+    return F.coalesce(value, F.lit(0.0))
+
+
 def order_columns() -> dict[str, Derived]:
     """The rounded per-buyer measures that need no reference date."""
     counts = tuple(f"{ch.lower()}_lines" for ch in ORDER_CHANNELS)
-    counted = sum((F.col(c) for c in counts[1:]), F.col(counts[0]))
+
+    def share(own: str) -> Column:
+        return _or_zero(half_up_ratio(own, sum((F.col(c) for c in counts[1:]), F.col(counts[0])), 4))
+
     return {
-        "avg_days_between_orders": Derived(("frequency", "last_order", "first_order"), F.when(
+        "avg_days_between_orders": Derived(("frequency", "last_order", "first_order"), lambda: F.when(
             F.col("frequency") >= 2,
             half_up_ratio(F.datediff("last_order", "first_order"), F.col("frequency") - 1, 2)).otherwise(F.lit(0.0))),
-        "monetary": Derived(("spend",), F.coalesce(F.col("spend"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)")),
-        "avg_order_value": Derived(("spend", "priced_lines"), F.coalesce(
-            half_up_ratio(money_cents("spend"), F.col("priced_lines") * 100, 2), F.lit(0.0))),
-        "avg_discount_pct": Derived(("discount_sum", "discount_lines"), F.coalesce(
-            half_up_ratio("discount_sum", "discount_lines", 2), F.lit(0.0))),
-        "discount_usage_rate": Derived(("discounted_lines", "discount_lines"), F.coalesce(
-            half_up_ratio("discounted_lines", "discount_lines", 4), F.lit(0.0))),
-        "preferred_payment_method": Derived(("top_payment",), F.coalesce(F.col("top_payment"), F.lit(UNKNOWN))),
-        **{share: Derived(counts, F.coalesce(half_up_ratio(own, counted, 4), F.lit(0.0)))
-           for own, share in zip(counts, CHANNEL_SHARE_COLUMNS)},
-        "favorite_category": Derived(tuple(c for _, c in FEATURE_CATEGORIES), favorite_category_expr()),
+        "monetary": Derived(("spend",), lambda: F.coalesce(F.col("spend"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)")),
+        "avg_order_value": Derived(("spend", "priced_lines"), lambda: _or_zero(
+            half_up_ratio(money_cents("spend"), F.col("priced_lines") * 100, 2))),
+        "avg_discount_pct": Derived(("discount_sum", "discount_lines"), lambda: _or_zero(half_up_ratio("discount_sum", "discount_lines", 2))),
+        "discount_usage_rate": Derived(("discounted_lines", "discount_lines"), lambda: _or_zero(
+            half_up_ratio("discounted_lines", "discount_lines", 4))),
+        "preferred_payment_method": Derived(("top_payment",), lambda: F.coalesce(F.col("top_payment"), F.lit(UNKNOWN))),
+        **{name: Derived(counts, partial(share, own)) for own, name in zip(counts, CHANNEL_SHARE_COLUMNS)},
+        "favorite_category": Derived(tuple(c for _, c in FEATURE_CATEGORIES), favorite_category_expr),
     }
 
 
@@ -159,25 +169,33 @@ SHOPPER_COLUMNS = ("persona", "join_date", "is_story_customer", "story_customer_
 COHORT_COLUMNS = ("story_type", "journey_stage", "engagement_level")
 
 
-def feature_columns(ref: Column) -> dict[str, Derived]:
+def feature_columns(ref: Column | None = None) -> dict[str, Derived]:
     """The features of every shopper, buyer or not, as of the date ``ref``, which comes from ``last_order``."""
-    is_buyer = F.col("last_order").isNotNull()
-    tenure = F.datediff(ref, F.col("join_date"))
-    zero = {c: F.lit(0).cast("long") for c in ("frequency", "total_quantity", *(c for _, c in FEATURE_CATEGORIES))}
-    zero |= {c: F.lit(0.0) for c in ("avg_order_value", "avg_discount_pct", "discount_usage_rate", *CHANNEL_SHARE_COLUMNS,
-                                     "avg_days_between_orders")}
-    zero |= {"monetary": F.lit(0).cast("decimal(18,2)"), "preferred_payment_method": F.lit(UNKNOWN), "favorite_category": F.lit(UNKNOWN)}
+    zero = dict.fromkeys(("frequency", "total_quantity", *(c for _, c in FEATURE_CATEGORIES)), (0, "long"))
+    zero |= dict.fromkeys(("avg_order_value", "avg_discount_pct", "discount_usage_rate", *CHANNEL_SHARE_COLUMNS,
+                           "avg_days_between_orders"), (0.0, "double"))
+    zero |= {"monetary": (0, "decimal(18,2)"), "preferred_payment_method": (UNKNOWN, "string"), "favorite_category": (UNKNOWN, "string")}
+
+    def or_nothing(name: str, value: object, kind: str) -> Column:
+        return F.coalesce(F.col(name), F.lit(value).cast(kind))
+
+    def is_buyer() -> Column:
+        return F.col("last_order").isNotNull()
+
+    def tenure() -> Column:
+        return F.datediff(ref, F.col("join_date"))
+
     return {
-        **{c: Derived((c,), F.coalesce(F.col(c), nothing)) for c, nothing in zero.items()},
-        "is_story_customer": Derived(("is_story_customer",), F.coalesce(F.col("is_story_customer").cast("int"), F.lit(0))),
-        "preferred_channel": Derived(("preferred_channel",), clean_upper("preferred_channel")),
-        "story_customer_id": Derived(("story_customer_id",), blank_to_null("story_customer_id")),
+        **{c: Derived((c,), partial(or_nothing, c, *nothing)) for c, nothing in zero.items()},
+        "is_story_customer": Derived(("is_story_customer",), lambda: F.coalesce(F.col("is_story_customer").cast("int"), F.lit(0))),
+        "preferred_channel": Derived(("preferred_channel",), lambda: clean_upper("preferred_channel")),
+        "story_customer_id": Derived(("story_customer_id",), lambda: blank_to_null("story_customer_id")),
         "customer_tenure_days": Derived(("join_date", "last_order"), tenure),
-        "recency_days": Derived(("join_date", "last_order"),
-                                F.when(is_buyer, F.datediff(ref, F.col("last_order"))).otherwise(tenure)),
-        "days_since_last_order": Derived(("last_order", "recency_days"),
-                                         F.when(is_buyer, F.col("recency_days")).otherwise(F.lit(0))),
-        "orders_per_month": Derived(("frequency", "customer_tenure_days"), F.when(
+        "recency_days": Derived(("join_date", "last_order"), lambda: F.when(
+            is_buyer(), F.datediff(ref, F.col("last_order"))).otherwise(tenure())),
+        "days_since_last_order": Derived(("last_order", "recency_days"), lambda: F.when(
+            is_buyer(), F.col("recency_days")).otherwise(F.lit(0))),
+        "orders_per_month": Derived(("frequency", "customer_tenure_days"), lambda: F.when(
             F.col("customer_tenure_days") > 0,
             half_up_ratio(F.col("frequency") * 30, "customer_tenure_days", 3)).otherwise(F.lit(0.0))),
     }
@@ -185,7 +203,7 @@ def feature_columns(ref: Column) -> dict[str, Derived]:
 
 def stored_columns(wanted: Collection[str] | None = None) -> set[str]:
     """The aggregates and shopper columns that the features in ``wanted`` (default: all) are computed from."""
-    graph = feature_columns(F.lit(None).cast("date"))
+    graph = feature_columns()
     everything = (*graph, *order_columns(), *line_aggregates(), *SHOPPER_COLUMNS, *COHORT_COLUMNS)
     return needed(graph, everything if wanted is None else wanted)
 
@@ -222,7 +240,7 @@ def customer_feature_frame(shoppers: DataFrame, valid_lines: DataFrame, cohort:
     joined = shop.join(stats.select("customer_id", *(c for c in stats.columns if c in stored and c != "customer_id")), "customer_id", "left")
     if materialise is not None:
         joined = materialise(joined)
-    ref = F.lit(None).cast("date")
+    ref = None
     if "last_order" in stored:
         ref = reference_date(joined.where(F.col("last_order").isNotNull()), as_of=as_of)
     out = derive(joined, feature_columns(ref), wanted)

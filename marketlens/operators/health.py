@@ -80,19 +80,21 @@ def lifecycle_expr(rules: HealthRules = HealthRules()) -> Column:
 
 def health_columns(rules: HealthRules = HealthRules(), feature_offset_days: int = 1) -> dict[str, Derived]:
     """Health from the feature frame and ``clv_tier``; ``h_days``, ``h_orders`` and ``h_spend`` are null for non-buyers."""
-    buyer = F.col("last_order").isNotNull()
+    def of_buyers(value: Column) -> Column:
+        return F.when(F.col("last_order").isNotNull(), value)
+
     shift = rules.reference_buffer_days - feature_offset_days
     return {
-        "h_days": Derived(("last_order", "recency_days"), F.when(buyer, F.col("recency_days") + shift)),
-        "h_orders": Derived(("last_order", "frequency"), F.when(buyer, F.col("frequency"))),
-        "h_spend": Derived(("last_order", "spend"), F.when(
-            buyer, F.coalesce(F.col("spend"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)"))),
-        "health_score": Derived(("h_days", "h_orders", "clv_tier"), health_score_expr(rules)),
-        "health_status": Derived(("health_score",), health_band_expr(rules)),
-        "health_reason": Derived(("health_status", "health_score"), health_reason_expr()),
-        "lifecycle_why": Derived(("h_days", "h_orders", "health_status"), lifecycle_expr(rules)),
-        "lifecycle_stage": Derived(("lifecycle_why",), F.col("lifecycle_why.stage")),
-        "lifecycle_reason": Derived(("lifecycle_why",), F.col("lifecycle_why.reason")),
+        "h_days": Derived(("last_order", "recency_days"), lambda: of_buyers(F.col("recency_days") + shift)),
+        "h_orders": Derived(("last_order", "frequency"), lambda: of_buyers(F.col("frequency"))),
+        "h_spend": Derived(("last_order", "spend"), lambda: of_buyers(
+            F.coalesce(F.col("spend"), F.lit(0).cast("decimal(18,2)")).cast("decimal(18,2)"))),
+        "health_score": Derived(("h_days", "h_orders", "clv_tier"), lambda: health_score_expr(rules)),
+        "health_status": Derived(("health_score",), lambda: health_band_expr(rules)),
+        "health_reason": Derived(("health_status", "health_score"), health_reason_expr),
+        "lifecycle_why": Derived(("h_days", "h_orders", "health_status"), lambda: lifecycle_expr(rules)),
+        "lifecycle_stage": Derived(("lifecycle_why",), lambda: F.col("lifecycle_why.stage")),
+        "lifecycle_reason": Derived(("lifecycle_why",), lambda: F.col("lifecycle_why.reason")),
     }
 
 

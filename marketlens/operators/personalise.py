@@ -15,8 +15,8 @@ PERSONALISED_COLUMNS = ("customer_id", "story_segment", "health_status", "lifecy
 
 def story_columns() -> dict[str, Derived]:
     """The story struct ``_story`` for buyers with a catalogue product, null otherwise."""
-    buyer = F.coalesce(F.col("known_product_lines"), F.lit(0)) > 0
-    return {"_story": Derived(("known_product_lines", "keyword_mask"), F.when(buyer, story_decision()))}
+    return {"_story": Derived(("known_product_lines", "keyword_mask"), lambda: F.when(
+        F.coalesce(F.col("known_product_lines"), F.lit(0)) > 0, story_decision()))}
 
 
 def with_story(frame: DataFrame) -> DataFrame:

@@ -144,27 +144,30 @@ def campaign_decision() -> Column:
 def decision_columns(rules: ScoringRules = ScoringRules()) -> dict[str, Derived]:
     """Every decision as a label column plus ``*_why`` structs with code and reason, and the paragraph that sums them up."""
     def label(why: str) -> Derived:
-        return Derived((why,), F.col(f"{why}.label"))
+        return Derived((why,), lambda: F.col(f"{why}.label"))
+
+    def present() -> Column:
+        parts = decision_sentences(rules)
+        return sum((F.when(p.isNotNull(), 1).otherwise(0) for p in parts[1:]), F.when(parts[0].isNotNull(), 1).otherwise(0)).cast("int")
 
-    parts = decision_sentences(rules)
-    present = sum((F.when(p.isNotNull(), 1).otherwise(0) for p in parts[1:]), F.when(parts[0].isNotNull(), 1).otherwise(0))
     told = ("churn_risk", "churn_why", "clv_tier", "clv_why", "frequency", "story_customer_id", "recommended_campaign_type",
             "campaign_why", "recommended_channel", "channel_why")
     return {
-        "segment": Derived(("recency_days", "persona", "frequency"), segment_expr(rules)),
-        "churn_why": Derived(("recency_days", "orders_per_month", "customer_tenure_days", "frequency"), churn_decision(rules)),
+        "segment": Derived(("recency_days", "persona", "frequency"), lambda: segment_expr(rules)),
+        "churn_why": Derived(("recency_days", "orders_per_month", "customer_tenure_days", "frequency"), lambda: churn_decision(rules)),
         "churn_risk": label("churn_why"),
-        "clv_points": Derived(("monetary", "frequency", "avg_order_value", "orders_per_month", "customer_tenure_days"), clv_points_expr(rules)),
-        "clv_why": Derived(("clv_points",), clv_decision(rules)),
+        "clv_points": Derived(("monetary", "frequency", "avg_order_value", "orders_per_month", "customer_tenure_days"),
+                              lambda: clv_points_expr(rules)),
+        "clv_why": Derived(("clv_points",), lambda: clv_decision(rules)),
         "clv_tier": label("clv_why"),
-        "channel_why": Derived(("engagement_level", "preferred_channel", "preferred_payment_method", "persona"), channel_decision()),
+        "channel_why": Derived(("engagement_level", "preferred_channel", "preferred_payment_method", "persona"), channel_decision),
         "recommended_channel": label("channel_why"),
-        "recommended_offer": Derived(("churn_risk", "clv_tier", "favorite_category", "segment"), offer_expr()),
-        "campaign_priority": Derived(("story_customer_id", "churn_risk", "clv_tier", "monetary"), priority_expr(rules)),
-        "campaign_why": Derived(("churn_risk", "clv_tier", "segment"), campaign_decision()),
+        "recommended_offer": Derived(("churn_risk", "clv_tier", "favorite_category", "segment"), offer_expr),
+        "campaign_priority": Derived(("story_customer_id", "churn_risk", "clv_tier", "monetary"), lambda: priority_expr(rules)),
+        "campaign_why": Derived(("churn_risk", "clv_tier", "segment"), campaign_decision),
         "recommended_campaign_type": label("campaign_why"),
-        "decision_reason": Derived(told, F.concat_ws(" ", *parts)),
-        "sentences": Derived(told, present.cast("int")),
+        "decision_reason": Derived(told, lambda: F.concat_ws(" ", *decision_sentences(rules))),
+        "sentences": Derived(told, present),
     }
 
 

@@ -57,11 +57,11 @@ def test_columns_computed_alone_equal_those_of_the_whole_table(spark, data_root,
 
 def test_columns_come_after_those_they_read(spark):
     one = spark.createDataFrame([(1, 2)], "a int, b int")
-    graph = {"d": Derived(("c", "a"), F.col("c") + F.col("a")), "c": Derived(("a",), F.col("a") * 10), "a": Derived(("a",), F.col("a") + 1),
-             "e": Derived(("missing",), F.col("missing"))}
+    graph = {"d": Derived(("c", "a"), lambda: F.col("c") + F.col("a")), "c": Derived(("a",), lambda: F.col("a") * 10), "a": Derived(("a",), lambda: F.col("a") + 1),
+             "e": Derived(("missing",), lambda: F.col("missing"))}
     assert derive(one, graph, ["d"]).first().asDict() == {"a": 2, "b": 2, "c": 20, "d": 22}
     with pytest.raises(ValueError, match="read each other: x, y"):
-        derive(one, {"x": Derived(("y",), F.lit(1)), "y": Derived(("x",), F.lit(1))})
+        derive(one, {"x": Derived(("y",), lambda: F.lit(1)), "y": Derived(("x",), lambda: F.lit(1))})
 
 
 def test_every_feature_has_its_columns(spark):
