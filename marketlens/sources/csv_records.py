@@ -1,10 +1,9 @@
 """Records of large text exports, read by many tasks at a time.
 
 Quoted text may hold line breaks, so a task that starts in the middle of a file can't tell from its first line whether a
-record starts there.  The parity of the quotes before it does: inside quoted text it is odd.  A first scan takes from
-each byte range how many quotes it has and the lines up to its first record start, should it begin inside a record.  Put
-in order, these few rows tell each range how it begins, and the second scan returns whole records: a range leaves its
-first lines out if they end a record of the range before, and takes from the next ranges what its own last record lacks.
+record starts there.  The parity of the quotes before it does: inside quoted text it is odd.  A first scan counts the quotes of
+each byte range.  Put in order, these few rows tell how each range begins, and the last scan returns whole records: a range
+leaves its first lines out if they end a record of the range before, and takes from the next what its own last record lacks.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,35 +24,39 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
 
 
-def _ranges(lines: DataFrame) -> DataFrame:
-    """(file, start, odd, head, whole): the parity of each range's quotes, its lines up to the first with an odd number
-    of them, and whether these are all of its lines."""
+def _heads(lines: DataFrame) -> DataFrame:
+    """(file, start, head, whole): the lines of each range up to the first with an odd number of quotes, and whether
+    there is no such line."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[tuple, list] = {}
         for batch in batches:
             for value, *place in zip(*(batch.column(i).to_pylist() for i in range(3))):
-                at = found.setdefault(tuple(place), [False, [], True])
-                if at[2]:
-                    at[1].append(value)
-                if value.count('"') % 2:
-                    at[0], at[2] = not at[0], False
+                head = found.setdefault(tuple(place), [[], True])
+                if head[1]:
+                    head[0].append(value)
+                    head[1] = value.count('"') % 2 == 0
         yield pa.RecordBatch.from_pylist(
-            [{"file": f, "start": s, "odd": odd, "head": "\n".join(head), "whole": whole} for (f, s), (odd, head, whole) in found.items()],
-            pa.schema([("file", pa.string()), ("start", pa.int64()), ("odd", pa.bool_()), ("head", pa.string()), ("whole", pa.bool_())]))
-    return lines.mapInArrow(scan, "file string, start long, odd boolean, head string, whole boolean")
+            [{"file": f, "start": s, "head": "\n".join(head), "whole": whole} for (f, s), (head, whole) in found.items()],
+            pa.schema([("file", pa.string()), ("start", pa.int64()), ("head", pa.string()), ("whole", pa.bool_())]))
+    return lines.mapInArrow(scan, "file string, start long, head string, whole boolean")
 
 
-def _boundaries(ranges: DataFrame) -> DataFrame:
+def _boundaries(lines: DataFrame) -> DataFrame:
     """(file, start, inside, rest) for the ranges that begin or end inside a record; ``rest`` is what follows up to its end."""
-    order = Window.partitionBy("file").orderBy("start")
-    before = F.sum(F.col("odd").cast("int")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    following = F.collect_list(F.struct("head", "whole")).over(order.rowsBetween(1, Window.unboundedFollowing))
-    placed = ranges.withColumn("inside", F.coalesce(before, F.lit(0)) % 2 == 1)
-    # a record may go on through whole ranges; what comes after the first that ends it is of no concern
-    placed = placed.withColumn("open", F.col("inside") != F.col("odd")).withColumn("next", F.when(F.col("open"), following))
-    rest = F.aggregate("next", F.struct(F.array().cast("array<string>").alias("lines"), F.lit(False).alias("ended")), lambda so_far, x: F.when(
-        so_far["ended"], so_far).otherwise(F.struct(F.concat(so_far["lines"], F.array(x["head"])).alias("lines"), (~x["whole"]).alias("ended"))))
-    return placed.where("inside OR open").select(*RANGE, "inside", F.array_join(rest["lines"], "\n").alias("rest"))
+    order = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    parity = lines.groupBy(*RANGE).agg((F.sum(quotes) % 2).alias("odd"))
+    before = F.coalesce(F.sum("odd").over(order), F.lit(0)) % 2
+    placed = parity.select(*RANGE, (before == 1).alias("inside"), ((before + F.col("odd")) % 2 == 1).alias("open"))
+    # only ranges that begin inside a record are looked at again
+    heads = _heads(lines.join(F.broadcast(placed.where("inside").select(*RANGE)), RANGE).select("value", *RANGE))
+    # a record may go on through whole ranges; all of them belong to the range where it begins
+    begins = F.col("open") & ~F.coalesce(F.col("whole"), F.lit(False))
+    marked = placed.join(heads, RANGE, "left").withColumn("begun", F.last(F.when(begins, F.col("start")), True).over(order))
+    parts = F.array_sort(F.collect_list(F.struct("start", "head")))
+    rests = (marked.where("inside").groupBy("file", "begun").agg(F.array_join(F.transform(parts, lambda x: x["head"]), "\n").alias("rest"))
+             .withColumnRenamed("begun", "start"))
+    return marked.where("inside OR open").select(*RANGE, "inside").join(rests, RANGE, "left")
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
@@ -63,7 +67,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = _lines(spark, path)
     # at most one row per byte range
-    placed = lines.join(F.broadcast(_boundaries(_ranges(lines))), RANGE, "left").select("value", *RANGE, "inside", "rest")
+    placed = lines.join(F.broadcast(_boundaries(lines)), RANGE, "left").select("value", *RANGE, "inside", "rest")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held, skipping, inside, rest, first = None, [], False, False, None, False
@@ -86,6 +90,13 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
             out.clear()
             return made
         for batch in batches:
+            ends = [(batch.column(1)[i].as_py(), batch.column(2)[i].as_py()) for i in (0, -1)] if len(batch) else []
+            odd_lines = pc.any(pc.equal(pc.bit_wise_and(pc.count_substring(batch.column(0), '"'), 1), 1)).as_py()
+            if ends == [current, current] and not (odd_lines or inside or skipping or held or first):
+                plain = pc.replace_substring_regex(batch.column(0), r"\r\z", "")  # each line is a record
+                plain = plain.filter(pc.not_equal(plain, ""))
+                yield pa.RecordBatch.from_arrays([plain, pa.repeat(False, len(plain))], ["record", "header"])
+                continue
             for value, file, start, begins_inside, missing in zip(*(batch.column(i).to_pylist() for i in range(5))):
                 if (file, start) != current:
                     close()
