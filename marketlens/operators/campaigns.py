@@ -70,17 +70,20 @@ def communication_ids(selection: DataFrame, plans: DataFrame, ns: Namespaces = N
             .select("goal_id", "customer_id", "campaign_id", "communication_id"))
 
 
+def plan_message() -> Column:
+    """The one-line message of a plan."""
+    return F.regexp_replace(F.concat(F.col("message_theme"), F.lit(" Offer: "), F.col("recommended_offer")), r"[\r\n]+", " ")
+
+
 def manifest_rows(selection: DataFrame, plans: DataFrame, created_at: Column | None = None,
                   ns: Namespaces = Namespaces()) -> DataFrame:
     """One message row per selected customer with the plan's channel, type and one-line message."""
     created = created_at if created_at is not None else F.current_timestamp()
-    message = F.regexp_replace(
-        F.concat(F.col("message_theme"), F.lit(" Offer: "), F.col("recommended_offer")), r"[\r\n]+", " ")
     ids = communication_ids(selection, plans, ns)
     return (ids.join(selection.select("goal_id", "customer_id", "selection_score"), ["goal_id", "customer_id"])
             .join(plans, "goal_id")
             .select("goal_id", "campaign_id", "communication_id", "customer_id",
-                    F.col("recommended_channel").alias("channel"), "campaign_type", message.alias("message"),
+                    F.col("recommended_channel").alias("channel"), "campaign_type", plan_message().alias("message"),
                     F.lit("CREATED").alias("status"), F.lit(0).alias("retry_count"), created.alias("created_at"),
                     "selection_score"))
 

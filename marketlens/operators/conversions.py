@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 from marketlens.functions import blank_to_null, pct_rate, strip_blanks, utc_day_number
 
 
+def manifest_messages(manifest: DataFrame) -> DataFrame:
+    """(communication_id, created_at, campaign_id, customer_id) of every message with an id.
+
+    Rows that share an id count as one: the earliest created.
+    """
+    sent = manifest.select(blank_to_null("communication_id").alias("communication_id"), F.struct(
+        "created_at", strip_blanks("campaign_id").alias("campaign_id"), strip_blanks("customer_id").alias("customer_id"))
+        .alias("message")).where("communication_id IS NOT NULL")
+    return sent.groupBy("communication_id").agg(F.min("message").alias("message")).select("communication_id", "message.*")
+
+
 def deliveries(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
     """(communication_id, campaign_id, customer_id, delivered_at) of every message with a DELIVERED receipt.
 
-    The earliest receipt gives the time.  Manifest rows that share an id count as one: the earliest created.
+    The earliest receipt gives the time.
     """
     delivered = (ledger.where("event = 'DELIVERED'").groupBy("communication_id")
                  .agg(F.min("event_timestamp").alias("delivered_at")))
-    sent = manifest.select(blank_to_null("communication_id").alias("communication_id"), F.struct(
-        "created_at", strip_blanks("campaign_id").alias("campaign_id"), strip_blanks("customer_id").alias("customer_id"))
-        .alias("message")).where("communication_id IS NOT NULL")
-    messages = sent.groupBy("communication_id").agg(F.min("message").alias("message"))
-    return (messages.join(delivered, "communication_id")
-            .select("communication_id", "message.campaign_id", "message.customer_id", "delivered_at"))
+    return (manifest_messages(manifest).join(delivered, "communication_id")
+            .select("communication_id", "campaign_id", "customer_id", "delivered_at"))
 
 
 def campaign_conversions(delivered: DataFrame, valid_lines: DataFrame, window_days: int = 14) -> DataFrame:

@@ -46,9 +46,15 @@ def product_affinity_build(spark: SparkSession, base_dir: str, out_dir: str | No
     return flat
 
 
+def recommendations_for(t: Tables, customers: DataFrame | None = None, n: int = 3) -> DataFrame:
+    """The n best products that each buyer lacks, or only each buyer among ``customers``; pairs come from all buyers."""
+    pairs = materialiser(t.spark, "copurchase-pairs")(_pairs(t))
+    bought = shopper_lines(t, ["product_id"]).select("customer_id", "product_id")
+    if customers is not None:
+        bought = bought.join(customers, "customer_id", "left_semi")
+    return best_unbought(bought, pairs, t.products, n)
+
+
 def customer_recommendations(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """Publish the n products that each buyer lacks and that go best with what they have."""
-    t = Tables(spark, base_dir)
-    pairs = materialiser(spark, "copurchase-pairs")(_pairs(t))
-    table = best_unbought(shopper_lines(t, ["product_id"]).select("customer_id", "product_id"), pairs, t.products, n)
-    return materialiser(spark, "customer-recommendations")(table)
+    return materialiser(spark, "customer-recommendations")(recommendations_for(Tables(spark, base_dir), n=n))

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from marketlens.config import Namespaces
 from marketlens.operators import audience as aud
 from marketlens.operators import campaigns as camp
+from marketlens.operators import cross_sell
 from marketlens.operators import goal_outcomes as outcomes
 from marketlens.operators import goals as gl
 from marketlens.operators import quality
+from marketlens.plans.affinity import recommendations_for
 from marketlens.plans.customers import CustomerModel
 from marketlens.session import materialiser, rebalanced, work_path
 from marketlens.sources.tables import Tables
@@ -28,11 +30,12 @@ class CampaignModel:
     """
 
     def __init__(self, spark: SparkSession, base_dir: str, ns: Namespaces = Namespaces(),
-                 created_at: Column | None = None):
+                 created_at: Column | None = None, run_type: str | None = None):
         self.spark = spark
         self.tables = Tables(spark, base_dir)
         self.ns = ns
         self.created_at = created_at
+        self.run_type = run_type  # only goals that run as this, or all
         self._intel = None
         self._resolved = None
         self._caps = None
@@ -47,7 +50,8 @@ class CampaignModel:
 
     def resolved(self) -> DataFrame:
         if self._resolved is None:
-            self._resolved = gl.goal_resolution(self.tables.goal_requests)
+            resolved = gl.goal_resolution(self.tables.goal_requests)
+            self._resolved = resolved if self.run_type is None else resolved.where(F.col("run_type") == self.run_type)
         return self._resolved
 
     def scope(self) -> DataFrame:
@@ -184,6 +188,16 @@ def campaign_run(spark: SparkSession, base_dir: str, out_dir: str | None = None)
                           "message", "status", "retry_count", "selection_score")
 
 
+def cross_sell_offers(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish a personal product bundle, channel and message for everyone selected by a cross-sell goal."""
+    m = CampaignModel(spark, base_dir, run_type="CROSS_SELL")
+    bundles = recommendations_for(m.tables, m.selection().select("customer_id").distinct())
+    offers = cross_sell.cross_sell_offers(m.selection(), m.plans(), m.intelligence().select("customer_id", "recommended_channel"), bundles)
+    path = f"{out_dir or work_path(spark, 'cross-sell')}/offers"
+    offers.write.mode("overwrite").parquet(path)
+    return spark.read.schema(offers.schema).parquet(path)
+
+
 def campaign_goal_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every goal request and publish one record each: plan, audience, messages, measured rates, recommendations.
 

@@ -8,13 +8,13 @@ for whoever reads it next.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.config import FEATURE_CATEGORIES
-from marketlens.operators import quality, repeat_buying
+from marketlens.operators import churn, migration, quality, repeat_buying
 from marketlens.operators.derived import derive, needed
 from marketlens.operators.duplicates import duplicate_customers as same_person
 from marketlens.operators.features import (
@@ -167,6 +167,29 @@ def replenishment_due(spark: SparkSession, base_dir: str) -> DataFrame:
     return repeat_buying.replenishment_due(shopper_lines(t, ["product_id"]), t.products, materialiser(spark, "last-orders"))
 
 
+def churn_prediction(spark: SparkSession, base_dir: str, as_of: date | None = None, out_dir: str | None = None,
+                     horizon: int = 90) -> DataFrame:
+    """Chance that each buyer buys nothing in the ``horizon`` days after ``as_of``, and whether that came true.
+
+    By default these are the last days on record, so estimates can be held against outcomes.  Estimates for the days still
+    to come, as of the latest order, are published along the way; their ``churned`` is null.
+    """
+    daily = materialiser(spark, "daily-lines")(shopper_lines(Tables(spark, base_dir), []).groupBy("customer_id", "order_day")
+                                               .agg(F.count(F.lit(1)).alias("lines")))
+    latest = daily.agg(F.max("order_day")).first()[0] or date(1970, 1, 1)
+    store = materialiser(spark, "buyers")
+    upcoming = churn.churn_scores(daily, latest, store, horizon).withColumn("churned", F.lit(None).cast("boolean"))
+    upcoming.withColumn("as_of", F.lit(latest)).write.mode("overwrite").parquet(f"{out_dir or work_path(spark, 'churn')}/scores")
+    return churn.churn_scores(daily, as_of or latest - timedelta(days=horizon), store, horizon)
+
+
+def health_migration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers who moved from one health band to another, or stayed, month by month."""
+    t = Tables(spark, base_dir)
+    return migration.health_migration(migration.health_by_month(
+        distinct_shoppers(t.shoppers, ["join_date"]), shopper_lines(t, ["final_price"]), materialiser(spark, "monthly-orders")))
+
+
 def customer_features_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate the raw tables, quarantine unusable order lines and publish one feature row per shopper."""
     model = CustomerModel(spark, base_dir)

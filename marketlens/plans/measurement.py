@@ -11,7 +11,10 @@ from marketlens.operators import funnel as fn
 from marketlens.operators import quality
 from marketlens.operators import receipts as rc
 from marketlens.operators.campaigns import RETRY_COLUMNS, dispatch_gate, retry_queue
-from marketlens.plans.customers import shopper_lines
+from marketlens.operators.engagement import segment_engagement_trends as weekly_engagement
+from marketlens.operators.orders import distinct_shoppers
+from marketlens.operators.uplift import campaign_uplift as uplift_of
+from marketlens.plans.customers import CustomerModel, shopper_lines
 from marketlens.session import materialiser, rebalanced, work_path
 from marketlens.sources.ledger import append_receipts, append_rejects, read_ledger
 from marketlens.sources.tables import Tables
@@ -115,6 +118,20 @@ def campaign_conversions(spark: SparkSession, base_dir: str, window_days: int =
     return cv.campaign_conversions(delivered, shopper_lines(t, ["final_price"]), window_days)
 
 
+def campaign_uplift(spark: SparkSession, base_dir: str, window_days: int = 14) -> DataFrame:
+    """How much more the buying of each campaign's recipients rose than that of the shoppers it did not reach."""
+    t = Tables(spark, base_dir)
+    delivered = materialiser(spark, "deliveries")(cv.deliveries(ledger_of(spark, base_dir), t.sent_messages))
+    return uplift_of(delivered, shopper_lines(t, []), distinct_shoppers(t.shoppers, ["join_date"]),
+                     materialiser(spark, "uplift"), window_days)
+
+
+def segment_engagement_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery and engagement of each customer segment per week, with the change since the week before."""
+    return weekly_engagement(cv.manifest_messages(Tables(spark, base_dir).sent_messages), ledger_of(spark, base_dir),
+                             CustomerModel(spark, base_dir).columns("segment"))
+
+
 def message_retries(spark: SparkSession, base_dir: str, most_retries: int = 3, out_dir: str | None = None) -> DataFrame:
     """Queue the messages that failed for another attempt, in one manifest per campaign."""
     queued = retry_queue(dispatch_gate(Tables(spark, base_dir).sent_messages), latest_status(spark, base_dir), most_retries)

@@ -1213,3 +1213,50 @@ FROM ranked JOIN ({LATEST_STATUS_SQL}) s USING (communication_id)
 WHERE place = 1 AND s.status = 'FAILED' AND retry_count < 3"""
 
 REFERENCE_SQL.update({"order_cohort_mismatches": ORDER_COHORT_MISMATCHES_SQL, "message_retries": MESSAGE_RETRIES_SQL})
+
+CAMPAIGN_UPLIFT_SQL = f"""
+WITH {_SHOPPER_LINES}, {_LEDGER},
+received AS (SELECT communication_id, min(event_timestamp) AS delivered_at FROM ledger WHERE event = 'DELIVERED' GROUP BY 1),
+sent AS (SELECT communication_id, campaign_id, customer_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY communication_id ORDER BY created_at, campaign_id, customer_id) AS rn
+  FROM (SELECT trim(communication_id, {_T}) AS communication_id, trim(campaign_id, {_T}) AS campaign_id,
+               trim(customer_id, {_T}) AS customer_id, created_at FROM sent_messages)) WHERE rn = 1),
+delivered AS (SELECT * FROM sent JOIN received USING (communication_id)),
+starts AS (SELECT campaign_id, min(delivered_at)::DATE AS start_date FROM delivered GROUP BY 1),
+days AS (SELECT DISTINCT customer_id, order_day FROM bought),
+periods AS (SELECT start_date, s.customer_id, coalesce(bool_or(order_day < start_date), false) AS before,
+                   coalesce(bool_or(order_day >= start_date), false) AS after
+            FROM (SELECT DISTINCT start_date FROM starts) JOIN (SELECT DISTINCT customer_id, join_date FROM shop) s
+                 ON join_date <= start_date - 14
+                 LEFT JOIN days d ON d.customer_id = s.customer_id AND order_day BETWEEN start_date - 14 AND start_date + 13
+            GROUP BY 1, 2),
+everyone AS (SELECT campaign_id, start_date, before, after,
+                    (campaign_id, customer_id) IN (SELECT (campaign_id, customer_id) FROM delivered) AS treated
+             FROM starts JOIN periods USING (start_date)),
+counts AS (SELECT campaign_id, start_date, count(*) FILTER (treated) AS treated,
+                  count(*) FILTER (treated AND before) AS treated_before, count(*) FILTER (treated AND after) AS treated_after,
+                  count(*) FILTER (NOT treated) AS control, count(*) FILTER (NOT treated AND before) AS control_before,
+                  count(*) FILTER (NOT treated AND after) AS control_after
+           FROM everyone GROUP BY 1, 2)
+SELECT *, {_hu('100 * ((treated_after - treated_before) * control - (control_after - control_before) * treated)',
+               'treated * control', 2)} AS uplift,
+       (SELECT max(order_day) FROM bought) >= start_date + 13 AS complete
+FROM counts WHERE treated > 0"""
+
+SEGMENT_ENGAGEMENT_TRENDS_SQL = f"""
+WITH {_LEDGER},
+sent AS (SELECT communication_id, customer_id, date_trunc('week', created_at AT TIME ZONE 'UTC')::DATE AS week_start FROM (
+  SELECT *, row_number() OVER (PARTITION BY communication_id ORDER BY created_at, campaign_id, customer_id) AS rn
+  FROM (SELECT trim(communication_id, {_T}) AS communication_id, trim(campaign_id, {_T}) AS campaign_id,
+               trim(customer_id, {_T}) AS customer_id, created_at FROM sent_messages)
+  WHERE communication_id <> '') WHERE rn = 1),
+placed AS (SELECT s.communication_id, week_start, coalesce(segment, 'UNKNOWN') AS segment
+           FROM sent s LEFT JOIN ({CUSTOMER_SEGMENT_SQL}) USING (customer_id)),
+weekly AS (SELECT week_start, segment, count(DISTINCT p.communication_id) AS messages, count(event) AS receipts, {_COUNTS}
+           FROM placed p LEFT JOIN ledger USING (communication_id) GROUP BY 1, 2),
+rated AS (SELECT week_start, segment, messages, receipts, {_rates(2)} FROM weekly)
+SELECT r.*, round(r.delivery_rate - e.delivery_rate, 2) AS delivery_change, round(r.open_rate - e.open_rate, 2) AS open_change,
+       round(r.click_rate - e.click_rate, 2) AS click_change
+FROM rated r LEFT JOIN rated e ON e.segment = r.segment AND e.week_start = r.week_start - 7"""
+
+REFERENCE_SQL.update({"campaign_uplift": CAMPAIGN_UPLIFT_SQL, "segment_engagement_trends": SEGMENT_ENGAGEMENT_TRENDS_SQL})
