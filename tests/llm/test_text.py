@@ -96,14 +96,16 @@ def test_blocks_and_the_distance_table_lose_no_link():
 def test_counts_and_pieces_equal_the_tokenizers(spark, docs):
     folder = os.environ["TOKENIZER_DIR"]
     counting, packing_file = (os.path.join(folder, n) for n in ("byte_bpe_50k.json", "word_bpe_49k.json"))
-    tokenizer, words = Tokenizer.from_file(counting), token_counts.WordTokens(counting)
+    tokenizer, encoder = Tokenizer.from_file(counting), token_counts.ChunkEncoder(counting)
     other, ids_of = Tokenizer.from_file(packing_file), packing.WordIds(packing_file)
     rng = random.Random(2)
     parts = [" ", "  ", "\n", "\x1c", "\x85", "a", "É", "9", "é", "!", ".", "'s", "<|endoftext|>", "<|endof", "中", "x" * 40, "̈", "İ", "Σ", "Ab"]
     for _ in range(3000):
         text = "".join(rng.choices(parts, k=rng.randrange(1, 30)))
         count = len(tokenizer.encode(text, add_special_tokens=False))
-        assert token_counts.count_tokens(words, text) == count == token_counts.count_tokens(words, text, chunk=9, overlap=3), repr(text)
+        assert encoder.count(text) == count, repr(text)
+        # chunks shorter than a word, and overlaps that must be widened
+        assert all(encoder.count(text, chunk, overlap) == count for chunk, overlap in ((9, 3), (40, 20), (1, 1))), repr(text)
         ids = np.array(other.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         assert b"".join(map(ids_of.__getitem__, split_words(text))) == ids, repr(text)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
