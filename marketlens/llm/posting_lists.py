@@ -6,9 +6,11 @@ lies just across its border.  Lists are balanced in two ways: clusters that are
 fitted, and a list is dealt into sections of bounded length, so that a vector with very many copies fills sections and
 not one task.
 
-A search walks a graph that links each centroid to its nearest ones, held in memory, and keeps the lists whose centroid
-is not much further than the nearest one.  How much further is measured: the smallest distance ratio is taken with which
-sampled vectors find nearly all of their true neighbours in the sample.
+A search walks a graph of the centroids, held in memory, and keeps the lists whose centroid is not much further than the
+nearest one.  The graph links each centroid to others in every direction, however far: from any centroid there is a way
+to any other on which each step comes nearer, also between clusters that lie far apart.  How much further a list may be
+is measured: the smallest distance ratio is taken with which sampled vectors find nearly all of their true neighbours in
+the sample.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from marketlens.llm.vectors import as_matrix, unit_rows, usable
 SAMPLE, MAX_LISTS, PER_LIST = 40_000, 1024, 512
 #: Lists that may hold one vector, and how much further than the nearest their centroids may be.
 REPLICAS, REPLICA_RATIO = 3, 1.03
-#: Rows in a section of a list (about), links per centroid, and the recall at which the distance ratio is set.
-SECTION, DEGREE, RECALL = 4096, 16, 0.985
+#: Rows in a section of a list (about), centroids that a walk leaves at least, and the recall at which the distance ratio is set.
+SECTION, BEAM, RECALL = 4096, 16, 0.985
 
 
 class Index(NamedTuple):
@@ -61,6 +63,23 @@ def _balanced_centroids(sample: np.ndarray, lists: int, rng: np.random.Generator
     return centroids
 
 
+def _linked(between: np.ndarray) -> np.ndarray:
+    """For each centroid the ones it is linked to, by the distances between all; rows are filled up with the centroid itself.
+
+    A centroid is linked to another unless one of its nearer links is closer to that other than itself.
+    """
+    links = []
+    for own, distances in enumerate(between):
+        found, order = [own], np.argsort(distances)
+        order = order[order != own]
+        while len(order):
+            found.append(order[0])
+            order = order[1:][between[order[0], order[1:]] >= distances[order[1:]]]
+        links.append(found)
+    width = max(map(len, links))
+    return np.array([found + found[:1] * (width - len(found)) for found in links])
+
+
 def search_lists(index: Index, queries: np.ndarray, homes: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:
     """(query, list) pairs: for each query the lists within the distance ratio, found by walking the centroid graph.
 
@@ -68,7 +87,7 @@ def search_lists(index: Index, queries: np.ndarray, homes: np.ndarray, needed: i
     ``needed`` of them also gets the next nearest lists, until there are enough or no list is left.
 
     All queries walk at once.  Each keeps the centroids it has met and goes on from the nearest one that it has not
-    left yet, until all that are within the ratio have been left.
+    left yet, until all that are within the ratio or among the ``BEAM`` nearest have been left.
     """
     n, k = len(queries), len(index.centroids)
     distances = np.full((n, k), np.inf)
@@ -80,7 +99,9 @@ def search_lists(index: Index, queries: np.ndarray, homes: np.ndarray, needed: i
     while len(active):
         open_now = np.where(waiting[active], distances[active], np.inf)
         here = open_now.argmin(axis=1)
-        going = open_now[np.arange(len(active)), here] <= index.ratio * distances[active].min(axis=1) + 0.05
+        met = np.partition(distances[active], min(BEAM, k) - 1, axis=1)[:, :BEAM]
+        nearest_open = open_now[np.arange(len(active)), here]
+        going = np.isfinite(nearest_open) & (nearest_open <= np.maximum(met.max(axis=1), index.ratio * met.min(axis=1)))
         active, here = active[going], here[going]
         waiting[active, here] = False
         for neighbour in index.graph[here].T:
@@ -115,10 +136,7 @@ def fit_index(sample: np.ndarray, neighbours: int, seed: int = 0) -> Index:
     lists = int(np.clip(len(distinct) // PER_LIST, 1, MAX_LISTS))
     centroids = _balanced_centroids(distinct, lists, rng)
     between = np.stack([np.sqrt(((centroids - c) ** 2).sum(axis=1)) for c in centroids])
-    # the ring makes every centroid reachable from every other
-    ring = (np.arange(lists)[:, None] + 1) % lists
-    graph = np.concatenate([np.argsort(between, axis=1)[:, :DEGREE], ring], axis=1)
-    index = Index(centroids, graph, 1.0)
+    index = Index(centroids, _linked(between), 1.0)
     trial = distinct[rng.choice(len(distinct), min(200, len(distinct)), replace=False)]
     products = trial @ distinct.T
     wanted = np.argsort(-products, axis=1)[:, 1:neighbours + 1]

@@ -64,3 +64,15 @@ def test_many_lists_are_searched_far_enough(spark):
     wanted = {q: set(np.argsort(-(unit @ unit[q]))[1:6]) for q in [*range(0, 6001, 20), 6001, 6002]}
     assert set(found.index) == set(wanted) and all(len(x) == 5 for x in found)
     assert np.mean([len(found[q] & wanted[q]) / 5 for q in wanted]) >= 0.95
+
+
+def test_searches_reach_clusters_far_apart():
+    """Made-up vectors in clusters far from each other: nearly every search gets to the list that holds its own cluster."""
+    rng = np.random.default_rng(1)
+    rows = rng.normal(size=(100, 64))[rng.integers(0, 100, 30_000)] + rng.normal(size=(30_000, 64)) * 0.7
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    index = posting_lists.fit_index(unit, 5)
+    queries = unit[::50]
+    own = (queries @ index.centroids.T - (index.centroids ** 2).sum(axis=1) / 2).argmax(axis=1)
+    found = set(zip(*posting_lists.search_lists(index, queries, np.full(len(index.centroids), 500), 6)))
+    assert len(index.centroids) > 50 and np.mean([pair in found for pair in enumerate(own)]) >= 0.98
