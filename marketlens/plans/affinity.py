@@ -52,7 +52,7 @@ def recommendations_for(t: Tables, customers: DataFrame | None = None, n: int =
     bought = shopper_lines(t, ["product_id"]).select("customer_id", "product_id")
     if customers is not None:
         bought = bought.join(customers, "customer_id", "left_semi")
-    return best_unbought(bought, pairs, t.products, n)
+    return best_unbought(materialiser(t.spark, "baskets")(bought.distinct()), pairs, t.products, n)
 
 
 def customer_recommendations(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
