@@ -1,6 +1,11 @@
-"""Pairs of goals and customers, which may be very many, come out in an order that stores well (all rows are made up for the test)."""
+"""Pairs of goals and customers, which may be very many: their order and how they are stored (all rows are made up for the test)."""
+
+import os
+
+from pyspark.sql import functions as F
 
 from marketlens.operators import audience as aud
+from marketlens.session import materialiser
 
 
 def test_pairs_come_customer_by_customer(spark):
@@ -13,3 +18,10 @@ def test_pairs_come_customer_by_customer(spark):
     rows = aud.audience_eligibility(goals, aud.segment_scope(goals, people), people).collect()
     assert len(rows) == len(set(rows)) == 30_000
     assert sum(a.customer_id != b.customer_id for a, b in zip(rows, rows[1:])) == 99
+
+
+def test_unpacked_tables_take_the_room_of_their_rows(spark):
+    rows = spark.range(0, 200_000, 1, 1).select(F.lit("GOAL-000000001").alias("goal_id"), F.lit(1).alias("rank"))
+    stored = materialiser(spark, "test", packed=False)(rows)
+    assert stored.count() == 200_000
+    assert sum(os.path.getsize(f.removeprefix("file://")) for f in stored.inputFiles()) > 200_000 * 14
