@@ -10,7 +10,7 @@ from marketlens.operators import conversions as cv
 from marketlens.operators import funnel as fn
 from marketlens.operators import quality
 from marketlens.operators import receipts as rc
-from marketlens.operators.campaigns import RETRY_COLUMNS, dispatch_gate, retry_queue
+from marketlens.operators import campaigns as camp
 from marketlens.operators.engagement import segment_engagement_trends as weekly_engagement
 from marketlens.operators.orders import distinct_shoppers
 from marketlens.operators.uplift import campaign_uplift as uplift_of
@@ -134,11 +134,11 @@ def segment_engagement_trends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def message_retries(spark: SparkSession, base_dir: str, most_retries: int = 3, out_dir: str | None = None) -> DataFrame:
     """Queue the messages that failed for another attempt, in one manifest per campaign."""
-    queued = retry_queue(dispatch_gate(Tables(spark, base_dir).sent_messages), latest_status(spark, base_dir), most_retries)
+    queued = camp.retry_queue(camp.dispatch_gate(Tables(spark, base_dir).sent_messages), latest_status(spark, base_dir), most_retries)
     path = f"{out_dir or work_path(spark, 'retries')}/manifest"
     # a folder name can't tell a blank campaign from none, so the id is stored in the rows as well
     rebalanced(queued.withColumn("campaign", F.col("campaign_id")), ["campaign"]).write.mode("overwrite").partitionBy("campaign").parquet(path)
-    return spark.read.schema(queued.schema).parquet(path).select(*RETRY_COLUMNS)
+    return spark.read.schema(queued.schema).parquet(path).select(*camp.RETRY_COLUMNS)
 
 
 def audit_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
