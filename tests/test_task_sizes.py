@@ -1,10 +1,11 @@
-"""Plan documents, of which there may be very many, are shared between tasks (all rows are made up for the test)."""
+"""Work on very many rows or documents is shared between tasks (all rows are made up for the test)."""
 
 import glob
 import os
 
 from pyspark.sql import functions as F
 
+from marketlens import session
 from marketlens.plans.campaigns import write_plan_documents
 
 
@@ -13,3 +14,14 @@ def test_plan_documents_are_written_by_several_tasks(spark, tmp_path):
     write_plan_documents(plans, f"{tmp_path}/plans")
     files = glob.glob(f"{tmp_path}/plans/goal_id=*/*.json")
     assert len(files) == 250 and len({os.path.basename(f)[:10] for f in files}) == 3
+
+
+def test_stored_results_of_large_tables_are_grouped_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_SIZE", "64k")  # so that a small table counts as a large one
+    parts = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(parts, None)
+    ids = spark.range(0, 400_000, 1, 4).select(F.sha2(F.col("id").cast("string"), 256).alias("id")).distinct()
+    stored = session.materialiser(spark, "test")(ids.withColumn("task", F.spark_partition_id()))
+    assert stored.count() == 400_000
+    assert stored.select("task").distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.conf.get(parts, None) == before
