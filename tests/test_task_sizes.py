@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from marketlens import session
+from marketlens.operators.audience import cuts_up_to
 from marketlens.plans.campaigns import write_plan_documents
 
 
@@ -25,3 +26,11 @@ def test_stored_results_of_large_tables_are_grouped_by_many_tasks(spark, monkeyp
     assert stored.count() == 400_000
     assert stored.select("task").distinct().count() > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert spark.conf.get(parts, None) == before
+
+
+def test_ranges_are_found_by_few_comparisons(spark):
+    cuts = [f"C{n:03d}" for n in range(0, 510, 2)]
+    for some in ([], cuts[:1], cuts[:7], cuts):
+        rows = spark.range(-1, 520).select(F.when(F.col("id") < 0, "A").otherwise(F.format_string("C%03d", "id")).alias("id"))
+        got = rows.withColumn("n", cuts_up_to("id", some)).collect()
+        assert all(r.n == sum(cut <= r.id for cut in some) for r in got)
