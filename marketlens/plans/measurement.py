@@ -115,7 +115,7 @@ def campaign_conversions(spark: SparkSession, base_dir: str, window_days: int =
     """Buyers, revenue and conversion rate of every campaign with a delivered message."""
     t = Tables(spark, base_dir)
     delivered = materialiser(spark, "deliveries")(cv.deliveries(ledger_of(spark, base_dir), t.sent_messages))
-    return cv.campaign_conversions(delivered, shopper_lines(t, ["final_price"]), window_days)
+    return materialiser(spark, "conversions")(cv.campaign_conversions(delivered, shopper_lines(t, ["final_price"]), window_days))
 
 
 def campaign_uplift(spark: SparkSession, base_dir: str, window_days: int = 14) -> DataFrame:
