@@ -10,6 +10,7 @@ from marketlens.operators.orders import valid_order_lines
 from marketlens.plans.customers import CustomerModel
 from marketlens.operators.features import FEATURE_COLUMNS
 from marketlens.operators.scoring import INTELLIGENCE_COLUMNS
+from marketlens.session import materialiser
 from marketlens.sources.tables import Tables
 
 LABEL_COLUMNS = ("segment", "churn_risk", "clv_tier", "recommended_offer", "recommended_channel", "campaign_priority")
@@ -62,7 +63,7 @@ def audit_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_cohort_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order lines whose showcase flag or cohort id is wrong, with what they should be."""
     t = Tables(spark, base_dir)
-    return quality.order_cohort_mismatches(t.order_lines, t.showcase_cohort, t.shoppers)
+    return materialiser(spark, "order-mismatches")(quality.order_cohort_mismatches(t.order_lines, t.showcase_cohort, t.shoppers))
 
 
 def audit_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
