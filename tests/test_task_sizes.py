@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from marketlens import session
 from marketlens.operators.audience import cuts_up_to
+from marketlens.operators.orders import valid_order_lines
 from marketlens.plans.campaigns import write_plan_documents
+from marketlens.sources.tables import SCHEMAS
+from tests.test_plans import plan_text
 
 
 def test_plan_documents_are_written_by_several_tasks(spark, tmp_path):
@@ -34,3 +37,16 @@ def test_ranges_are_found_by_few_comparisons(spark):
         rows = spark.range(-1, 520).select(F.when(F.col("id") < 0, "A").otherwise(F.format_string("C%03d", "id")).alias("id"))
         got = rows.withColumn("n", cuts_up_to("id", some)).collect()
         assert all(r.n == sum(cut <= r.id for cut in some) for r in got)
+
+
+def test_rows_are_dealt_out_without_being_gathered(spark):
+    """Spark sorts a task's rows in memory before it deals them out to more than 200 parts."""
+    with session.fine_shuffles(spark):
+        assert int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) <= 200
+
+
+def test_order_lines_are_dealt_out_before_repeats_are_looked_for(spark):
+    lines = valid_order_lines(spark.createDataFrame([], SCHEMAS["order_lines"]).union(
+        spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["order_lines"]))), ["customer_id"])
+    tree = plan_text(lines).split("\n\n")[0]
+    assert tree.rindex("HashAggregate") < tree.index("Exchange")
