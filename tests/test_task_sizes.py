@@ -39,6 +39,15 @@ def test_ranges_are_found_by_few_comparisons(spark):
         assert all(r.n == sum(cut <= r.id for cut in some) for r in got)
 
 
+def test_stored_rows_are_read_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_SIZE", "64k")  # so that a small table counts as a large one
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    store = session.materialiser(spark, "test")
+    stored = store(spark.range(0, 400_000, 1, 16).select(F.sha2(F.col("id").cast("string"), 256).alias("id")))
+    assert store(stored.withColumn("task", F.spark_partition_id())).select("task").distinct().count() >= 16
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_rows_are_dealt_out_without_being_gathered(spark):
     """Spark sorts a task's rows in memory before it deals them out to more than 200 parts."""
     with session.fine_shuffles(spark):
