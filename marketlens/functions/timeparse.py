@@ -12,8 +12,8 @@ ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:
 def parse_instant(c) -> Column:
     """The instant a stripped ISO-8601 text names, as a UTC timestamp; null if it names none."""
     s = F.col(c) if isinstance(c, str) else c
-    # without a zone the text would be read in the session's
-    zoned = F.when(s.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), s).otherwise(F.concat(s, F.lit("Z")))
+    # without a zone the text would be read in the session's; most texts end in Z, which is found without a pattern
+    zoned = F.when(s.endswith("Z") | s.rlike(r"(Z|[+-]\d{2}:?\d{2})$"), s).otherwise(F.concat(s, F.lit("Z")))
     return F.when(s.rlike(ISO_INSTANT), F.try_to_timestamp(zoned))
 
 

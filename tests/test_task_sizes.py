@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlens import session
 from marketlens.operators.audience import cuts_up_to
 from marketlens.operators.orders import valid_order_lines
+from marketlens.operators.receipts import normalise_callbacks, valid_receipts
 from marketlens.plans.campaigns import write_plan_documents
 from marketlens.sources.tables import SCHEMAS
 from tests.test_plans import plan_text
@@ -59,3 +60,8 @@ def test_order_lines_are_dealt_out_before_repeats_are_looked_for(spark):
         spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["order_lines"]))), ["customer_id"])
     tree = plan_text(lines).split("\n\n")[0]
     assert tree.rindex("HashAggregate") < tree.index("Exchange")
+
+
+def test_callback_fields_are_trimmed_once(spark):
+    found = valid_receipts(normalise_callbacks(spark.createDataFrame([], SCHEMAS["receipt_callbacks"])))
+    assert "trim(trim(" not in found._jdf.queryExecution().optimizedPlan().toString()
