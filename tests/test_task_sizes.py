@@ -2,6 +2,7 @@
 
 import glob
 import os
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from marketlens.operators.audience import cuts_up_to
 from marketlens.operators.orders import valid_order_lines
 from marketlens.operators.receipts import normalise_callbacks, valid_receipts
 from marketlens.plans.campaigns import write_plan_documents
+from marketlens.plans.customers import shopper_lines
 from marketlens.sources.tables import SCHEMAS
 from tests.test_plans import plan_text
 
@@ -65,3 +67,11 @@ def test_order_lines_are_dealt_out_before_repeats_are_looked_for(spark):
 def test_callback_fields_are_trimmed_once(spark):
     found = valid_receipts(normalise_callbacks(spark.createDataFrame([], SCHEMAS["receipt_callbacks"])))
     assert "trim(trim(" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_shoppers_are_not_sent_to_every_task_for_their_lines(spark):
+    ids = spark.range(9).select(F.col("id").cast("string").alias("customer_id"))
+    lines = ids.select("customer_id", F.col("customer_id").alias("order_id"), F.lit("2026-01-01").alias("order_date"), F.lit(1).alias("quantity"))
+    found = shopper_lines(SimpleNamespace(order_lines=lines, shoppers=ids.where("customer_id < 5").union(ids.limit(1))), [])
+    assert "Broadcast" not in plan_text(found)
+    assert found.count() == 5
