@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from marketlens import session
+from marketlens.operators import audience
 from marketlens.operators.audience import cuts_up_to
 from marketlens.operators.orders import valid_order_lines
 from marketlens.operators.receipts import normalise_callbacks, valid_receipts
@@ -75,3 +76,14 @@ def test_shoppers_are_not_sent_to_every_task_for_their_lines(spark):
     found = shopper_lines(SimpleNamespace(order_lines=lines, shoppers=ids.where("customer_id < 5").union(ids.limit(1))), [])
     assert "Broadcast" not in plan_text(found)
     assert found.count() == 5
+
+
+def test_audience_members_are_looked_up_by_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(audience, "MEMBERS_PER_TASK", 100)  # so that a small list counts as a large one
+    pairs = spark.range(1000).select(F.lit("G").alias("goal_id"), F.format_string("C%04d", F.col("id") % 500).alias("customer_id"))
+    names = ("recommended_channel", "recommended_offer", "campaign_priority", "segment")
+    customers = spark.range(400).select(F.format_string("C%04d", "id").alias("customer_id"), *(F.lit("A").alias(n) for n in names))
+    known, unknown = audience.audience_members(pairs, customers)
+    assert "Broadcast" not in plan_text(known) + plan_text(unknown)
+    assert known.count() == 400 and unknown.count() == 100
+    assert known.select(F.spark_partition_id()).distinct().count() == 10
