Cross-sell goals are tagged and stored before they are filtered

Symptom: cross_sell_offers tagged all goals anew in nearly every step, with code that Spark failed to compile; two runs were stopped at 1,500 MB of driver memory.
Evidence: the filter on the run type was pushed into the tagging, which doubled an already long expression; the driver's log had the failed compilations.
Fix: the resolved goals are stored once, and the run type is filtered where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1903 -> 1684 s, shuffle 4.54 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.00 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7857 -> 4655 s, shuffle 27.84 -> 21.53 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 6.06 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2010 -> 1709 s, shuffle 4.21 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.94 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -53,7 +53,10 @@ class CampaignModel:
     def resolved(self) -> DataFrame:
         if self._resolved is None:
             resolved = gl.goal_resolution(self.tables.goal_requests)
-            self._resolved = resolved if self.run_type is None else resolved.where(F.col("run_type") == self.run_type)
+            if self.run_type is not None:
+                # stored first: Spark would put the whole tagging into the filter as well, and can't compile that much code
+                resolved = materialiser(self.spark, "resolved-goals")(resolved).where(F.col("run_type") == self.run_type)
+            self._resolved = resolved
         return self._resolved
 
     def scope(self) -> DataFrame:

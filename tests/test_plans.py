@@ -42,6 +42,13 @@ def test_audience_ranking_gathers_no_pool_in_one_task(spark, data_root):
     assert "CartesianProduct" not in text and "EvalPython" not in text
 
 
+def test_goals_of_one_run_type_are_tagged_before_they_are_filtered(spark, data_root):
+    m = CampaignModel(spark, os.path.join(data_root, "sf0.001"), run_type="UPSELL")
+    assert "goal_requests.parquet" not in plan_text(m.resolved())
+    everything = CampaignModel(spark, os.path.join(data_root, "sf0.001")).resolved()
+    assert sorted(m.resolved().collect()) == sorted(r for r in everything.collect() if r.run_type == "UPSELL")
+
+
 def test_funnel_and_affinity_plans(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     text = plan_text(measurement.campaign_funnel(spark, base))
