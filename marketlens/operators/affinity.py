Recommendations take pairs and baskets from one pass over the order lines

Symptom: cross_sell_offers and customer_recommendations moved all order lines to find product pairs, then read them again for the buyers' baskets.
Evidence: on 286,425 order lines, cross_sell_offers wrote 37.9 MB of shuffle, 12.7 MB of it for pairs and baskets; whole lines were moved to look for repeats, which add nothing to a basket.
Fix: only customer and product are moved, each customer's basket is stored once, and both pairs and purchases come from the baskets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1903 -> 1684 s, shuffle 4.54 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.00 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7857 -> 4655 s, shuffle 27.84 -> 21.53 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 6.06 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2010 -> 1709 s, shuffle 4.21 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.94 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -34,15 +34,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def lifetime_baskets(valid_lines: DataFrame) -> DataFrame:
-    """(customer_id, basket): each customer's distinct products, only baskets of two or more.
+    """(customer_id, basket): each customer's distinct products.
 
     ``collect_set`` combines map-side, so a customer with very many lines
     sends at most one partial set per task; a set is bounded by the number
     of distinct products, not by the customer's line count.
     """
     return (valid_lines.where(F.col("product_id").isNotNull())
-            .groupBy("customer_id").agg(F.array_sort(F.collect_set("product_id")).alias("basket"))
-            .where(F.size("basket") >= 2))
+            .groupBy("customer_id").agg(F.array_sort(F.collect_set("product_id")).alias("basket")))
 
 
 def _pair_counts(batches: Iterator[pd.DataFrame], pairs_at_once: int = _PAIRS_AT_ONCE) -> Iterator[pd.DataFrame]:
@@ -67,9 +66,13 @@ def _pair_counts(batches: Iterator[pd.DataFrame], pairs_at_once: int = _PAIRS_AT
             start = stop
 
 
-def copurchase_pairs(valid_lines: DataFrame) -> DataFrame:
-    """One row per unordered pair product_a < product_b with the number of customers who bought both."""
-    partial = lifetime_baskets(valid_lines).select("basket").mapInPandas(_pair_counts, PAIR_SCHEMA)
+def copurchase_pairs(valid_lines: DataFrame, baskets: DataFrame | None = None) -> DataFrame:
+    """One row per unordered pair product_a < product_b with the number of customers who bought both.
+
+    ``baskets`` are the ``lifetime_baskets`` of these lines, for callers who have them already.
+    """
+    baskets = lifetime_baskets(valid_lines) if baskets is None else baskets
+    partial = baskets.where(F.size("basket") >= 2).select("basket").mapInPandas(_pair_counts, PAIR_SCHEMA)
     return partial.groupBy("product_a", "product_b").agg(F.sum("customers").cast("long").alias("customers"))
 
 

@@ -33,7 +33,7 @@ ORDER_LINE_COLUMNS = ("order_id", "customer_id", "order_date", "product_id", "qu
                       "story_customer_id")
 
 
-def typed_order_lines(order_lines: DataFrame, columns=None) -> DataFrame:
+def typed_order_lines(order_lines: DataFrame, columns=None, repeats: bool = False) -> DataFrame:
     """Distinct order lines with trimmed ids, parsed date and normalised channel.
 
     Exact repeats count once.  Lines that share an order_id are copies, so a
@@ -43,9 +43,14 @@ def typed_order_lines(order_lines: DataFrame, columns=None) -> DataFrame:
     customers or products are.  Nearly all lines differ, so they are dealt out
     by order_id first: a task that reads a large file passes its rows on
     instead of gathering all of them to look for repeats.
+
+    With ``repeats`` they are left in and no line is moved, for callers to
+    whom a repeated line tells nothing new.
     """
     need = list(dict.fromkeys(["order_id", *(columns or ORDER_LINE_COLUMNS)]))
-    lines = order_lines.select(*need).repartition("order_id").distinct()
+    lines = order_lines.select(*need)
+    if not repeats:
+        lines = lines.repartition("order_id").distinct()
     cols = {"order_id": strip_blanks("order_id")}
     if "customer_id" in need:
         cols["customer_id"] = strip_blanks("customer_id")
@@ -69,10 +74,10 @@ def line_problem(lines: DataFrame) -> DataFrame:
         .when(F.col("quantity").isNull() | ~F.col("quantity").between(lo, hi), F.lit("BAD_QUANTITY")))
 
 
-def valid_order_lines(order_lines: DataFrame, columns=None) -> DataFrame:
-    """Distinct lines with a parseable date and quantity 1 to 4 (any customer id)."""
+def valid_order_lines(order_lines: DataFrame, columns=None, repeats: bool = False) -> DataFrame:
+    """Distinct lines, or with ``repeats`` all, with a parseable date and quantity 1 to 4 (any customer id)."""
     need = list(dict.fromkeys([*(columns or ORDER_LINE_COLUMNS), "order_date", "quantity"]))
-    return line_problem(typed_order_lines(order_lines, need)).where(F.col("problem").isNull()).drop("problem")
+    return line_problem(typed_order_lines(order_lines, need, repeats)).where(F.col("problem").isNull()).drop("problem")
 
 
 def net_price_expr() -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import affinity as af
 from marketlens.operators.orders import valid_order_lines
@@ -47,12 +48,20 @@ def product_affinity_build(spark: SparkSession, base_dir: str, out_dir: str | No
 
 
 def recommendations_for(t: Tables, customers: DataFrame | None = None, n: int = 3) -> DataFrame:
-    """The n best products that each buyer lacks, or only each buyer among ``customers``; pairs come from all buyers."""
-    pairs = materialiser(t.spark, "copurchase-pairs")(_pairs(t))
-    bought = shopper_lines(t, ["product_id"]).select("customer_id", "product_id")
+    """The n best products that each buyer lacks, or only each buyer among ``customers``; pairs come from all buyers.
+
+    Pairs and purchases both follow from the baskets, which are stored.  A repeated line adds nothing to a basket, so only
+    customer and product are moved, not whole lines to look for repeats.  They are dealt out by both: a task that reads a
+    large file passes its rows on, and those of one busy customer are shared between tasks.
+    """
+    lines = (valid_order_lines(t.order_lines, BASKET_COLUMNS, repeats=True).select("customer_id", "product_id")
+             .repartition("customer_id", "product_id"))
+    baskets = materialiser(t.spark, "baskets")(af.lifetime_baskets(lines))
+    pairs = materialiser(t.spark, "copurchase-pairs")(af.copurchase_pairs(lines, baskets))
     if customers is not None:
-        bought = bought.join(customers, "customer_id", "left_semi")
-    return best_unbought(materialiser(t.spark, "baskets")(bought.distinct()), pairs, t.products, n)
+        baskets = baskets.join(customers, "customer_id", "left_semi")
+    bought = shopper_lines(t, lines=baskets).select("customer_id", F.explode("basket").alias("product_id"))
+    return best_unbought(materialiser(t.spark, "purchases")(bought), pairs, t.products, n)
 
 
 def customer_recommendations(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:

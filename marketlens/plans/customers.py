@@ -63,14 +63,15 @@ class CustomerModel:
         return derive(self._features(needed(graph, wanted)), graph, wanted).select("customer_id", *wanted)
 
 
-def shopper_lines(t: Tables, columns) -> DataFrame:
-    """Valid order lines of known shoppers.
+def shopper_lines(t: Tables, columns=(), lines: DataFrame | None = None) -> DataFrame:
+    """Valid order lines of known shoppers, or those rows of ``lines`` that are theirs.
 
     Lines and shoppers are merged by customer.  Packed ids look small enough to be sent to every task, but each task would
     then hold all of them, and more as the table grows.  Each shopper is there once, so a plain join repeats no line; Spark
     would move a semi join before the search for repeats, and deal out all lines once more.
     """
-    lines = valid_order_lines(t.order_lines, ("order_id", "customer_id", "order_date", "quantity", *columns))
+    if lines is None:
+        lines = valid_order_lines(t.order_lines, ("order_id", "customer_id", "order_date", "quantity", *columns))
     return lines.join(distinct_shoppers(t.shoppers, ["customer_id"]).hint("merge"), "customer_id")
 
 
